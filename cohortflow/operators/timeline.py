@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from cohortflow.functions.times import shift_hours
 
 DEFAULT_BUCKET_HOURS = 24.0 * 7
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def time_bucket(ts: Column, bucket_hours: float) -> Column:
     """Index of the fixed-width time bucket holding ``ts``."""
     width = int(bucket_hours * 3_600_000_000)
-    return F.floor(F.timestamp_diff("MICROSECOND", _EPOCH, ts) / F.lit(width)).cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(width)).cast("long")
 
 
 @dataclass(frozen=True)

@@ -187,20 +187,20 @@ def profile_select(source: str, value: str, group: str, extra: str = "") -> str:
 
 
 def chi2_upper(stat: str, dof: str) -> str:
-    """Upper tail of a chi-square by the lower incomplete gamma series (2000 terms)."""
+    """Upper tail of a chi-square by the lower incomplete gamma series (20000 terms)."""
     return (
         f"(CASE WHEN {stat} IS NULL OR {dof} IS NULL THEN NULL WHEN {stat} <= 0 THEN 1.0 ELSE greatest(0.0, 1 - ("
-        f"SELECT sum(exp(({dof} / 2.0 + k) * ln({stat} / 2.0) - {stat} / 2.0 - lgamma({dof} / 2.0 + k + 1))) "
-        f"FROM range(2000) AS r(k))) END)"
+        f"SELECT sum(exp(({dof} / 2.0 + term) * ln({stat} / 2.0) - {stat} / 2.0 - lgamma({dof} / 2.0 + term + 1))) "
+        f"FROM range(20000) AS series(term))) END)"
     )
 
 
 def f_upper(f: str, d1: str, d2: str) -> str:
-    """Upper tail of an F distribution by the incomplete beta series (2000 terms)."""
+    """Upper tail of an F distribution by the incomplete beta series (20000 terms)."""
     y = f"({d1} * {f} / ({d1} * {f} + {d2}))"
     a, b = f"({d1} / 2.0)", f"({d2} / 2.0)"
     return (
         f"(CASE WHEN {f} IS NULL THEN NULL WHEN {f} <= 0 THEN 1.0 ELSE greatest(0.0, 1 - ("
-        f"SELECT sum(exp(lgamma({a} + {b} + k) - lgamma({a} + k + 1) - lgamma({b}) "
-        f"+ ({a} + k) * ln({y}) + {b} * ln(1 - {y}))) FROM range(2000) AS r(k))) END)"
+        f"SELECT sum(exp(lgamma({a} + {b} + term) - lgamma({a} + term + 1) - lgamma({b}) "
+        f"+ ({a} + term) * ln({y}) + {b} * ln(1 - {y}))) FROM range(20000) AS series(term))) END)"
     )

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_BUCKETS = 64
 # Scale factor that makes the MAD consistent with the normal sd.
@@ -116,16 +118,22 @@ def profile(df: DataFrame, value: str, groups: Sequence[str] = (), with_range: b
     """mean, q1, median, q3, max, min, (range) over non-null values and
     ``n`` = all rows including nulls, per group.
 
-    Groups with no non-null value keep a row with null statistics.
+    The input is reduced once to (groups, value, count), nulls included, and
+    that table is written so that the moment and rank passes read it instead
+    of recomputing the input. Groups with no non-null value keep a row with
+    null statistics.
     """
     groups = list(groups)
-    moments = df.groupBy(*groups).agg(
-        F.avg(value).cast("double").alias("mean"),
-        F.max(value).cast("double").alias("max"),
-        F.min(value).cast("double").alias("min"),
-        F.count(F.lit(1)).alias("n"),
+    counts = materialize(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")))
+    v = F.col(value).cast("double")
+    moments = counts.groupBy(*groups).agg(
+        (F.sum(v * F.col("cnt")) / F.sum(F.when(v.isNotNull(), F.col("cnt")))).alias("mean"),
+        F.max(v).alias("max"),
+        F.min(v).alias("min"),
+        F.sum("cnt").cast("long").alias("n"),
     )
-    quant = exact_quantiles(df, value, groups)
+    present = counts.where(F.col(value).isNotNull())
+    quant = quantiles_from_ranks(value_ranks(present, value, groups), value, groups, QUARTILES, ("q1", "median", "q3"))
     # Without groups both sides are global aggregates of exactly one row.
     out = moments.join(quant, groups, "left") if groups else moments.crossJoin(quant)
     cols = [*groups, "mean", "q1", "median", "q3", "max", "min"]
@@ -141,19 +149,26 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
     mean, sample sd, median, 10% trimmed mean, MAD (scaled by 1.4826), min,
     max, range, skew = m3/s^3, kurtosis = m4/s^4 - 3 (central moments with
     divisor n, s the sample sd) and se = s/sqrt(n).
+
+    Every pass reads one written table of (value, count), so the input runs
+    once and no pass holds the values in one task.
     """
     x = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("x"))
-    n = F.count(F.lit(1))
-    moments = x.agg(
-        n.alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("sd"),
+    counts = materialize(value_counts(x, "x"))
+    c = F.col("cnt")
+    first = counts.agg(
+        F.sum(c).alias("n"),
+        (F.sum(F.col("x") * c) / F.sum(c)).alias("mean"),
         F.min("x").alias("min"),
         F.max("x").alias("max"),
-        F.skewness("x").alias("_skew_pop"),
-        F.kurtosis("x").alias("_kurt_pop"),
     )
-    ranked = value_ranks(value_counts(x, "x"), "x", (), buckets)
+    dev = F.col("x") - F.col("mean")
+    central = counts.crossJoin(F.broadcast(first.select("mean"))).agg(
+        F.sum(c * F.pow(dev, 2)).alias("_s2"),
+        F.sum(c * F.pow(dev, 3)).alias("_s3"),
+        F.sum(c * F.pow(dev, 4)).alias("_s4"),
+    )
+    ranked = value_ranks(counts, "x", (), buckets)
     median = quantiles_from_ranks(ranked, "x", (), [0.5], ["median"])
     k = F.floor(F.col("n") * F.lit(TRIM_FRACTION))
     keep_hi = F.col("n") - k
@@ -162,31 +177,31 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
         (F.sum(F.col("x") * overlap) / F.sum(overlap)).alias("trimmed")
     )
     deviations = (
-        ranked.crossJoin(F.broadcast(median))
+        counts.crossJoin(F.broadcast(median))
         .withColumn("dev", F.abs(F.col("x") - F.col("median")))
         .groupBy("dev")
         .agg(F.sum("cnt").alias("cnt"))
     )
     mad = quantiles_from_ranks(value_ranks(deviations, "dev", (), buckets), "dev", (), [0.5], ["_mad"])
-    out = (
-        moments.crossJoin(median).crossJoin(trimmed).crossJoin(mad)
-    )
-    nn = F.col("n").cast("double")
-    ratio = (nn - 1) / nn
-    two = F.col("n") >= 2
+    out = first.crossJoin(central).crossJoin(median).crossJoin(trimmed).crossJoin(mad)
+    nn = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+    two = nn >= 2
+    sd = F.sqrt(F.col("_s2") / (nn - 1))
+    m3, m4 = F.col("_s3") / nn, F.col("_s4") / nn
+    shaped = two & (F.col("_s2") > 0)
     return out.select(
-        F.col("n").cast("long").alias("n"),
-        F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-        F.when(two, F.col("sd")).alias("sd"),
+        nn.cast("long").alias("n"),
+        F.when(nn > 0, F.col("mean")).alias("mean"),
+        F.when(two, sd).alias("sd"),
         "median",
         "trimmed",
         (F.col("_mad") * F.lit(MAD_SCALE)).alias("mad"),
         "min",
         "max",
         (F.col("max") - F.col("min")).alias("range"),
-        F.when(two & (F.col("sd") > 0), F.col("_skew_pop") * F.pow(ratio, 1.5)).alias("skew"),
-        F.when(two & (F.col("sd") > 0), (F.col("_kurt_pop") + 3) * F.pow(ratio, 2) - 3).alias("kurtosis"),
-        F.when(two, F.col("sd") / F.sqrt(nn)).alias("se"),
+        F.when(shaped, m3 / F.pow(sd, 3)).alias("skew"),
+        F.when(shaped, m4 / F.pow(sd, 4) - 3).alias("kurtosis"),
+        F.when(two, sd / F.sqrt(nn)).alias("se"),
     )
 
 
@@ -262,7 +277,7 @@ def kruskal_test(df: DataFrame, value: str, stratum: str, groups: Sequence[str]
     """
     groups = list(groups)
     clean = df.where(F.col(value).isNotNull() & F.col(stratum).isNotNull())
-    cell = clean.groupBy(*groups, stratum, value).agg(F.count(F.lit(1)).alias("_c"))
+    cell = materialize(clean.groupBy(*groups, stratum, value).agg(F.count(F.lit(1)).alias("_c")))
     totals = cell.groupBy(*groups, value).agg(F.sum("_c").alias("cnt"))
     ranked = value_ranks(totals, value, groups, buckets).withColumn(
         "_midrank", F.col("below") + (F.col("cnt") + 1) / 2.0
@@ -303,7 +318,7 @@ def chi_square_test(cells: DataFrame, row: str, column: str, count: str = "n", g
     Returns groups, statistic, df, p_value.
     """
     groups = list(groups)
-    obs = cells.groupBy(*groups, row, column).agg(F.sum(count).cast("double").alias("_o"))
+    obs = materialize(cells.groupBy(*groups, row, column).agg(F.sum(count).cast("double").alias("_o")))
     rows = obs.groupBy(*groups, row).agg(F.sum("_o").alias("_rt"))
     cols = obs.groupBy(*groups, column).agg(F.sum("_o").alias("_ct"))
     grid = rows.join(cols, groups) if groups else rows.crossJoin(cols)

@@ -22,6 +22,7 @@ from cohortflow.operators.timeline import (
 )
 from cohortflow.plans.cohort import positive_patients
 from cohortflow.plans.prepare import ordered_screens, rbc_units
+from cohortflow.session import materialize
 
 SCREEN_GAP_HOURS = 12.0
 
@@ -104,7 +105,8 @@ def screen_intervals(
     ``censor_at_onset`` screens and transfusions after a patient's onset are
     removed first.
     """
-    arms = eligible.select("mrn", "arm")
+    # Four passes read the eligible patients; write them once.
+    arms = materialize(eligible.select("mrn", "arm"))
     pos_onsets = onsets.join(arms.where(F.col("arm") == POSITIVE_ARM), "mrn", "left_semi")
     screens = ordered_screens(screen_orders).join(arms, "mrn", "left_semi")
     units = transfusions.where(F.col("ts").isNotNull()).join(arms, "mrn", "left_semi")

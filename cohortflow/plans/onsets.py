@@ -101,17 +101,20 @@ def duration_describe(onset_times: DataFrame) -> DataFrame:
 
 
 def _timing_long(onset_times: DataFrame, intervals: DataFrame) -> DataFrame:
-    parts = [onset_times.select(F.lit("exposure_to_onset").alias("measure"), F.col("days").alias("value"))]
-    for name, col in (
+    """(measure, value) rows: one per onset time and three per interval match,
+    read from each source in a single pass."""
+    gaps = [
         ("exposure_to_first_screen", "days_to_first"),
         ("exposure_to_second_screen", "days_to_second"),
         ("first_to_second_screen", "days_between"),
-    ):
-        parts.append(intervals.select(F.lit(name).alias("measure"), F.col(col).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ]
+    per_match = intervals.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("measure"), F.col(col).alias("value")) for name, col in gaps
+        ]))
+    )
+    first = onset_times.select(F.lit("exposure_to_onset").alias("measure"), F.col("days").alias("value"))
+    return first.unionByName(per_match)
 
 
 def _measures(spark) -> DataFrame:

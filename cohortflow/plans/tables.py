@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators import stats
+from cohortflow.session import materialize
 
 # Red-cell unit bins of Table 3: upper edges and labels, in table order.
 RBC_BIN_EDGES = (0, 5, 10, 20)
@@ -119,7 +120,8 @@ def baseline_table(features: DataFrame, stratum: str = "antibody") -> DataFrame:
     """Table 1: one row per variable, level and stratum with its statistics and p-value."""
     spark = features.sparkSession
     s = F.col(stratum)
-    base = features.where(s.isNotNull())
+    # A dozen passes read the feature rows; write them once.
+    base = materialize(features.where(s.isNotNull()))
 
     sizes = base.groupBy(stratum).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("n").alias("variable"), F.lit("all").alias("level"), s.alias("stratum"),

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,3 +70,15 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint root."""
     run = uuid.uuid4().hex[:12]
     return os.path.join(checkpoint_root(spark), "cohortflow", *parts, run)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    For derived tables that several later passes read (reduced value counts,
+    per-patient arms, the feature table of Table 1): the upstream plan runs
+    once instead of once per pass, the plan stays small, and a lost executor
+    re-reads the written files instead of recomputing the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -399,8 +399,13 @@ def table_4_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         os.path.join(root, "followup_eligible"),
     )
     eligible = spark.read.parquet(outputs["followup_eligible"])
+    # The interval timeline holds every timed transfusion, including the rows
+    # with no product that ingestion sets aside.
+    timed = t["transfusions"].unionByName(
+        spark.read.parquet(os.path.join(root, "typed", "transfusions_quarantine")).where(F.col("ts").isNotNull())
+    )
     outputs["negative_screen_intervals"] = write_table(
-        followup.screen_intervals(eligible, t["screen_orders"], t["transfusions"], first),
+        followup.screen_intervals(eligible, t["screen_orders"], timed, first),
         os.path.join(root, "negative_screen_intervals"),
     )
     outputs["timing_summary"] = write_table(

@@ -98,3 +98,13 @@ CROSS JOIN (VALUES ('African American'), ('Other')) AS g(race2)
 LEFT JOIN pairs p ON p.label IS NOT DISTINCT FROM l.label AND p.race IS NOT NULL
   AND (CASE WHEN p.race = 'Black or African American' THEN 'African American' ELSE 'Other' END) = g.race2
 GROUP BY l.label, g.race2""")
+
+# The long review table with the surrogate review_id replaced by the review
+# row's own number (rid): review_id values are open, so a check compares these
+# rows and the grouping of rows per review separately.
+LONG_REVIEW_CELLS_SQL = with_([_REVIEWS], "\nUNION ALL\n".join(
+    f"SELECT r.rid, r.mrn, r.dev, {i} AS antigen_pos, a.antigen, r.pre_{i:02d} AS pre, "
+    f"r.during_{i:02d} AS during, {d('r.devo_date_1')} AS onset_1, {d('r.devo_date_2')} AS onset_2, "
+    f"{d('r.devo_date_3')} AS onset_3 FROM r LEFT JOIN antigens a ON a.antigen_pos = {i}"
+    for i in _POSITIONS
+))

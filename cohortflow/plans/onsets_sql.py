@@ -42,11 +42,14 @@ _MEASURES = ("measures", """
 SELECT * FROM (VALUES ('exposure_to_onset', 1), ('exposure_to_first_screen', 2),
   ('exposure_to_second_screen', 3), ('first_to_second_screen', 4)) AS t(measure, ordinal)""")
 
-TIMING_SUMMARY_SQL = with_(TTO_CTES + intervals_ctes(False) + [_MEASURES, ("vals", """
+# The four Table 4 measures as (measure, v) rows, nulls included.
+TIMING_VALUES_CTES = TTO_CTES + intervals_ctes(False) + [("vals", """
 SELECT 'exposure_to_onset' AS measure, days AS v FROM tto
 UNION ALL SELECT 'exposure_to_first_screen', days_to_first FROM nsi
 UNION ALL SELECT 'exposure_to_second_screen', days_to_second FROM nsi
-UNION ALL SELECT 'first_to_second_screen', days_between FROM nsi""")], f"""
+UNION ALL SELECT 'first_to_second_screen', days_between FROM nsi""")]
+
+TIMING_SUMMARY_SQL = with_(TIMING_VALUES_CTES + [_MEASURES], f"""
 SELECT m.measure, CAST(m.ordinal AS INTEGER) AS ordinal, p.mean, p.q1, p.median, p.q3, p.max, p.min,
   CAST(coalesce(p.n, 0) AS BIGINT) AS n
 FROM measures m LEFT JOIN ({profile_select('vals', 'v', 'measure', ', count(*) AS n')}) p ON p.measure = m.measure""")

@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; name a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="cohortflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -15,7 +15,7 @@ def spark():
         extra_conf={"spark.ui.showConsoleProgress": "false"},
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-tests-"))
     yield session
 
 

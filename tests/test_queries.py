@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL over the sf0.01 extracts."""
+"""Each job against its DuckDB reference SQL, over the sf0.01 extracts and the odd ones (nulls, repeats)."""
 
 from __future__ import annotations
 
@@ -25,12 +25,20 @@ REFERENCE = reference_sql()
 CHECKED = sorted(name for name in REFERENCE if hasattr(jobs, name))
 
 
+SCALES = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+def con(scale):
+    return duck(data_dir(scale))
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, con, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+def test_job_matches_reference_sql(spark, con, scale, name):
+    df = getattr(jobs, name)(spark, data_dir(scale))
     assert_same(df, con, REFERENCE[name])

@@ -44,3 +44,12 @@ def key_flag(rows: DataFrame, keys_df: DataFrame, key: str, flag: str) -> DataFr
 def any_true(c: Column) -> Column:
     """Aggregate: true when some row is true, false otherwise (nulls are not true)."""
     return F.coalesce(F.max(F.coalesce(c, F.lit(False))), F.lit(False))
+
+
+def attach_global(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of an ungrouped aggregate (exactly one row) to every row.
+
+    The one-row side is broadcast, so each row meets one partner and nothing
+    is shuffled; this is the only product of frames the library forms.
+    """
+    return rows.crossJoin(F.broadcast(one_row))

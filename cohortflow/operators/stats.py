@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.relational import attach_global
 from cohortflow.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -34,8 +35,7 @@ TRIM_FRACTION = 0.1
 def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
     if groups:
         return left.join(right, list(groups))
-    # One-row right side (a global aggregate): a broadcast of a single row.
-    return left.crossJoin(F.broadcast(right))
+    return attach_global(left, right)
 
 
 def value_counts(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -135,7 +135,7 @@ def profile(df: DataFrame, value: str, groups: Sequence[str] = (), with_range: b
     present = counts.where(F.col(value).isNotNull())
     quant = quantiles_from_ranks(value_ranks(present, value, groups), value, groups, QUARTILES, ("q1", "median", "q3"))
     # Without groups both sides are global aggregates of exactly one row.
-    out = moments.join(quant, groups, "left") if groups else moments.crossJoin(quant)
+    out = moments.join(quant, groups, "left") if groups else attach_global(moments, quant)
     cols = [*groups, "mean", "q1", "median", "q3", "max", "min"]
     if with_range:
         out = out.withColumn("range", F.col("max") - F.col("min"))
@@ -163,7 +163,7 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
         F.max("x").alias("max"),
     )
     dev = F.col("x") - F.col("mean")
-    central = counts.crossJoin(F.broadcast(first.select("mean"))).agg(
+    central = attach_global(counts, first.select("mean")).agg(
         F.sum(c * F.pow(dev, 2)).alias("_s2"),
         F.sum(c * F.pow(dev, 3)).alias("_s3"),
         F.sum(c * F.pow(dev, 4)).alias("_s4"),
@@ -177,13 +177,15 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
         (F.sum(F.col("x") * overlap) / F.sum(overlap)).alias("trimmed")
     )
     deviations = (
-        counts.crossJoin(F.broadcast(median))
+        attach_global(counts, median)
         .withColumn("dev", F.abs(F.col("x") - F.col("median")))
         .groupBy("dev")
         .agg(F.sum("cnt").alias("cnt"))
     )
     mad = quantiles_from_ranks(value_ranks(deviations, "dev", (), buckets), "dev", (), [0.5], ["_mad"])
-    out = first.crossJoin(central).crossJoin(median).crossJoin(trimmed).crossJoin(mad)
+    out = first
+    for part in (central, median, trimmed, mad):
+        out = attach_global(out, part)
     nn = F.coalesce(F.col("n"), F.lit(0)).cast("double")
     two = nn >= 2
     sd = F.sqrt(F.col("_s2") / (nn - 1))
@@ -295,7 +297,7 @@ def kruskal_test(df: DataFrame, value: str, stratum: str, groups: Sequence[str]
         F.sum(F.pow("_R", 2) / F.col("_ng")).alias("_sr"),
         F.count(F.lit(1)).alias("_k"),
     )
-    out = h_parts.join(ties, groups) if groups else h_parts.crossJoin(ties)
+    out = h_parts.join(ties, groups) if groups else attach_global(h_parts, ties)
     N = F.col("_total").cast("double")
     correction = 1 - F.col("_ties") / (F.pow(N, 3) - N)
     ok = (F.col("_k") >= 2) & (N > 1) & (correction > 0)
@@ -313,31 +315,55 @@ def chi_square_test(cells: DataFrame, row: str, column: str, count: str = "n", g
     """Pearson chi-square over a contingency table given as counted cells.
 
     ``cells`` has one row per observed (groups, row, column) with its count;
-    absent cells are zeros and take part through the completed grid. With
-    ``yates`` a 2x2 table uses the continuity correction min(0.5, |O - E|).
-    Returns groups, statistic, df, p_value.
+    absent cells are zeros. With ``yates`` a 2x2 table uses the continuity
+    correction min(0.5, |O - E|). Returns groups, statistic, df, p_value.
+
+    No grid of all row and column levels is built: since the expected counts
+    of a table add up to its total N, the statistic is sum(O^2 / E) - N over
+    the observed cells alone. In the corrected 2x2 case the absent cells are
+    added as the four-cell sum over the two row and two column totals (their
+    min and max) minus the same sum over the observed cells.
     """
     groups = list(groups)
     obs = materialize(cells.groupBy(*groups, row, column).agg(F.sum(count).cast("double").alias("_o")))
     rows = obs.groupBy(*groups, row).agg(F.sum("_o").alias("_rt"))
     cols = obs.groupBy(*groups, column).agg(F.sum("_o").alias("_ct"))
-    grid = rows.join(cols, groups) if groups else rows.crossJoin(cols)
-    full = grid.join(obs, [*groups, row, column], "left").fillna(0.0, subset=["_o"])
-    dims = obs.groupBy(*groups).agg(
-        F.count_distinct(row).alias("_r"),
-        F.count_distinct(column).alias("_c"),
-        F.sum("_o").alias("_total"),
+    row_dims = rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_r"), F.sum("_rt").alias("_total"),
+        F.min("_rt").alias("_rmin"), F.max("_rt").alias("_rmax"),
     )
-    full = _join_groups(full, dims, groups)
-    e = F.col("_rt") * F.col("_ct") / F.col("_total")
-    diff = F.abs(F.col("_o") - e)
-    two_by_two = (F.col("_r") == 2) & (F.col("_c") == 2)
-    corr = F.when(F.lit(yates) & two_by_two, F.least(F.lit(0.5), diff)).otherwise(F.lit(0.0))
+    col_dims = cols.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_ct").alias("_cmin"), F.max("_ct").alias("_cmax"),
+    )
+    dims = _join_groups(row_dims, col_dims, groups)
+    full = _join_groups(obs.join(rows, [*groups, row]).join(cols, [*groups, column]), dims, groups)
+    n = F.col("_total")
+
+    def corrected(o: Column, e: Column) -> Column:
+        diff = F.abs(o - e)
+        return F.pow(diff - F.least(F.lit(0.5), diff), 2) / e
+
+    e = F.col("_rt") * F.col("_ct") / n
     stat = full.groupBy(*groups).agg(
-        F.sum(F.pow(diff - corr, 2) / e).alias("_stat"),
+        F.sum(F.pow(F.col("_o"), 2) / e).alias("_plain"),
+        F.sum(corrected(F.col("_o"), e)).alias("_corr_obs"),
+        F.sum(corrected(F.lit(0.0), e)).alias("_zero_obs"),
         F.first("_r").alias("_r"),
         F.first("_c").alias("_c"),
+        F.first("_total").alias("_total"),
+        F.first("_rmin").alias("_rmin"), F.first("_rmax").alias("_rmax"),
+        F.first("_cmin").alias("_cmin"), F.first("_cmax").alias("_cmax"),
     )
+    zero_all = None
+    for rt in ("_rmin", "_rmax"):
+        for ct in ("_cmin", "_cmax"):
+            term = corrected(F.lit(0.0), F.col(rt) * F.col(ct) / n)
+            zero_all = term if zero_all is None else zero_all + term
+    two_by_two = (F.col("_r") == 2) & (F.col("_c") == 2)
+    value = F.when(
+        F.lit(yates) & two_by_two, F.col("_corr_obs") + zero_all - F.col("_zero_obs")
+    ).otherwise(F.col("_plain") - n)
+    stat = stat.withColumn("_stat", value)
     ok = (F.col("_r") >= 2) & (F.col("_c") >= 2)
     dof = ((F.col("_r") - 1) * (F.col("_c") - 1)).cast("double")
     s = F.when(ok, F.col("_stat"))

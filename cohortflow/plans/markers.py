@@ -218,10 +218,10 @@ def _figure_counts(pairs: DataFrame, group_col, group_name: str, levels) -> Data
         .groupBy("label", group_col.alias(group_name))
         .agg(F.sum("weight").alias("n"))
     )
-    labels = pairs.select("label").distinct()
-    # The level list is fixed (two values), so the grid is labels times two.
-    level_rows = pairs.sparkSession.createDataFrame([(v,) for v in levels], f"{group_name} string")
-    grid = labels.crossJoin(F.broadcast(level_rows))
+    # Every label gets a row for each of the fixed levels.
+    grid = pairs.select("label").distinct().select(
+        "label", F.explode(F.array(*[F.lit(v) for v in levels])).alias(group_name)
+    )
     return join_null_safe(grid, counted, ["label", group_name], "left").select(
         "label", group_name, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

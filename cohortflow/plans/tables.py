@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators import stats
+from cohortflow.operators.relational import attach_global
 from cohortflow.session import materialize
 
 # Red-cell unit bins of Table 3: upper edges and labels, in table order.
@@ -34,22 +35,32 @@ TABLE1_SCHEMA = (
 )
 
 
-def bins_frame(spark: SparkSession, edges: Sequence[int] = RBC_BIN_EDGES, labels: Sequence[str] = RBC_BIN_LABELS) -> DataFrame:
-    """The fixed list of bins with their table order and inclusive bounds."""
+def bin_rows(edges: Sequence[int] = RBC_BIN_EDGES, labels: Sequence[str] = RBC_BIN_LABELS) -> list[tuple]:
+    """The fixed bins as (ordinal, bin, low, high) with inclusive bounds (None is open)."""
     rows, low = [], None
     for i, label in enumerate(labels):
         high = edges[i] if i < len(edges) else None
         rows.append((i + 1, label, low, high))
         low = high + 1 if high is not None else None
-    return spark.createDataFrame(rows, "ordinal int, bin string, low long, high long")
+    return rows
 
 
-def _binned(features: DataFrame, bins: DataFrame) -> DataFrame:
-    """Attach each row's bin by range lookup against the small, fixed bin list."""
-    cond = (F.col("low").isNull() | (F.col("rbc") >= F.col("low"))) & (
-        F.col("high").isNull() | (F.col("rbc") <= F.col("high"))
-    )
-    return features.join(F.broadcast(bins), cond).drop("low", "high")
+def bins_frame(spark: SparkSession, edges: Sequence[int] = RBC_BIN_EDGES, labels: Sequence[str] = RBC_BIN_LABELS) -> DataFrame:
+    """The fixed list of bins with their table order and inclusive bounds."""
+    return spark.createDataFrame(bin_rows(edges, labels), "ordinal int, bin string, low long, high long")
+
+
+def _binned(features: DataFrame, rows: Sequence[tuple]) -> DataFrame:
+    """Attach each row's bin ordinal by a CASE over the fixed bounds (no join)."""
+    ordinal = None
+    for number, _label, low, high in rows:
+        hit = F.lit(True)
+        if low is not None:
+            hit = hit & (F.col("rbc") >= low)
+        if high is not None:
+            hit = hit & (F.col("rbc") <= high)
+        ordinal = F.when(hit, F.lit(number)) if ordinal is None else ordinal.when(hit, F.lit(number))
+    return features.withColumn("ordinal", ordinal).where(F.col("ordinal").isNotNull())
 
 
 def dose_response(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,18 +69,20 @@ def dose_response(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     With ``by`` (such as gender) the table is repeated for each value present.
     """
     spark = features.sparkSession
-    bins = bins_frame(spark)
+    rows = bin_rows()
     counted = (
-        _binned(features.where(F.col("rbc").isNotNull()), bins)
+        _binned(features.where(F.col("rbc").isNotNull()), rows)
         .groupBy(*by, "ordinal")
         .agg(
             F.count_if(F.col("antibody") == POSITIVE).alias("positive"),
             F.count_if(F.col("antibody") == NEGATIVE).alias("negative"),
         )
     )
-    grid = bins.drop("low", "high")
+    grid = bins_frame(spark).drop("low", "high")
     if by:
-        grid = features.select(*by).distinct().crossJoin(F.broadcast(grid))
+        # Every stratum present gets all bins: one row per stratum and bin.
+        fixed = F.array(*[F.struct(F.lit(o).alias("ordinal"), F.lit(b).alias("bin")) for o, b, _, _ in rows])
+        grid = features.select(*by).distinct().select(*by, F.inline(fixed))
     out = grid.join(counted, [*by, "ordinal"], "left") if by else grid.join(counted, "ordinal", "left")
     pos = F.coalesce(F.col("positive"), F.lit(0)).cast("long")
     neg = F.coalesce(F.col("negative"), F.lit(0)).cast("long")
@@ -156,8 +169,9 @@ def baseline_table(features: DataFrame, stratum: str = "antibody") -> DataFrame:
     ).unpivot([stratum], list(CATEGORICAL_VARS), "variable", "level").where(F.col("level").isNotNull())
     cells = cat_long.groupBy("variable", "level", stratum).agg(F.count(F.lit(1)).alias("n"))
     levels = cells.select("variable", "level").distinct()
-    strata = base.select(stratum).distinct()
-    grid = levels.crossJoin(strata)
+    # The strata are the table's columns: a handful of values, held in one row.
+    strata = base.agg(F.collect_set(stratum).alias("_strata"))
+    grid = attach_global(levels, strata).select("variable", "level", F.explode("_strata").alias(stratum))
     counted = grid.join(cells, ["variable", "level", stratum], "left").fillna(0, subset=["n"])
     denominators = cells.groupBy("variable", stratum).agg(F.sum("n").alias("_den"))
     cat_p = stats.chi_square_test(cells, "level", stratum, "n", ["variable"]).select("variable", "p_value")

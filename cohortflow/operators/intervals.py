@@ -12,12 +12,13 @@ In ``last`` and ``discharge`` the lower grace hangs off the end of the stay,
 so it matters only for short stays or stays with no admit time. A comparison
 with a null admit time is false.
 
-The join is an equi-join on the patient key with the window as a residual
-condition. Events go on the streamed (left) side and stays on the buffered
-side, so a patient with very many events but few stays streams through one
-sort-merge pass, and adaptive execution can split that patient's partition
-(skew join) or turn the join into a broadcast when the stay side is measured
-small at runtime.
+The join is an equi-join on (patient, time bucket) with the window as a
+residual condition. Each event falls in one fixed-width bucket; each stay is
+listed under every bucket its widest window touches. A patient with very
+many events and stays is then compared bucket by bucket, not all events
+against all stays, and each (event, stay) pair meets in exactly one bucket
+(the event's), so no pair repeats. Adaptive execution can still split a
+crowded (patient, bucket) partition on the event side (skew join).
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import shift_hours
+from cohortflow.operators.timeline import time_bucket
 
 GRACE_HOURS = 12.0
+JOIN_BUCKET_HOURS = 24.0 * 7
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,7 @@ def interval_join(
     discharge: str = "discharge_ts",
     last: str | None = "last_ts",
     keep_unmatched: bool = False,
+    bucket_hours: float = JOIN_BUCKET_HOURS,
 ) -> DataFrame:
     """Pair each event with every stay of the same key whose window holds it.
 
@@ -87,7 +91,18 @@ def interval_join(
     clash = (set(events.columns) & set(stays.columns)) - {key}
     if clash:
         raise ValueError(f"columns on both sides: {sorted(clash)}")
-    e, s = events.alias("e"), stays.alias("s")
+    lows, highs = [], []
+    for w in windows.values():
+        lo, hi = window_bounds(w, F.col(admit), F.col(discharge), F.col(last) if last else None)
+        lows.append(lo)
+        highs.append(hi)
+    lo = F.least(*lows) if len(lows) > 1 else lows[0]
+    hi = F.greatest(*highs) if len(highs) > 1 else highs[0]
+    b_lo, b_hi = time_bucket(lo, bucket_hours), time_bucket(hi, bucket_hours)
+    covered = F.when(b_lo <= b_hi, F.sequence(b_lo, b_hi))
+    listed = stays.withColumn("_jb", F.explode(covered))
+    e = events.withColumn("_jb", time_bucket(F.col(ts), bucket_hours)).alias("e")
+    s = listed.alias("s")
     t = F.col(f"e.{ts}")
     a, d = F.col(f"s.{admit}"), F.col(f"s.{discharge}")
     l_ = F.col(f"s.{last}") if last else None
@@ -95,7 +110,7 @@ def interval_join(
     any_flag = None
     for c in flags.values():
         any_flag = c if any_flag is None else (any_flag | c)
-    cond = (F.col(f"e.{key}") == F.col(f"s.{key}")) & any_flag
+    cond = (F.col(f"e.{key}") == F.col(f"s.{key}")) & (F.col("e._jb") == F.col("s._jb")) & any_flag
     joined = e.join(s, cond, "left" if keep_unmatched else "inner")
     cols = [F.col(f"e.{key}").alias(key)]
     cols += [F.col(f"e.{c}") for c in events.columns if c != key]

@@ -201,3 +201,42 @@ def count_and_latest_before(
         .withColumn("latest_before", F.greatest(F.col("_max"), F.col("_prior_max")))
     )
     return result.select(*tcols, "n_before", "latest_before")
+
+
+def count_pairs_before(
+    targets: DataFrame,
+    events: DataFrame,
+    gap_hours: float,
+    key: str = "mrn",
+    target_ts: str = "ord_ts",
+    event_ts: str = "ts",
+    bucket_hours: float = DEFAULT_BUCKET_HOURS,
+) -> DataFrame:
+    """Per key, the number of (target, event) pairs with ``event_ts + gap < target_ts``.
+
+    Returns (key, pairs) for keys with at least one target and one event.
+    Pairs are counted, never formed: inside a (key, bucket) a running count of
+    events gives each target its earlier events in the same bucket, and each
+    bucket's targets times the events of all earlier buckets comes from a
+    cumulative sum over the per-bucket summary. Null times take no part.
+    """
+    both = events.where(F.col(event_ts).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), shift_hours(F.col(event_ts), gap_hours).alias("_t"), F.lit(1).alias("_rank"),
+    ).unionByName(targets.where(F.col(target_ts).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(target_ts).alias("_t"), F.lit(0).alias("_rank"),
+    )).withColumn("_b", time_bucket(F.col("_t"), bucket_hours))
+    is_ev = (F.col("_rank") == 1).cast("long")
+    # On equal times a target sorts before events, so equal is not "before".
+    w = Window.partitionBy("_k", "_b").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = both.withColumn("_run", F.sum(is_ev).over(w)).groupBy("_k", "_b").agg(
+        F.sum(F.when(F.col("_rank") == 0, F.col("_run"))).alias("_inside"),
+        F.count_if(F.col("_rank") == 0).alias("_nt"),
+        F.sum(is_ev).alias("_ne"),
+    )
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_key = per_bucket.withColumn("_prior", F.coalesce(F.sum("_ne").over(earlier), F.lit(0))).groupBy("_k").agg(
+        F.sum(F.coalesce(F.col("_inside"), F.lit(0)) + F.col("_nt") * F.col("_prior")).cast("long").alias("pairs"),
+        F.sum("_nt").alias("_nt"),
+        F.sum("_ne").alias("_ne"),
+    )
+    return per_key.where((F.col("_nt") > 0) & (F.col("_ne") > 0)).select(F.col("_k").alias(key), "pairs")

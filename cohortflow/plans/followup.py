@@ -17,6 +17,7 @@ from cohortflow.operators.timeline import (
     DEFAULT_BUCKET_HOURS,
     TimelineSource,
     count_and_latest_before,
+    count_pairs_before,
     event_timeline,
     next_events,
 )
@@ -38,12 +39,8 @@ def screen_rbc_pairs(screen_orders: DataFrame, transfusions: DataFrame, gap_hour
     """Per patient, (screen, red-cell unit) pairs with the screen more than
     ``gap_hours`` after the unit, counted by running sums rather than pairs."""
     screens = ordered_screens(screen_orders).select("mrn", "ord_ts")
-    counted = count_and_latest_before(screens, rbc_units(transfusions), gap_hours, bucket_hours=bucket_hours)
-    return (
-        counted.groupBy("mrn")
-        .agg(F.sum("n_before").cast("long").alias("pairs"))
-        .where(F.col("pairs") >= 1)
-    )
+    counted = count_pairs_before(screens, rbc_units(transfusions), gap_hours, bucket_hours=bucket_hours)
+    return counted.where(F.col("pairs") >= 1)
 
 
 def study_arms(cohort: DataFrame, antibody_reviews: DataFrame) -> DataFrame:

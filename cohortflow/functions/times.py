@@ -7,7 +7,8 @@ below 24. Text after the minute digits (seconds, say) is ignored. A text date
 is ``M/d/yyyy`` to midnight, ignoring text after the year. Anything else,
 including two-digit years and ISO text, is null.
 
-Parsing builds the value from the matched digits with
+Parsing runs the anchored pattern once, takes the matched text, splits it
+into fields with plain string functions and builds the value with
 ``try_make_timestamp_ntz``, so it never depends on the session time zone and
 impossible dates (``2/30/2016``) become null instead of raising.
 """
@@ -17,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted layouts, anchored at the start; groups are month, day, year
-# and, for times, hour and minute.
-TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})"
-DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
+# The two accepted layouts, anchored at the start: month/day/year and, for
+# times, a space and hour:minute.
+TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}"
+DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}"
 
 # Text that stands for "no value" in the extracts, compared after trimming.
 MISSING_TEXT = ("", "NA")
@@ -33,36 +34,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(text, pattern, index).cast("int")
+def _matched(text: Column, pattern: str) -> Column:
+    """The text the anchored pattern matches, or null when it does not match."""
+    m = F.regexp_extract(text, f"({pattern})", 1)
+    return F.when(m != "", m)
+
+
+def _date_fields(m: Column) -> tuple[Column, Column, Column]:
+    """Month, day and year of a matched ``M/d/yyyy`` prefix."""
+    month = F.substring_index(m, "/", 1)
+    day = F.substring_index(F.substring_index(m, "/", 2), "/", -1)
+    year = F.substring(F.substring_index(F.substring_index(m, "/", 3), "/", -1), 1, 4)
+    return month.cast("int"), day.cast("int"), year.cast("int")
 
 
 def parse_text_time(c: Column | str) -> Column:
     """Parse a text time by the time rule; null when it does not qualify."""
-    text = _col(c)
-    value = F.try_make_timestamp_ntz(
-        _group(text, TIME_PATTERN, 3),
-        _group(text, TIME_PATTERN, 1),
-        _group(text, TIME_PATTERN, 2),
-        _group(text, TIME_PATTERN, 4),
-        _group(text, TIME_PATTERN, 5),
-        F.lit(0),
-    )
-    return F.when(text.rlike(TIME_PATTERN), value)
+    m = _matched(_col(c), TIME_PATTERN)
+    month, day, year = _date_fields(m)
+    clock = F.substring_index(m, " ", -1)
+    hour = F.substring_index(clock, ":", 1).cast("int")
+    minute = F.substring_index(clock, ":", -1).cast("int")
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 
 
 def parse_text_date(c: Column | str) -> Column:
     """Parse a text date by the date rule to midnight; null when it does not qualify."""
-    text = _col(c)
-    value = F.try_make_timestamp_ntz(
-        _group(text, DATE_PATTERN, 3),
-        _group(text, DATE_PATTERN, 1),
-        _group(text, DATE_PATTERN, 2),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    return F.when(text.rlike(DATE_PATTERN), value)
+    month, day, year = _date_fields(_matched(_col(c), DATE_PATTERN))
+    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
 
 
 def is_missing_text(c: Column | str) -> Column:

@@ -129,6 +129,13 @@ def dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.dose_response(_features(spark, data_dir))
 
 
+def dose_response_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table 3 with stays as the unit: each stay's own in-window red-cell units."""
+    t = _load(spark, data_dir, "admissions", "transfusions", "antibody_reviews")
+    stays = cohort.stay_dose_features(cohort.study_cohort(t["admissions"]), t["transfusions"], t["antibody_reviews"])
+    return tables.dose_response(stays)
+
+
 def dose_response_script_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.dose_response(_features(spark, data_dir, SCRIPT_RULES))
 

@@ -157,6 +157,22 @@ def encounter_exposure_counts(cohort: DataFrame, transfusions: DataFrame, rules:
     return out.select(*STAY_KEY, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in PRODUCTS])
 
 
+def stay_dose_features(cohort: DataFrame, transfusions: DataFrame, antibody_reviews: DataFrame,
+                       rules: FeatureRules = REPORT_RULES) -> DataFrame:
+    """Per distinct stay, red-cell units inside that stay's own window and the
+    patient's antibody group: the input of a stay-level dose-response table.
+
+    Patient-level counts credit every stay of a patient with units from all
+    of its stays; here each stay carries only its own exposure.
+    """
+    counts = encounter_exposure_counts(cohort, transfusions, rules)
+    positive = antibody_reviews.groupBy("mrn").agg(any_true(rules.is_positive(F.col("dev"))).alias("_pos"))
+    return counts.join(positive, "mrn", "left").select(
+        *STAY_KEY, "rbc",
+        F.when(F.coalesce(F.col("_pos"), F.lit(False)), "Anti+").otherwise("Anti-").alias("antibody"),
+    )
+
+
 def encounter_screen_counts(cohort: DataFrame, screen_orders: DataFrame, window: StayWindow = STRICT) -> DataFrame:
     """Per distinct stay, screens ordered inside the stay window, all and completed."""
     stays = distinct_stays(cohort)

@@ -14,14 +14,16 @@ COHORT_FEATURES_SCRIPT_RULES_SQL = with_(features_ctes(script=True), "SELECT * F
 
 _STAYS = ("stays", "SELECT DISTINCT mrn, encounter_key, admit_ts, discharge_ts FROM cohort")
 
-ENCOUNTER_EXPOSURE_COUNTS_SQL = with_(COHORT_CTES + [_STAYS], f"""
+STAY_EXPOSURE_CTES = COHORT_CTES + [_STAYS, ("stay_counts", f"""
 SELECT s.mrn, s.encounter_key, s.admit_ts, s.discharge_ts,
   CAST(count(x.ts) FILTER (WHERE x.content = 'RBC' AND {strict('x.ts', 's')}) AS BIGINT) AS rbc,
   CAST(count(x.ts) FILTER (WHERE x.content = 'SPEC PLASMA-MOD' AND {strict('x.ts', 's')}) AS BIGINT) AS plasma,
   CAST(count(x.ts) FILTER (WHERE x.content = 'CRYO-TH' AND {strict('x.ts', 's')}) AS BIGINT) AS cryo,
   CAST(count(x.ts) FILTER (WHERE x.content = 'PP' AND {discharge('x.ts', 's')}) AS BIGINT) AS pp
 FROM stays s LEFT JOIN transfusions x ON x.mrn = s.mrn AND x.ts IS NOT NULL
-GROUP BY s.mrn, s.encounter_key, s.admit_ts, s.discharge_ts""")
+GROUP BY s.mrn, s.encounter_key, s.admit_ts, s.discharge_ts""")]
+
+ENCOUNTER_EXPOSURE_COUNTS_SQL = with_(STAY_EXPOSURE_CTES, "SELECT * FROM stay_counts")
 
 ENCOUNTER_SCREEN_COUNTS_SQL = with_(COHORT_CTES + [_STAYS, SCR], f"""
 SELECT s.mrn, s.encounter_key, s.admit_ts, s.discharge_ts,

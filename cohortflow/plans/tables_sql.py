@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cohortflow.plans.cohort_sql import STAY_EXPOSURE_CTES
 from cohortflow.plans.sql_common import chi2_upper, f_upper, features_ctes, profile_select, with_
 
 _FEATURES = features_ctes(script=False)
@@ -138,3 +139,11 @@ CROSS JOIN (SELECT DISTINCT antibody FROM base) s
 LEFT JOIN cells x ON x.variable = l.variable AND x.level = l.level AND x.antibody = s.antibody
 LEFT JOIN colt c ON c.variable = l.variable AND c.antibody = s.antibody
 LEFT JOIN chi_p p ON p.variable = l.variable""")
+
+DOSE_RESPONSE_BY_STAY_SQL = with_(STAY_EXPOSURE_CTES + [
+    ("posf", "SELECT mrn, bool_or(dev >= 1) AS p FROM antibody_reviews GROUP BY mrn"),
+    ("stay_features", """
+SELECT k.rbc, CASE WHEN coalesce(p.p, false) THEN 'Anti+' ELSE 'Anti-' END AS antibody
+FROM stay_counts k LEFT JOIN posf p ON k.mrn = p.mrn"""),
+    _BINS,
+], _dose_response("stay_features"))

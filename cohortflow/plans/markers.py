@@ -3,8 +3,8 @@
 The review extract is wide: one 0/1 column per antigen position, before
 (``pre_NN``) and during (``during_NN``) the stay. Antigen names come from the
 ``antigens`` lookup as values, never from column names, because names such
-as ``C`` and ``c`` differ only by case. The lookup has a fixed 18 rows, so it
-is broadcast.
+as ``C`` and ``c`` differ only by case. The lookup is small, and the joins
+leave it to the planner's size check to broadcast it.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def long_reviews(antibody_reviews: DataFrame, antigens: DataFrame) -> DataFrame:
         parse_text_date("devo_date_2").alias("onset_2"),
         parse_text_date("devo_date_3").alias("onset_3"),
     ).select("review_id", "mrn", "dev", "cell.*", "onset_1", "onset_2", "onset_3")
-    names = F.broadcast(antigens.select("antigen_pos", "antigen"))
+    names = antigens.select("antigen_pos", "antigen")
     return long.join(names, "antigen_pos", "left").select(
         "review_id", "mrn", "dev", "antigen_pos", "antigen", "pre", "during", "onset_1", "onset_2", "onset_3"
     )
@@ -129,7 +129,7 @@ def marker_frequencies(antibody_reviews: DataFrame, antigens: DataFrame) -> Data
         F.struct(F.lit(i).alias("antigen_pos"), F.col(f"pre_{i}").alias("pre"), F.col(f"post_{i}").alias("post"))
         for i in range(1, ANTIGEN_POSITIONS + 1)
     ])).alias("c")).select("c.*")
-    named = long.join(F.broadcast(antigens.select("antigen_pos", "antigen")), "antigen_pos")
+    named = long.join(antigens.select("antigen_pos", "antigen"), "antigen_pos")
     return (
         named.groupBy("antigen")
         .agg(F.sum("pre").cast("long").alias("pre"), F.sum("post").cast("long").alias("post"))
@@ -153,10 +153,10 @@ def marker_cooccurrence(antibody_reviews: DataFrame, antigens: DataFrame) -> Dat
         F.struct(F.lit(a).alias("pos_a"), F.lit(b).alias("pos_b"), F.col(f"p_{a}_{b}").alias("rows"))
         for a, b in pairs
     ])).alias("c")).select("c.*").where(F.col("rows") >= 1)
-    names = F.broadcast(antigens.select("antigen_pos", "antigen"))
+    names = antigens.select("antigen_pos", "antigen")
     na = names.select(F.col("antigen_pos").alias("pos_a"), F.col("antigen").alias("antigen_a"))
     nb = names.select(F.col("antigen_pos").alias("pos_b"), F.col("antigen").alias("antigen_b"))
-    return long.join(F.broadcast(na), "pos_a").join(F.broadcast(nb), "pos_b").select(
+    return long.join(na, "pos_a").join(nb, "pos_b").select(
         "antigen_a", "antigen_b", F.col("rows").cast("long").alias("rows")
     )
 

@@ -92,3 +92,38 @@ def test_interval_join_matches_brute_force(spark, bucket_hours):
             if any(f.values()):
                 want.append((unit, stay, f["strict"], f["last"], f["discharge"]))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("bucket_hours", [1.0, 5.0, 1e6])
+def test_next_events_matches_brute_force(spark, bucket_hours):
+    from cohortflow.operators.timeline import next_events
+
+    rng = random.Random(11)
+    rows, seen = [], set()
+    for i in range(120):
+        key = rng.choice([1, 1, 1, 1, 2, 3, None])
+        # Sparse times leave many empty buckets between events.
+        hours = rng.choice([None, float(rng.randint(0, 40)), float(rng.randint(0, 40) * 7)])
+        rank = rng.randint(1, 3)
+        # Equal (time, rank) pairs have no defined order; keep the order total.
+        if hours is not None and (key, hours, rank) in seen:
+            continue
+        seen.add((key, hours, rank))
+        rows.append((key, f"e{i}", ts(hours), rank))
+    df = spark.createDataFrame(rows, "mrn long, name string, event_ts timestamp_ntz, kind_rank int")
+    timeline = df.where("event_ts IS NOT NULL")
+    out = next_events(timeline, ["name", "event_ts"], steps=2, bucket_hours=bucket_hours)
+    got = {r["name"]: (r["next1_event_ts"], r["next2_event_ts"], r["next1_name"], r["next2_name"]) for r in out.collect()}
+
+    by_key: dict = {}
+    for key, name, t, rank in rows:
+        if t is not None:
+            by_key.setdefault(key, []).append((t, rank, name))
+    for key, events in by_key.items():
+        events.sort(key=lambda e: (e[0], e[1]))
+        for i, (t, rank, name) in enumerate(events):
+            nxt = events[i + 1: i + 3]
+            want_ts = [e[0] for e in nxt] + [None] * (2 - len(nxt))
+            g = got[name]
+            want_names = [e[2] for e in nxt] + [None] * (2 - len(nxt))
+            assert (g[0], g[1], g[2], g[3]) == (*want_ts, *want_names), (key, name)

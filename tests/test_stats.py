@@ -27,6 +27,7 @@ def brute_chi_square(cells: dict[tuple[str, str], float], yates: bool) -> float
     return stat
 
 
+# Made-up contingency counts for the test, with zero cells and odd shapes.
 TABLES = {
     "two_by_two_full": {("a", "x"): 12, ("a", "y"): 5, ("b", "x"): 3, ("b", "y"): 9},
     "two_by_two_zero_cell": {("a", "x"): 7, ("a", "y"): 4, ("b", "x"): 6},

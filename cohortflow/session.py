@@ -21,6 +21,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Spark removes a checkpoint's files once nothing refers to the data.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -203,6 +203,12 @@ def screen_intervals_censored(spark: SparkSession, data_dir: str) -> DataFrame:
     return _intervals(spark, data_dir, censor=True)
 
 
+def screen_followup_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Red-cell units followed by a completed screen within 1, 3 and 7 days, per location."""
+    t = _load(spark, data_dir, "screen_orders", "transfusions")
+    return followup.screen_followup_completion(t["screen_orders"], t["transfusions"])
+
+
 def prior_rbc_before_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _load(spark, data_dir, "transfusions", "screen_orders")
     return followup.prior_rbc_before_screen(t["screen_orders"], t["transfusions"])

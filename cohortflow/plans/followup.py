@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import days_between, shift_hours
+from cohortflow.operators.intervals import StayWindow, interval_join
+from cohortflow.operators.relational import join_null_safe
 from cohortflow.operators.timeline import (
     DEFAULT_BUCKET_HOURS,
     TimelineSource,
@@ -146,3 +148,41 @@ def prior_rbc_before_screen(screen_orders: DataFrame, transfusions: DataFrame, g
         F.col("latest_before").alias("exposure_ts"),
         days_between("ord_ts", "latest_before").alias("days"),
     )
+
+
+FOLLOWUP_DAYS = (1, 3, 7)
+
+
+def screen_followup_completion(screen_orders: DataFrame, transfusions: DataFrame,
+                               days: tuple[int, ...] = FOLLOWUP_DAYS) -> DataFrame:
+    """Per transfusion location, red-cell units followed by a completed screen.
+
+    A unit is followed within N days when the same patient has a screen with
+    a completion time ordered at or after the unit and at most N days later.
+    Returns location, units, followed_{N}d per N, and share_{max N}d.
+    Repeated unit rows count once each; a unit without a patient is never
+    followed.
+    """
+    horizon = max(days)
+    units = (
+        transfusions.where((F.col("content") == "RBC") & F.col("ts").isNotNull())
+        .groupBy("mrn", "location", "ts")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    windows = units.select(
+        "mrn", "location", "ts",
+        F.col("ts").alias("admit_ts"),
+        shift_hours(F.col("ts"), 24.0 * horizon).alias("discharge_ts"),
+    )
+    done = ordered_screens(screen_orders).where(F.col("complete_ts").isNotNull()).select("mrn", "ord_ts")
+    pairs = interval_join(done, windows, {"_in": StayWindow("strict", 0.0)}, ts="ord_ts", last=None)
+    first = pairs.groupBy("mrn", "location", "ts").agg(F.min("ord_ts").alias("_first"))
+    per_unit = join_null_safe(units, first, ["mrn", "location", "ts"], "left").withColumn(
+        "_days", days_between("_first", "ts")
+    )
+    counts = [
+        F.sum(F.when(F.col("_days") <= n, F.col("_n")).otherwise(0)).cast("long").alias(f"followed_{n}d")
+        for n in days
+    ]
+    out = per_unit.groupBy("location").agg(F.sum("_n").cast("long").alias("units"), *counts)
+    return out.withColumn(f"share_{horizon}d", F.col(f"followed_{horizon}d") / F.col("units"))

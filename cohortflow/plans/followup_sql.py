@@ -33,3 +33,18 @@ SELECT mrn, event_ts, kind,
   lead(kind, 1) OVER w AS next_kind, lead(event_ts, 1) OVER w AS next_ts,
   lead(kind, 2) OVER w AS second_kind, lead(event_ts, 2) OVER w AS second_ts
 FROM timeline WINDOW w AS (PARTITION BY mrn ORDER BY event_ts, kind_rank)""")
+
+# Each red-cell unit row with its first completed screen ordered 0-7 days later.
+SCREEN_FOLLOWUP_COMPLETION_SQL = with_([SCR, ("u", """
+SELECT x.location, (
+  SELECT min(s.ord_ts) FROM scr s
+  WHERE s.mrn = x.mrn AND s.complete_ts IS NOT NULL AND s.ord_ts IS NOT NULL
+    AND s.ord_ts >= x.ts AND s.ord_ts <= x.ts + INTERVAL 7 DAY) AS first_ts, x.ts
+FROM transfusions x WHERE x.content = 'RBC' AND x.ts IS NOT NULL"""), ("d", """
+SELECT location, date_diff('microsecond', ts, first_ts) / 86400000000.0 AS days FROM u""")], """
+SELECT location, CAST(count(*) AS BIGINT) AS units,
+  CAST(count(*) FILTER (WHERE days <= 1) AS BIGINT) AS followed_1d,
+  CAST(count(*) FILTER (WHERE days <= 3) AS BIGINT) AS followed_3d,
+  CAST(count(*) FILTER (WHERE days <= 7) AS BIGINT) AS followed_7d,
+  count(*) FILTER (WHERE days <= 7) / count(*) AS share_7d
+FROM d GROUP BY location""")

@@ -21,14 +21,16 @@ ORDERS = (3, 4, 5)
 HASH_BITS = 22
 #: The model is fitted on at most this many labelled texts, chosen by a hash of their ids.
 MAX_EXAMPLES = 20_000
-#: Kept n-grams: those in enough texts whose ratio is this many standard errors from zero.
+#: Kept n-grams: those in enough texts, whose ratio is large and this many standard errors from zero.
+#: N-grams that long texts merely hold more often have small ratios.
 MIN_TEXTS = 3
+MIN_RATIO = 1.0
 MIN_ERRORS = 3.0
-MAX_FEATURES = 1 << 15
+MAX_FEATURES = 1 << 14
 
 THRESHOLD = 0.7
 PENALTY = 0.5
-STEPS = 400
+STEPS = 300
 
 
 class Model(NamedTuple):
@@ -82,7 +84,7 @@ def log_count_ratios(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
     return (
         counts.where(F.col("toxic") + F.col("clean") >= MIN_TEXTS)
         .select("feature", ratio.alias("ratio"), F.abs(ratio / error).alias("errors"))
-        .where(F.col("errors") >= MIN_ERRORS)
+        .where((F.col("errors") >= MIN_ERRORS) & (F.abs("ratio") >= MIN_RATIO))
         .orderBy(F.desc("errors"), "feature")
         .limit(MAX_FEATURES)
         .select("feature", "ratio")

@@ -34,14 +34,15 @@ BLOCK_BYTES = 16 << 20
 #: Bytes whose anchors are sought at once; positions in them fit ``POSITION_BITS``.
 SLAB_BYTES = 1 << 18
 POSITION_BITS = 20
+#: A group's pieces are compared in this many steps, each of neighbouring anchors.
+STEPS = 32
 #: Leading words of eight bytes that the multikey sort looks at.
 SHALLOW_WORDS = 2
 
 
 def words_at(data: np.ndarray, kind: str = "<u8") -> np.ndarray:
-    """The eight bytes from each position on, as one number; the end is filled up with zeros."""
-    padded = np.concatenate([data, np.zeros(7, np.uint8)])
-    return np.ndarray(len(data), kind, padded, strides=(1,)).astype(np.uint64)
+    """The eight bytes from each position on as one number, without a copy for each position."""
+    return np.ndarray(max(len(data) - 7, 0), kind, np.ascontiguousarray(data), strides=(1,))
 
 
 def mixed(value: np.ndarray) -> np.ndarray:
@@ -59,9 +60,9 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     grams_in_string = LENGTH - GRAM + 1
     for slab in range(0, max(len(data) - LENGTH + 1, 0), SLAB_BYTES):
         part = data[slab : slab + SLAB_BYTES + LENGTH - 1]
-        word = words_at(part)[: len(part) - GRAM + 8 + 1]
         n = len(part) - GRAM + 1
-        grams = mixed(mixed(mixed(word[:n]) ^ words_at(part[8:])[:n]) ^ words_at(part[GRAM - 8 :])[:n])
+        head, middle, tail = (words_at(part)[at : at + n].astype(np.uint64) for at in (0, 8, GRAM - 8))
+        grams = mixed(mixed(mixed(head) ^ middle) ^ tail)
         low = (grams & ~np.uint64((1 << POSITION_BITS) - 1)) | np.arange(n, dtype=np.uint64)
         width = 1
         while width < grams_in_string:
@@ -178,7 +179,7 @@ class Block:
         word, content = words_at(self.data), lengths.astype(np.uint64)
         for at in range(0, int(lengths.max(initial=0)), 8):
             # The last word of a piece is read from its end, so nothing after it counts.
-            here = word[np.minimum(starts + at, starts + lengths - 8)]
+            here = word[np.minimum(starts + at, starts + lengths - 8)].astype(np.uint64)
             content = np.where(at < lengths, mixed(content ^ here), content)
         order = np.lexsort([owners, content, self.anchor[run]])
         run, content, owners = run[order], content[order], owners[order]
@@ -270,32 +271,49 @@ def repeated_strings(anchors: DataFrame, groups: int, folder: str) -> DataFrame:
         found = block.repeated_pieces(np.concatenate(bits))
         run = found["run"][found["first"]]
         starts, strings = block.starts[run], block.strings[run]
-        edges = block.by_group(block.hashes[run], groups)
+        edges = block.by_group(block.hashes[run], groups * STEPS)
         held = io.BytesIO()
         np.savez(
             held, starts=block.starts[found["run"]], strings=block.strings[found["run"]],
-            piece=found["piece"], leads=found["leads"], piece_strings=strings, edges=edges,
+            piece=found["piece"], leads=found["leads"], piece_strings=strings, edges=edges[::STEPS],
         )
         notes, stream = create(folder, ".notes")
         with stream:
             stream.write(zstandard.ZstdCompressor().compress(held.getvalue()))
         parts = []
-        for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-            lengths = strings[a:b] + LENGTH - 1
-            text = block.data[ranges(starts[a:b], lengths)]
-            parts.append((path, notes, part, found["owners"][a:b].tobytes(), lengths.astype("<i8").tobytes(), text.tobytes()))
-        return pd.DataFrame(parts, columns=["path", "notes", "part", "owners", "lengths", "pieces"])
+        for part in range(groups):
+            steps = edges[part * STEPS : (part + 1) * STEPS + 1]
+            mine = slice(steps[0], steps[-1])
+            lengths = strings[mine] + LENGTH - 1
+            text = block.data[ranges(starts[mine], lengths)]
+            arrays = found["owners"][mine], lengths.astype(np.uint8), text, steps - steps[0]
+            parts.append((path, notes, part, *(x.tobytes() for x in arrays)))
+        return pd.DataFrame(parts, columns=["path", "notes", "part", "owners", "lengths", "pieces", "steps"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = [np.frombuffer(x, "<i8") for x in rows["lengths"]]
-        owners = np.concatenate([np.frombuffer(x, np.int64) for x in rows["owners"]])
-        pieces = np.frombuffer(b"".join(rows["pieces"]), np.uint8)
-        found = smaller_elsewhere(pieces, np.concatenate(lengths), owners) if len(owners) else np.empty(0, bool)
-        counts = [int((x - LENGTH + 1).sum()) for x in lengths]
-        bits = [packed_bits(found[end - n : end]) for n, end in zip(counts, np.cumsum(counts), strict=True)]
+        sent = [
+            (np.frombuffer(owners, np.int64), np.frombuffer(lengths, np.uint8).astype(np.int64), np.frombuffer(pieces, np.uint8))
+            for owners, lengths, pieces in zip(rows["owners"], rows["lengths"], rows["pieces"], strict=True)
+        ]
+        steps = [np.frombuffer(x, np.int64) for x in rows["steps"]]
+        ends = [np.r_[0, np.cumsum(lengths)] for _, lengths, _ in sent]
+        answers: list[list[np.ndarray]] = [[] for _ in sent]
+        for k in range(STEPS):
+            now = [
+                (owners[at[k] : at[k + 1]], lengths[at[k] : at[k + 1]], pieces[end[at[k]] : end[at[k + 1]]])
+                for (owners, lengths, pieces), at, end in zip(sent, steps, ends, strict=True)
+            ]
+            owners, lengths, pieces = map(np.concatenate, zip(*now, strict=True))
+            if not len(owners):
+                continue
+            found = smaller_elsewhere(pieces, lengths, owners)
+            last = np.cumsum([int((x - LENGTH + 1).sum()) for _, x, _ in now])
+            for answer, part in zip(answers, np.split(found, last[:-1]), strict=True):
+                answer.append(part)
+        bits = [packed_bits(np.concatenate([np.empty(0, bool), *answer])) for answer in answers]
         return pd.DataFrame({"path": rows["path"], "notes": rows["notes"], "part": rows["part"], "bits": bits})
 
-    schema = "path string, notes string, part int, owners binary, lengths binary, pieces binary"
+    schema = "path string, notes string, part int, owners binary, lengths binary, pieces binary, steps binary"
     sent = anchors.groupBy("path").applyInPandas(send, schema)
     return sent.groupBy("part").applyInPandas(compare, "path string, notes string, part int, bits binary")
 

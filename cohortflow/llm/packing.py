@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.files import create, new_folder, one_task_each, open_file
 from cohortflow.llm.staging import staged
-from cohortflow.llm.tokens import TextEncoder, single_threaded
+from cohortflow.llm.tokens import encoder_for
 
 MAGIC = b"IDPACK01"
 BLOCK_IDS = 1 << 16
@@ -38,6 +38,10 @@ def bits_for(vocabulary: int) -> int:
     return max(1, (vocabulary - 1).bit_length())
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The ids as big-endian numbers of ``bits`` bits, filled up to a whole byte."""
     if len(ids) and int(ids.max()) >> bits:
@@ -146,9 +150,8 @@ def write_packed(docs: DataFrame, tokenizer_path: str, vocabulary: int, end_id:
     folder, bits = new_folder(docs.sparkSession, "token-ids"), bits_for(vocabulary)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        single_threaded()
-        encoder = TextEncoder(tokenizer_path, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
-        writer, end = None, struct.pack("<I", end_id)
+        encoder = encoder_for(tokenizer_path, id_bytes)
+        writer, end = None, id_bytes([end_id])
         for batch in batches:
             if writer is None and len(batch):
                 path, stream = create(folder, ".ids")

@@ -29,13 +29,14 @@ from cohortflow.llm.staging import staged
 
 LENGTH = 50
 GRAM = 20
-#: Bytes of text in a block, and of text for each group of anchors.
+#: Bytes of text in a block, and bytes of all texts for each group of anchors.
 BLOCK_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 #: Bytes whose anchors are sought at once; positions in them fit ``POSITION_BITS``.
 SLAB_BYTES = 1 << 18
 POSITION_BITS = 20
 #: A group's pieces are compared in this many steps, each of neighbouring anchors.
-STEPS = 32
+STEPS = 8
 #: Leading words of eight bytes that the multikey sort looks at.
 SHALLOW_WORDS = 2
 
@@ -363,7 +364,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     blocks = store_blocks(docs)
     total = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    groups = total // BLOCK_BYTES + 1
+    groups = total // GROUP_BYTES + 1
     anchors = staged(repeated_anchors(blocks, groups))
     strings = staged(repeated_strings(anchors, groups, new_folder(docs.sparkSession, "repeated-runs")))
     return removals(strings)

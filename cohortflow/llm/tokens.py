@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -115,11 +117,15 @@ class TextEncoder:
                     yield [self.cache[p] if p in self.cache else long[p] for p in pieces]
 
 
-def single_threaded() -> None:
-    """Keep the tokenizer to the one core that Spark gives a task."""
-    import os
+@functools.cache
+def encoder_for(path: str, keep: Callable[[list[int]], Any]) -> TextEncoder:
+    """One encoder for all tasks of a worker process, so they share the pieces it has seen.
 
+    It keeps to the one core that Spark gives a task. ``keep`` must be a
+    function of a module, which is the same object in every task.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return TextEncoder(path, keep)
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -132,8 +138,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
 
     @F.pandas_udf("long")
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        single_threaded()
-        encoder = TextEncoder(tokenizer_path, len)
+        encoder = encoder_for(tokenizer_path, len)
         for texts in batches:
             yield pd.Series([sum(parts) for parts in encoder(texts.tolist())], dtype="int64")
 

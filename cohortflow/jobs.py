@@ -264,11 +264,15 @@ REGISTRY_DDL = "mrn bigint, antigen string, history boolean, formed boolean, fir
 
 
 def antibody_registry_upsert(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> DataFrame:
-    """Merge the registry computed from the reviews into a keyed registry table."""
+    """Merge the registry computed from the reviews into a keyed registry table.
+
+    What is known stays known: flags only turn on, and the earliest date wins.
+    """
     t = _load(spark, data_dir, "antibody_reviews", "antigens")
     root = registry_root or work_folder(spark, "antibody_registry")
     table = KeyedTable(spark, root, ["mrn", "antigen"], REGISTRY_DDL)
-    table.upsert(markers.antibody_registry(t["antibody_reviews"], t["antigens"]))
+    found = markers.antibody_registry(t["antibody_reviews"], t["antigens"])
+    table.upsert(markers.merge_registries(table.read(), found))
     return table.read()
 
 
@@ -285,6 +289,15 @@ def repeated_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.repeated_admissions(_load(spark, data_dir, "admissions")["admissions"])
 
 
+def repeat_stay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.repeat_stay_rows(_load(spark, data_dir, "admissions")["admissions"])
+
+
+def antibody_rate_by_blood_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _load(spark, data_dir, "admissions", "transfusions", "antibody_reviews")
+    return cohort.antibody_rate_by_blood_type(t["admissions"], t["transfusions"], t["antibody_reviews"])
+
+
 def distinct_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.distinct_subject_counts(_load(spark, data_dir, *EXTRACT_TABLES))
 

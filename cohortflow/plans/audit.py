@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import hours_between, is_missing_text, parse_text_date, parse_text_time
@@ -77,6 +77,26 @@ def repeated_admissions(admissions: DataFrame) -> DataFrame:
     )
 
 
+def repeat_stay_rows(admissions: DataFrame) -> DataFrame:
+    """The second and later stay rows of each patient, by admit time, with all their columns.
+
+    ``repeat_no`` is the row's place; ``exact_repeat`` marks rows equal to an
+    earlier one in every column. Ties in time are ordered by the columns from
+    left to right, so equal rows stand next to each other.
+    """
+    columns = admissions.columns
+    order = [F.asc_nulls_last(parse_text_time("admit_dt")), *map(F.asc_nulls_last, columns)]
+    by_time = Window.partitionBy("mrn").orderBy(*order)
+    row = F.struct(*columns)
+    numbered = admissions.select(
+        "mrn",
+        F.row_number().over(by_time).alias("repeat_no"),
+        F.lag(row).over(by_time).eqNullSafe(row).alias("exact_repeat"),
+        *[c for c in columns if c != "mrn"],
+    )
+    return numbered.where(F.col("repeat_no") > 1)
+
+
 def distinct_subject_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct patients (a null mrn counting as one value) per extract."""
     parts = []

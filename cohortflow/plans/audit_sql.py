@@ -73,3 +73,16 @@ FROM screen_orders"""
 
 INGEST_TRANSFUSIONS_SQL = "SELECT * FROM transfusions WHERE content IS NOT NULL AND ts IS NOT NULL"
 
+
+_STAY_COLUMNS = (
+    "frn", "gender", "race", "age", "event", "weight", "blood_type", "pregnancy_status",
+    "admit_dt", "discharge_dt", "death_date", "encounter_key",
+)
+
+REPEAT_STAY_ROWS_SQL = f"""
+SELECT mrn, CAST(repeat_no AS INTEGER) AS repeat_no,
+  row_number() OVER (PARTITION BY mrn, {', '.join(_STAY_COLUMNS)} ORDER BY repeat_no) > 1 AS exact_repeat,
+  {', '.join(_STAY_COLUMNS)}
+FROM (SELECT *, row_number() OVER (PARTITION BY mrn ORDER BY {t('admit_dt')} NULLS LAST,
+    {', '.join(f'{c} NULLS LAST' for c in _STAY_COLUMNS)}) AS repeat_no FROM admissions)
+QUALIFY repeat_no > 1"""

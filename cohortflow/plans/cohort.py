@@ -26,7 +26,7 @@ from cohortflow.functions.times import days_between, hours_between, later_of
 from cohortflow.operators.intervals import DISCHARGE, LAST, STRICT, StayWindow, interval_join
 from cohortflow.operators.relational import any_true, join_null_safe
 from cohortflow.operators.timeline import time_bucket
-from cohortflow.plans.prepare import PRODUCTS, ordered_screens, typed_admissions
+from cohortflow.plans.prepare import PRODUCTS, ordered_screens, rbc_units, typed_admissions
 
 STAY_KEY = ["mrn", "encounter_key", "admit_ts", "discharge_ts"]
 OVERLAP_BUCKET_HOURS = 24.0 * 7
@@ -59,15 +59,19 @@ def study_cohort(admissions: DataFrame) -> DataFrame:
     return select_cohort(typed_admissions(admissions))
 
 
-def select_cohort(typed: DataFrame) -> DataFrame:
-    """``study_cohort`` over admissions whose times are already parsed."""
-    kept = typed.where(
+def cohort_rows(typed: DataFrame) -> DataFrame:
+    """The rows of typed admissions that belong to the cohort, with all their columns."""
+    return typed.where(
         F.col("age").isNotNull()
         & F.col("discharge_ts").isNotNull()
         & F.col("gender").isNotNull()
         & (F.col("gender") != "U")
     )
-    return kept.select(
+
+
+def select_cohort(typed: DataFrame) -> DataFrame:
+    """``study_cohort`` over admissions whose times are already parsed."""
+    return cohort_rows(typed).select(
         "mrn", "encounter_key", "age", "gender", "race", "admit_ts", "discharge_ts", "death_ts",
         F.col("death_ts").isNotNull().cast("int").alias("death"),
         later_of("death_ts", "discharge_ts").alias("last_ts"),
@@ -293,3 +297,28 @@ def overlapping_stays(admissions: DataFrame, bucket_hours: float = OVERLAP_BUCKE
         F.col("b.encounter_key").alias("encounter_b"),
         hours_between(F.least("a.discharge_ts", "b.discharge_ts"), start).alias("overlap_hours"),
     )
+
+
+def antibody_rate_by_blood_type(admissions: DataFrame, transfusions: DataFrame, antibody_reviews: DataFrame) -> DataFrame:
+    """New-antibody rate and red-cell units per blood type and pregnancy status.
+
+    A cohort patient counts once in every pair that one of their stays holds.
+    A unit counts for its patient if it lies in the strict window of any of
+    their stays, once however many hold it; repeated unit rows each count.
+    """
+    rows = cohort_rows(typed_admissions(admissions))
+    patients = rows.select("mrn", "blood_type", "pregnancy_status").distinct()
+    stays = rows.select("mrn", "admit_ts", "discharge_ts").distinct()
+    units = rbc_units(transfusions).groupBy("mrn", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    inside = interval_join(units, stays, {"_in": STRICT}, last=None).select("mrn", "ts", "_n").distinct()
+    given = inside.groupBy("mrn").agg(F.sum("_n").alias("_units"))
+    positive = positive_patients(antibody_reviews).withColumn("_positive", F.lit(1))
+    joined = patients.join(given, "mrn", "left").join(positive, "mrn", "left")
+    counts = joined.groupBy("blood_type", "pregnancy_status").agg(
+        F.count_distinct("mrn").alias("patients"),
+        F.count("_positive").alias("positive"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("rbc_units"),
+    )
+    pct = 100 * F.col("positive") / F.nullif(F.col("patients"), F.lit(0))
+    return counts.select("blood_type", "pregnancy_status", "patients", "positive", pct.alias("pct"), "rbc_units")
+

@@ -81,3 +81,14 @@ FROM st a JOIN st b ON a.mrn = b.mrn AND a.encounter_key < b.encounter_key
 WHERE a.admit_ts <= b.discharge_ts AND b.admit_ts <= a.discharge_ts
   AND a.admit_ts <= a.discharge_ts AND b.admit_ts <= b.discharge_ts""")
 
+ANTIBODY_RATE_BY_BLOOD_TYPE_SQL = with_([ADM, ("kept", """
+SELECT * FROM adm WHERE age IS NOT NULL AND discharge_ts IS NOT NULL AND gender IS NOT NULL AND gender <> 'U'"""),
+    ("people", "SELECT DISTINCT mrn, blood_type, pregnancy_status FROM kept"), ("given", f"""
+SELECT x.mrn, count(*) AS units FROM transfusions x WHERE x.content = 'RBC' AND x.ts IS NOT NULL
+  AND EXISTS (SELECT 1 FROM kept k WHERE k.mrn = x.mrn AND {strict('x.ts', 'k')}) GROUP BY x.mrn"""),
+    ("pos", "SELECT DISTINCT mrn FROM antibody_reviews WHERE dev >= 1"),
+], """
+SELECT blood_type, pregnancy_status, CAST(count(p.mrn) AS BIGINT) AS patients,
+  CAST(count(pos.mrn) AS BIGINT) AS positive, 100.0 * count(pos.mrn) / count(p.mrn) AS pct,
+  CAST(coalesce(sum(units), 0) AS BIGINT) AS rbc_units
+FROM people p LEFT JOIN given USING (mrn) LEFT JOIN pos USING (mrn) GROUP BY blood_type, pregnancy_status""")

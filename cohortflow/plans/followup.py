@@ -9,12 +9,10 @@ events spread over many tasks instead of one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import days_between, shift_hours
-from cohortflow.operators.intervals import StayWindow, interval_join
-from cohortflow.operators.relational import join_null_safe
 from cohortflow.operators.timeline import (
     DEFAULT_BUCKET_HOURS,
     TimelineSource,
@@ -163,21 +161,25 @@ def screen_followup_completion(screen_orders: DataFrame, transfusions: DataFrame
     Repeated unit rows count once each; a unit without a patient is never
     followed.
     """
-    horizon = max(days)
     units = (
         transfusions.where((F.col("content") == "RBC") & F.col("ts").isNotNull())
         .groupBy("mrn", "location", "ts")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    windows = units.select(
-        "mrn", "location", "ts",
-        F.col("ts").alias("admit_ts"),
-        shift_hours(F.col("ts"), 24.0 * horizon).alias("discharge_ts"),
+    done = ordered_screens(screen_orders).where(F.col("complete_ts").isNotNull() & F.col("mrn").isNotNull())
+    # On a mirrored clock the next screen is the latest one before, so each unit
+    # looks up one screen; the microsecond lets a screen at the unit's own time count.
+    mirror = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
+
+    def flipped(ts: Column) -> Column:
+        return mirror + (mirror - ts)
+
+    looked_up = count_and_latest_before(
+        units.withColumn("_at", flipped(F.col("ts")) + F.expr("INTERVAL '0.000001' SECOND")),
+        done.select("mrn", flipped(F.col("ord_ts")).alias("_done")),
+        0.0, target_ts="_at", event_ts="_done",
     )
-    done = ordered_screens(screen_orders).where(F.col("complete_ts").isNotNull()).select("mrn", "ord_ts")
-    pairs = interval_join(done, windows, {"_in": StayWindow("strict", 0.0)}, ts="ord_ts", last=None)
-    first = pairs.groupBy("mrn", "location", "ts").agg(F.min("ord_ts").alias("_first"))
-    per_unit = join_null_safe(units, first, ["mrn", "location", "ts"], "left").withColumn(
+    per_unit = looked_up.withColumn("_first", flipped(F.col("latest_before"))).withColumn(
         "_days", days_between("_first", "ts")
     )
     counts = [
@@ -185,4 +187,4 @@ def screen_followup_completion(screen_orders: DataFrame, transfusions: DataFrame
         for n in days
     ]
     out = per_unit.groupBy("location").agg(F.sum("_n").cast("long").alias("units"), *counts)
-    return out.withColumn(f"share_{horizon}d", F.col(f"followed_{horizon}d") / F.col("units"))
+    return out.withColumn(f"share_{max(days)}d", F.col(f"followed_{max(days)}d") / F.col("units"))

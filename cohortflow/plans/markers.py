@@ -189,6 +189,13 @@ def antibody_registry(antibody_reviews: DataFrame, antigens: DataFrame) -> DataF
     return agg.where(F.col("history") | F.col("formed"))
 
 
+def merge_registries(known: DataFrame, found: DataFrame) -> DataFrame:
+    """One registry from two: an antibody in either is kept, with its earliest onset date."""
+    return known.unionByName(found).groupBy("mrn", "antigen").agg(
+        F.max("history").alias("history"), F.max("formed").alias("formed"), F.min("first_formed").alias("first_formed")
+    )
+
+
 def _figure_pairs(admissions: DataFrame, findings: DataFrame) -> DataFrame:
     """(label, gender, race, weight): joined (stay, finding) pairs, pre-aggregated.
 

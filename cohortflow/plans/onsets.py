@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.times import days_between, shift_hours
 from cohortflow.operators import stats
-from cohortflow.operators.intervals import GRACE_HOURS, LAST
+from cohortflow.operators.intervals import LAST, interval_join
 from cohortflow.plans.prepare import onset_dates, rbc_units
 from cohortflow.sources.extracts import flag_columns
 
@@ -46,13 +46,12 @@ def first_onset(antibody_reviews: DataFrame) -> DataFrame:
 
 
 def _in_some_stay(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Events (mrn, ts, ...) inside the last window of at least one cohort stay."""
-    stays = cohort.select("mrn", "admit_ts", "discharge_ts", "last_ts").distinct().alias("s")
-    e = events.alias("e")
-    cond = (F.col("e.mrn") == F.col("s.mrn")) & LAST.contains(
-        F.col("e.ts"), F.col("s.admit_ts"), F.col("s.discharge_ts"), F.col("s.last_ts")
-    )
-    return e.join(stays, cond, "left_semi")
+    """Events (mrn, ts, ...) inside the last window of a cohort stay, once per such stay.
+
+    Matching by (patient, time bucket) spreads a busy patient over many tasks.
+    """
+    stays = cohort.select("mrn", "admit_ts", "discharge_ts", "last_ts").distinct()
+    return interval_join(events, stays, {"_inside": LAST}).select(*events.columns)
 
 
 def last_exposure(cohort: DataFrame, transfusions: DataFrame) -> DataFrame:
@@ -78,13 +77,17 @@ def time_to_onset(cohort: DataFrame, transfusions: DataFrame, onsets: DataFrame,
 
 def rbc_units_before_onset(transfusions: DataFrame, onsets: DataFrame) -> DataFrame:
     """Red-cell units before each onset and in total, per onset patient (0 when none)."""
+    # Units given in the same minute are counted first, so a busy patient's
+    # rows are summed before they meet in one group.
     per = (
         rbc_units(transfusions)
+        .groupBy("mrn", "ts")
+        .agg(F.count(F.lit(1)).alias("_units"))
         .join(onsets.select("mrn", F.col("onset_ts").alias("_onset")), "mrn")
         .groupBy("mrn")
         .agg(
-            F.count_if(F.col("ts") < F.col("_onset")).alias("rbc_before"),
-            F.count(F.lit(1)).alias("rbc_total"),
+            F.sum(F.when(F.col("ts") < F.col("_onset"), F.col("_units"))).alias("rbc_before"),
+            F.sum("_units").alias("rbc_total"),
         )
     )
     out = onsets.join(per, "mrn", "left")

@@ -141,9 +141,11 @@ def baseline_table(features: DataFrame, stratum: str = "antibody") -> DataFrame:
         F.col("n").cast("long").alias("n"),
     )
 
-    normal_long = _long_numeric(base, NORMAL_VARS, stratum).where(F.col("value").isNotNull())
-    normal = normal_long.groupBy("variable", stratum).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
+    # Counted before nulls go, so a stratum without values still has its row with n = 0.
+    normal_all = _long_numeric(base, NORMAL_VARS, stratum)
+    normal_long = normal_all.where(F.col("value").isNotNull())
+    normal = normal_all.groupBy("variable", stratum).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
     )
     normal_p = stats.anova_test(normal_long, "value", stratum, ["variable"]).select("variable", "p_value")
     normal = normal.join(normal_p, "variable", "left").select(
@@ -151,8 +153,9 @@ def baseline_table(features: DataFrame, stratum: str = "antibody") -> DataFrame:
         "mean", "sd", "p_value",
     )
 
-    skewed_long = _long_numeric(base, NONNORMAL_VARS, stratum).where(F.col("value").isNotNull())
-    skewed_n = skewed_long.groupBy("variable", stratum).agg(F.count(F.lit(1)).alias("n"))
+    skewed_all = _long_numeric(base, NONNORMAL_VARS, stratum)
+    skewed_long = skewed_all.where(F.col("value").isNotNull())
+    skewed_n = skewed_all.groupBy("variable", stratum).agg(F.count("value").alias("n"))
     skewed_q = stats.exact_quantiles(skewed_long, "value", ["variable", stratum])
     skewed_p = stats.kruskal_test(skewed_long, "value", stratum, ["variable"]).select("variable", "p_value")
     skewed = (

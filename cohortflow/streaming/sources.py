@@ -7,9 +7,12 @@ later micro-batches than the rows they precede in time.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.sources.extracts import SCHEMAS
+from cohortflow.sources.tables import is_folder
 
 
 def read_stream(
@@ -23,8 +26,12 @@ def read_stream(
     """A streaming DataFrame over ``folder`` with the table's declared schema.
 
     ``file_glob`` limits the files read (such as ``transfusions.parquet`` in a
-    folder holding every extract); ``files_per_trigger`` caps each micro-batch.
+    folder holding every extract). An extract of that name that is itself a
+    folder of part files is streamed from there. ``files_per_trigger`` caps
+    each micro-batch.
     """
+    if file_glob and is_folder(spark, os.path.join(folder, file_glob)):
+        folder, file_glob = os.path.join(folder, file_glob), None
     reader = spark.readStream.schema(SCHEMAS[table]).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -4,7 +4,9 @@ The pages of a host are merged into one tree of their containers. A container
 is told from others by its path of tags and classes. Two entropies make its
 importance: how its layout varies between pages, and how its text does. Menus,
 notices and adverts look and read alike on many pages, so their importance is
-low, and their branches are removed from every page of the host.
+low, and they are removed from every page of the host. A text counts for the
+innermost container around it, so a branch goes as a whole only if everything
+in it is unimportant.
 
 Some parts need no comparison: a page that marks its article is read from
 there, and parts that name themselves (``nav``, ``footer``, class ``sidebar``)
@@ -54,10 +56,10 @@ STYLE_WEIGHT = 0.9
 
 
 class Block(NamedTuple):
-    """One block of text, the container branches it lies in, and whether an article holds it."""
+    """One block of text, the innermost container around it, and whether an article holds it."""
 
     text: str
-    branches: tuple[int, ...]
+    branch: int
     in_article: bool
 
 
@@ -68,7 +70,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.layouts: dict[int, list[str]] = {0: []}
-        self.open: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (0,), False, False)]
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -78,29 +80,29 @@ class Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            _, branches, _, in_article = self.open[-1]
-            self.blocks.append(Block(text, branches, in_article))
+            _, branch, _, in_article = self.open[-1]
+            self.blocks.append(Block(text, branch, in_article))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self.end_block()
-        _, branches, hidden, in_article = self.open[-1]
+        _, branch, hidden, in_article = self.open[-1]
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         if tag not in INLINE:
-            self.layouts[branches[-1]].append(tag)
+            self.layouts[branch].append(tag)
         if not hidden:
             hidden = tag in OTHER_PARTS and not (tag == "header" and in_article)
             if names and tag not in ("html", "body") and tag not in ARTICLE:
                 hidden = hidden or not PART_NAMES.isdisjoint(w.lower() for w in NAME_WORD.findall(names))
         if tag in CONTAINERS and not hidden:
-            key = f"{branches[-1]}/{tag}.{re.sub('[0-9]+', '', names)}"
-            branches = (*branches, xxhash.xxh64_intdigest(key.encode("utf-8", "surrogatepass")) >> 1)
-            self.layouts.setdefault(branches[-1], [])
-        self.open.append((tag, branches, hidden, in_article or tag in ARTICLE))
+            key = f"{branch}/{tag}.{re.sub('[0-9]+', '', names)}"
+            branch = xxhash.xxh64_intdigest(key.encode("utf-8", "surrogatepass")) >> 1
+            self.layouts.setdefault(branch, [])
+        self.open.append((tag, branch, hidden, in_article or tag in ARTICLE))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,7 +124,7 @@ def main_text(html: str, dropped: frozenset[int] = frozenset()) -> str:
     """Text blocks of the page's article, or of the whole page without one, less the dropped branches."""
     blocks = Page(html).blocks
     marked = [b for b in blocks if b.in_article]
-    return "\n\n".join(b.text for b in marked or blocks if b.in_article or dropped.isdisjoint(b.branches))
+    return "\n\n".join(b.text for b in marked or blocks if b.in_article or b.branch not in dropped)
 
 
 def style_events(pages: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def style_events(pages: DataFrame) -> DataFrame:
                 seen = {(branch, False, xxhash.xxh64_intdigest(" ".join(tags)) >> 1) for branch, tags in page.layouts.items()}
                 for block in page.blocks:
                     feature = xxhash.xxh64_intdigest(block.text.encode("utf-8", "surrogatepass")) >> 1
-                    seen.update((branch, True, feature) for branch in block.branches)
+                    seen.add((block.branch, True, feature))
                 rows += [(host, *event) for event in seen]
             yield pd.DataFrame(rows, columns=["host", "branch", "is_text", "feature"])
 

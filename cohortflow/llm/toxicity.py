@@ -102,6 +102,8 @@ def logistic_weights(
     weights, ahead = np.zeros(len(scale)), np.zeros(len(scale))
     prior = (toxic.sum() + 1) / (n + 2)
     intercept = ahead_intercept = float(np.log(prior / (1 - prior)))
+    if not n:
+        return weights, intercept
     # The curvature is at most a quarter of the largest squared row norm.
     step = 4 / (1 + np.bincount(row, value * value, n).max(initial=0))
     for k in range(STEPS):

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.plans import audit, cohort, followup, ingest, markers, onsets, tables
+from cohortflow.plans import audit, cohort, exposure, followup, ingest, markers, onsets, tables
 from cohortflow.plans.cohort import REPORT_RULES, SCRIPT_RULES
 from cohortflow.session import work_folder
 from cohortflow.sources.extracts import EXTRACT_TABLES, load_extracts
@@ -125,6 +125,10 @@ def baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.baseline_table(_features(spark, data_dir))
 
 
+def printed_baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.printed_baseline_table(tables.baseline_table(_features(spark, data_dir)))
+
+
 def dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.dose_response(_features(spark, data_dir))
 
@@ -276,6 +280,32 @@ def antibody_registry_upsert(spark: SparkSession, data_dir: str, registry_root:
     return table.read()
 
 
+def antibody_source_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Antibodies in typed findings against reviews; findings that name none go to a table of their own."""
+    t = _load(spark, data_dir, "antibody_findings", "antibody_reviews", "antigens")
+    root = out_dir or work_folder(spark, "source_reconciliation")
+    named = markers.named_findings(t["antibody_findings"], t["antigens"])
+    write_table(named.where(F.col("marker").isNull()), os.path.join(root, "findings_without_marker"))
+    return markers.source_reconciliation(named, t["antibody_reviews"], t["antigens"])
+
+
+# Exposure and outcome
+
+def massive_transfusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _load(spark, data_dir, "transfusions", "antibody_reviews")
+    return exposure.massive_transfusions(t["transfusions"], t["antibody_reviews"])
+
+
+def antibody_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _load(spark, data_dir, "transfusions", "screen_orders", "antibody_reviews")
+    first = onsets.first_onset(t["antibody_reviews"])
+    return exposure.antibody_free_survival(t["transfusions"], t["screen_orders"], t["antibody_reviews"], first)
+
+
+def antibody_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.antibody_risk_model(_features(spark, data_dir))
+
+
 # Audits
 
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:

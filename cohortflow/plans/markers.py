@@ -244,3 +244,48 @@ def markers_by_race(admissions: DataFrame, findings: DataFrame) -> DataFrame:
     """Finding labels by two-level race over the same pairs, zeros included."""
     pairs = _figure_pairs(admissions, findings)
     return _figure_counts(pairs, two_level_race("race"), "race2", list(RACE_LEVELS))
+
+
+# A letter and its full-width form are this far apart.
+_WIDE = 0xFEE0
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_FINDING_NAME = r"^[\s\p{Z}]*(?:ANTI[\s\p{Z}\-\x{2010}\x{2011}]*)?([A-Z]*)"
+
+
+def named_findings(antibody_findings: DataFrame, antigens: DataFrame) -> DataFrame:
+    """Findings with a patient: (mrn, description, marker), marker null where none is named.
+
+    A marker is an upper-cased antigen name. The description may hold
+    full-width letters, a leading "Anti" with spaces or hyphens, and a remark
+    after the name.
+    """
+    ascii_text = F.translate("description", "".join(chr(ord(c) + _WIDE) for c in _LETTERS), _LETTERS)
+    known = antigens.select(F.upper("antigen").alias("marker")).distinct()
+    read = antibody_findings.where(F.col("mrn").isNotNull()).select(
+        "mrn", "description", F.regexp_extract(F.upper(ascii_text), _FINDING_NAME, 1).alias("_name")
+    )
+    return read.join(known, F.col("_name") == F.col("marker"), "left").select("mrn", "description", "marker")
+
+
+def source_reconciliation(named: DataFrame, antibody_reviews: DataFrame, antigens: DataFrame) -> DataFrame:
+    """Which antibodies of a patient are in the typed findings, the reviews or both.
+
+    ``named`` comes from ``named_findings``. A review holds an antibody known
+    before the stay or formed during it.
+    """
+    found = named.where(F.col("marker").isNotNull()).groupBy("mrn", "marker").agg(F.count(F.lit(1)).alias("n_findings"))
+    held = F.array(*[
+        F.when((F.col(f"pre_{i:02d}") == 1) | (F.col(f"during_{i:02d}") == 1), F.lit(i))
+        for i in range(1, ANTIGEN_POSITIONS + 1)
+    ])
+    reviewed = (
+        antibody_reviews.select("mrn", F.explode(F.array_compact(held)).alias("antigen_pos"))
+        .join(antigens, "antigen_pos")
+        .select("mrn", F.upper("antigen").alias("marker"))
+        .distinct()
+        .withColumn("_reviewed", F.lit(True))
+    )
+    status = F.when(F.col("n_findings").isNull(), "review_only").when(F.col("_reviewed"), "both").otherwise("finding_only")
+    return found.join(reviewed, ["mrn", "marker"], "full").select(
+        "mrn", "marker", F.coalesce("n_findings", F.lit(0)).alias("n_findings"), status.alias("status")
+    )

@@ -108,3 +108,17 @@ LONG_REVIEW_CELLS_SQL = with_([_REVIEWS], "\nUNION ALL\n".join(
     f"{d('r.devo_date_3')} AS onset_3 FROM r LEFT JOIN antigens a ON a.antigen_pos = {i}"
     for i in _POSITIONS
 ))
+
+_WIDE = "".join(chr(0xFF21 + i) for i in range(26)) + "".join(chr(0xFF41 + i) for i in range(26))
+
+ANTIBODY_SOURCE_RECONCILIATION_SQL = with_([_REVIEWS, _CELLS, ("f", f"""
+SELECT mrn, regexp_extract(
+  regexp_replace(regexp_replace(upper(translate(description, '{_WIDE}', 'ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz')),
+    '^[\\s\\pZ]+', ''), '^ANTI[\\s\\pZ\\-\u2010\u2011]*', ''), '^[A-Z]*') AS marker
+FROM antibody_findings WHERE mrn IS NOT NULL"""), ("nf", """
+SELECT mrn, marker, count(*) AS n FROM f WHERE marker IN (SELECT upper(antigen) FROM antigens) GROUP BY mrn, marker"""), ("nr", """
+SELECT DISTINCT c.mrn, upper(a.antigen) AS marker FROM cells c JOIN antigens a ON a.antigen_pos = c.pos
+WHERE c.pre = 1 OR c.during = 1""")], """
+SELECT mrn, marker, CAST(coalesce(nf.n, 0) AS BIGINT) AS n_findings,
+  CASE WHEN nf.n IS NULL THEN 'review_only' WHEN nr.mrn IS NULL THEN 'finding_only' ELSE 'both' END AS status
+FROM nf FULL JOIN nr USING (mrn, marker)""")

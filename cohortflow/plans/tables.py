@@ -193,3 +193,40 @@ def baseline_table(features: DataFrame, stratum: str = "antibody") -> DataFrame:
     for part in (sizes, normal, skewed, categorical):
         out = out.unionByName(part, allowMissingColumns=True)
     return out.select(*[c.split()[0] for c in TABLE1_SCHEMA.split(", ")])
+
+
+PRINTED_LABELS = {
+    "age": "Age (years)",
+    "gender": "Gender",
+    "race2": "Ethnicity",
+    "death": "Mortality",
+    "los_days": "Median length of admission",
+    "rbc": "Median RBC transfusion",
+    "n_screens": "Median number of type and screen tests performed",
+}
+
+
+def _printed(value: str, decimals: int):
+    """A number as text with fixed decimals, halves away from zero; null stays null."""
+    return F.col(value).cast(f"decimal(38,{decimals})").cast("string")
+
+
+def printed_baseline_table(table: DataFrame) -> DataFrame:
+    """Table 1 as printed: a label and one text cell per antibody group, from ``baseline_table`` rows."""
+    variable = F.col("variable")
+    cell = (
+        F.when(variable == "n", F.concat(F.lit("(n = "), F.col("n").cast("string"), F.lit(")")))
+        .when(variable.isin(*NORMAL_VARS), F.concat(_printed("mean", 2), F.lit(" ("), _printed("sd", 2), F.lit(")")))
+        .when(variable.isin(*CATEGORICAL_VARS), F.concat(F.col("n").cast("string"), F.lit(" ("), _printed("pct", 1), F.lit(")")))
+        .otherwise(F.concat(
+            _printed("median", 2), F.lit(" ["), _printed("q1", 2), F.lit(", "), _printed("q3", 2), F.lit("]")
+        ))
+    )
+    labels = F.create_map(*[F.lit(x) for pair in PRINTED_LABELS.items() for x in pair])
+    p = F.when(F.col("p_value") < 0.001, "<0.001").otherwise(_printed("p_value", 3))
+    rows = table.select("variable", "level", "stratum", cell.alias("cell"), p.alias("p"))
+    return rows.groupBy("variable", "level").agg(
+        F.max(F.when(F.col("stratum") == "Anti-", F.col("cell"))).alias("negative"),
+        F.max(F.when(F.col("stratum") == "Anti+", F.col("cell"))).alias("positive"),
+        F.max("p").alias("p"),
+    ).select("variable", "level", F.coalesce(labels[variable], variable).alias("label"), "negative", "positive", "p")

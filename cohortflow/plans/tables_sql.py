@@ -147,3 +147,23 @@ SELECT k.rbc, CASE WHEN coalesce(p.p, false) THEN 'Anti+' ELSE 'Anti-' END AS an
 FROM stay_counts k LEFT JOIN posf p ON k.mrn = p.mrn"""),
     _BINS,
 ], _dose_response("stay_features"))
+
+
+def _printed(value: str, decimals: int) -> str:
+    return f"CAST(CAST(round(CAST({value} AS DECIMAL(30, 12)), {decimals}) AS DECIMAL(30, {decimals})) AS VARCHAR)"
+
+
+PRINTED_BASELINE_TABLE_SQL = f"""
+SELECT variable, level,
+  CASE variable WHEN 'age' THEN 'Age (years)' WHEN 'gender' THEN 'Gender' WHEN 'race2' THEN 'Ethnicity'
+    WHEN 'death' THEN 'Mortality' WHEN 'los_days' THEN 'Median length of admission' WHEN 'rbc' THEN 'Median RBC transfusion'
+    WHEN 'n_screens' THEN 'Median number of type and screen tests performed' ELSE variable END AS label,
+  max(cell) FILTER (WHERE stratum = 'Anti-') AS negative, max(cell) FILTER (WHERE stratum = 'Anti+') AS positive, max(p) AS p
+FROM (
+  SELECT variable, level, stratum, CASE WHEN p_value < 0.001 THEN '<0.001' ELSE {_printed('p_value', 3)} END AS p,
+    CASE WHEN variable = 'n' THEN '(n = ' || n || ')'
+      WHEN variable = 'age' THEN {_printed('mean', 2)} || ' (' || {_printed('sd', 2)} || ')'
+      WHEN variable IN ('gender', 'race2', 'death') THEN n || ' (' || {_printed('pct', 1)} || ')'
+      ELSE {_printed('median', 2)} || ' [' || {_printed('q1', 2)} || ', ' || {_printed('q3', 2)} || ']' END AS cell
+  FROM ({BASELINE_TABLE_SQL}))
+GROUP BY variable, level"""

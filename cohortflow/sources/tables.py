@@ -1,7 +1,7 @@
 """Result sinks: whole-table writes and a keyed table that takes upserts.
 
-``write_table`` replaces a table whole, so a rerun after a failure never
-appends twice. ``KeyedTable`` keeps snapshots in numbered version folders
+``write_table`` writes a table whole and never replaces one that exists, so a
+rerun takes a new folder. ``KeyedTable`` keeps snapshots in numbered version folders
 and commits a version by writing it completely before anyone reads it: a
 reader always takes the highest version that has Spark's ``_SUCCESS``
 marker, so a crash mid-write leaves the previous version in force.
@@ -20,8 +20,8 @@ _VERSION = re.compile(r"^v=(\d{8})$")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to ``path``, replacing whatever was there."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write ``df`` to ``path``; fails if something is there already."""
+    df.write.format(fmt).save(path)
     return path
 
 
@@ -37,14 +37,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers under ``root``; with ``complete=False`` also those whose writing broke off."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if m and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -66,7 +67,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={v:08d}"))
 
     def _commit(self, df: DataFrame) -> int:
-        v = (self.current_version() or 0) + 1
+        v = max(_versions(self.spark, self.root, complete=False), default=0) + 1
         write_table(df, os.path.join(self.root, f"v={v:08d}"))
         return v
 

@@ -26,7 +26,7 @@ from cohortflow.plans.prepare import PRODUCTS, rbc_units
 from cohortflow.sources.extracts import TRANSFUSIONS
 from cohortflow.sources.tables import KeyedTable
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+_BATCH = re.compile(r"^batch=(\d+)-(\d+)$")
 
 TRANSFUSION_COLUMNS = [f.name for f in TRANSFUSIONS.fields]
 TRANSFUSION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSFUSIONS.fields)
@@ -42,16 +42,16 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 
 
 class BatchTable:
-    """An append-only Parquet table of one folder per micro-batch.
+    """An append-only Parquet table of one folder per attempt at a micro-batch.
 
-    Writing batch N replaces folder ``batch=N`` whole, so replaying a batch
-    is harmless; readers see only folders Spark finished writing.
+    A replayed batch gets a folder of its own and readers take each batch's
+    last finished one, so a replay is harmless and nothing is ever replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root, schema
 
-    def batches(self, below: int | None = None) -> list[str]:
+    def _attempts(self, complete: bool) -> list[tuple[int, int, str]]:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,10 +60,15 @@ class BatchTable:
         found = []
         for st in fs.listStatus(path):
             m = _BATCH.match(st.getPath().getName())
-            if m and fs.exists(st.getPath().suffix("/_SUCCESS")) and (below is None or int(m.group(1)) < below):
-                found.append(os.path.join(self.root, st.getPath().getName()))
+            if m and (not complete or fs.exists(st.getPath().suffix("/_SUCCESS"))):
+                found.append((int(m.group(1)), int(m.group(2)), os.path.join(self.root, m.group(0))))
         return sorted(found)
 
+    def batches(self, below: int | None = None) -> list[str]:
+        """Each batch's folder: of repeated attempts, the last one that was written in full."""
+        last = {batch: path for batch, _, path in self._attempts(complete=True)}
+        return [path for batch, path in last.items() if below is None or batch < below]
+
     def read(self, below: int | None = None) -> DataFrame:
         paths = self.batches(below)
         if not paths:
@@ -71,7 +76,8 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id}"))
+        attempt = sum(batch == batch_id for batch, _, _ in self._attempts(complete=False))
+        df.write.parquet(os.path.join(self.root, f"batch={batch_id}-{attempt}"))
 
 
 def new_rows_only(batch: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:

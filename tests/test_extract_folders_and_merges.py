@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortflow import jobs
 from cohortflow.plans import markers
+from cohortflow.sources.tables import KeyedTable
+from cohortflow.streaming.jobs import BatchTable
 from sqlcheck import data_dir
 
 
@@ -37,3 +39,30 @@ def test_a_later_partial_extract_never_clears_a_known_antibody(spark):
     found = spark.createDataFrame([(1, "E", False, True, None)], schema).withColumn("first_formed", day)
     merged = {(r.mrn, r.antigen): (r.history, r.formed, str(r.first_formed)) for r in markers.merge_registries(known, found).collect()}
     assert merged == {(1, "E"): (True, True, "2015-01-02 00:00:00"), (2, "K"): (False, True, "None")}
+
+
+def test_repeated_and_broken_writes_leave_one_full_copy(spark, tmp_path):
+    one, two = (spark.createDataFrame([(k,)], "k long") for k in (1, 2))
+    batches = BatchTable(spark, str(tmp_path / "batches"), "k long")
+    batches.write(one, 0)
+    batches.write(one, 0)
+    batches.write(two, 10)
+    (tmp_path / "batches" / "batch=0-2").mkdir()  # a write that broke off
+    assert rows(batches.read()) == [(1,), (2,)] and rows(batches.read(below=10)) == [(1,)]
+
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["k"], "k long")
+    table.upsert(one)
+    (tmp_path / "keyed" / "v=00000002").mkdir()
+    table.upsert(two)
+    assert rows(table.read()) == [(1,), (2,)]
+
+
+def test_a_stream_takes_up_new_files_where_it_stopped(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    table = spark.read.parquet(os.path.join(data_dir("odd"), "transfusions.parquet"))
+    early = F.pmod(F.xxhash64("unit_no"), F.lit(2)) == 0
+    for part in (early, ~early):
+        table.where(part).coalesce(1).write.mode("append").parquet(f"{source}/transfusions.parquet")
+        loaded = jobs.incremental_transfusion_load(spark, source, out)
+        found = rows(loaded)
+    assert found == rows(jobs.incremental_transfusion_load(spark, data_dir("odd")))

@@ -25,6 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.staging import staged
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
@@ -53,6 +55,8 @@ MIN_PAGES = 8
 MIN_SHARE = 0.1
 MIN_IMPORTANCE = 0.5
 STYLE_WEIGHT = 0.9
+#: A host with more than one in this many pages is large, so there are fewer large hosts than this.
+LARGE_HOSTS = 500
 
 
 class Block(NamedTuple):
@@ -170,6 +174,26 @@ def branch_importance(events: DataFrame) -> DataFrame:
     return sums.select("host", "branch", "n_pages", importance.alias("importance"))
 
 
+def with_dropped(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` (page_id, url, host, html) with the branches that ``dropped`` (host, dropped) lists for their host.
+
+    The pages of a large host stay spread over all tasks. Such hosts are few,
+    and ``MIN_SHARE`` bounds their branches, so their lists are broadcast.
+    """
+    sizes = staged(rows.groupBy("host").agg(F.count("*").alias("n")))
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    large = sizes.where(F.col("n") * LARGE_HOSTS > total).join(dropped, "host", "left")
+    large = large.select("host", F.col("dropped").alias("large_dropped"), F.lit(True).alias("large"))
+    # No host holds a slash, so the pages of large hosts match nothing in the second join.
+    alone = F.concat_ws("/", "host", F.xxhash64("page_id", "url").cast("string"))
+    return (
+        rows.join(F.broadcast(large), "host", "left")
+        .withColumn("group", F.when(F.col("large"), alone).otherwise(F.col("host")))
+        .join(dropped.withColumnRenamed("host", "group"), "group", "left")
+        .select("page_id", "url", "html", F.coalesce("large_dropped", "dropped").alias("dropped"))
+    )
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Rows ``(page_id, url, text, n_chars)``, one per row of ``pages`` (page_id, url, html).
 
@@ -183,7 +207,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     branches = branch_importance(style_events(rows))
     whole = branches.where("branch = 0").select("host", F.col("n_pages").alias("host_pages"))
     common = F.greatest(F.lit(MIN_PAGES), MIN_SHARE * F.col("host_pages"))
-    dropped = (
+    dropped = staged(
         branches.where(F.col("branch") != 0)
         .join(whole, "host")
         .where((F.col("n_pages") >= common) & (F.col("importance") < MIN_IMPORTANCE))
@@ -201,5 +225,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 {"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": found, "n_chars": map(len, found)}
             )
 
-    joined = rows.join(dropped, "host", "left").select("page_id", "url", "html", "dropped")
-    return joined.mapInPandas(texts, "page_id long, url string, text string, n_chars long")
+    return with_dropped(rows, dropped).mapInPandas(texts, "page_id long, url string, text string, n_chars long")

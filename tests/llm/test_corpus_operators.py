@@ -210,6 +210,15 @@ def test_page_text_keeps_the_article_and_drops_what_a_site_repeats(spark):
     assert found == {i: prose(i, 30) for i in range(20)} | {50: ""}
 
 
+def test_pages_of_large_and_small_hosts_get_their_own_branches(spark):
+    rows = [(i, None, "big", "") for i in range(900)] + [(1000 + i, None, f"h{i}", "") for i in range(600)] + [(None, None, "", "")]
+    frame = spark.createDataFrame(rows, "page_id long, url string, host string, html string")
+    dropped = spark.createDataFrame([("big", [1, 2]), ("h5", [3])], "host string, dropped array<long>")
+    found = page_text.with_dropped(frame, dropped).collect()
+    assert len(found) == len(rows)
+    assert {r.page_id: r.dropped for r in found if r.dropped} == {i: [1, 2] for i in range(900)} | {1005: [3]}
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     rows = [(i, prose(i, 40) + (" you blorfig " if i % 4 == 0 else " ") + prose(i + 1, 20), "en", "s", 0) for i in range(400)]
     frame = spark.createDataFrame(rows, SCHEMA)

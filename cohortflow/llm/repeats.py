@@ -30,7 +30,7 @@ from cohortflow.llm.staging import staged
 LENGTH = 50
 GRAM = 20
 #: Bytes of text in a block, and bytes of all texts for each group of anchors.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 GROUP_BYTES = 4 << 20
 #: Bytes whose anchors are sought at once; positions in them fit ``POSITION_BITS``.
 SLAB_BYTES = 1 << 18
@@ -336,9 +336,11 @@ def removals(strings: DataFrame) -> DataFrame:
         # A run of a later document repeats its piece's smallest one in full.
         whole, lead = ~leads, notes["piece"][leads]
         begin = ranges(notes["starts"][leads], notes["strings"][leads])[bits[ranges(before[lead], piece_strings[lead])]]
-        change = np.bincount(np.r_[notes["starts"][whole], begin], minlength=len(data) + 1)
+        # How many removed strings cover each byte, summed in place: a block has many bytes.
+        cover = np.bincount(np.r_[notes["starts"][whole], begin], minlength=len(data) + 1).astype(np.int32)
         finish = np.r_[notes["starts"][whole] + notes["strings"][whole] + LENGTH - 1, begin + LENGTH]
-        gone = np.cumsum(change - np.bincount(finish, minlength=len(data) + 1))[:-1] > 0
+        cover -= np.bincount(finish, minlength=len(data) + 1)
+        gone = np.cumsum(cover, dtype=np.int32, out=cover)[:-1] > 0
         found, start = [], 0
         for doc_id, known, end in zip(block["ids"].tolist(), block["known"].tolist(), ends.tolist(), strict=True):
             cut, text = gone[start:end], data[start:end]

@@ -8,9 +8,10 @@ low, and they are removed from every page of the host. A text counts for the
 innermost container around it, so a branch goes as a whole only if everything
 in it is unimportant.
 
-Some parts need no comparison: a page that marks its article is read from
-there, and parts that name themselves (``nav``, ``footer``, class ``sidebar``)
-are left out, also on hosts with too few pages to compare.
+Marks in a page are hints beside that: a page is read from its marked article
+if that holds most of what is left, and parts that name themselves (``nav``,
+``footer``, class ``sidebar``) are left out, also on hosts with too few pages
+to compare.
 """
 
 from __future__ import annotations
@@ -125,30 +126,50 @@ class Page(HTMLParser):
 
 
 def main_text(html: str, dropped: frozenset[int] = frozenset()) -> str:
-    """Text blocks of the page's article, or of the whole page without one, less the dropped branches."""
+    """The page's text blocks less the dropped branches; only those of its article if they are most of the rest.
+
+    A page that consists of dropped branches alone is a near copy of others and keeps them.
+    """
     blocks = Page(html).blocks
-    marked = [b for b in blocks if b.in_article]
-    return "\n\n".join(b.text for b in marked or blocks if b.in_article or b.branch not in dropped)
+    left = [b for b in blocks if b.branch not in dropped] or blocks
+    marked = [b for b in left if b.in_article]
+    if 2 * sum(len(b.text) for b in marked) < sum(len(b.text) for b in left):
+        marked = left
+    return "\n\n".join(b.text for b in marked)
+
+
+def hashed(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+
 
+def page_trees(pages: DataFrame) -> DataFrame:
+    """Rows ``(host, text_hash, branch, is_text, feature)``, one per page.
 
-def style_events(pages: DataFrame) -> DataFrame:
-    """Rows ``(host, branch, is_text, feature)``: layouts and texts of each page's unmarked branches, each once."""
+    The last three are arrays of one length: the layout of each branch of the page and its texts, each once.
+    """
 
-    def events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 page = Page(html)
-                if any(b.in_article for b in page.blocks):
-                    continue  # such a page is read from its article and needs no comparison
-                seen = {(branch, False, xxhash.xxh64_intdigest(" ".join(tags)) >> 1) for branch, tags in page.layouts.items()}
-                for block in page.blocks:
-                    feature = xxhash.xxh64_intdigest(block.text.encode("utf-8", "surrogatepass")) >> 1
-                    seen.add((block.branch, True, feature))
-                rows += [(host, *event) for event in seen]
-            yield pd.DataFrame(rows, columns=["host", "branch", "is_text", "feature"])
+                seen = {(branch, False, hashed(" ".join(tags))) for branch, tags in page.layouts.items()}
+                seen.update((block.branch, True, hashed(block.text)) for block in page.blocks)
+                rows.append((host, hashed("\n".join(b.text for b in page.blocks)), *zip(*sorted(seen), strict=True)))
+            yield pd.DataFrame(rows, columns=["host", "text_hash", "branch", "is_text", "feature"])
+
+    schema = "host string, text_hash long, branch array<long>, is_text array<boolean>, feature array<long>"
+    return pages.select("host", "html").mapInPandas(trees, schema)
+
 
-    return pages.select("host", "html").mapInPandas(events, "host string, branch long, is_text boolean, feature long")
+def style_events(trees: DataFrame) -> DataFrame:
+    """Rows ``(host, branch, is_text, feature)`` of all pages; pages of a host with the same text count as one.
+
+    Otherwise an article or error page under many addresses would look like a part that the site repeats.
+    """
+    tree = F.min(F.struct("branch", "is_text", "feature")).alias("tree")
+    single = trees.groupBy("host", "text_hash").agg(tree).select("host", "tree.*")
+    return single.select("host", F.inline(F.arrays_zip("branch", "is_text", "feature")))
 
 
 def branch_importance(events: DataFrame) -> DataFrame:
@@ -204,7 +225,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", host.alias("host"), html.alias("html"))
-    branches = branch_importance(style_events(rows))
+    branches = branch_importance(style_events(page_trees(rows)))
     whole = branches.where("branch = 0").select("host", F.col("n_pages").alias("host_pages"))
     common = F.greatest(F.lit(MIN_PAGES), MIN_SHARE * F.col("host_pages"))
     dropped = staged(

@@ -210,6 +210,18 @@ def test_page_text_keeps_the_article_and_drops_what_a_site_repeats(spark):
     assert found == {i: prose(i, 30) for i in range(20)} | {50: ""}
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_parts_that_a_site_repeats_inside_its_articles_are_dropped(spark, tag):
+    def page(i):
+        return f"<body><{tag}><h1>Title {i}</h1><div class=x1>Same line on all pages</div><p>{prose(i, 30)}</p></{tag}>"
+
+    # Twenty more addresses show the first page again; that makes its article no repeated part.
+    rows = [(i, f"http://h.example/{i}", page(i if i < 20 else 0)) for i in range(40)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(frame).collect()}
+    assert found == {i: f"Title {k}\n\n{prose(k, 30)}" for i in range(40) for k in [i if i < 20 else 0]}
+
+
 def test_pages_of_large_and_small_hosts_get_their_own_branches(spark):
     rows = [(i, None, "big", "") for i in range(900)] + [(1000 + i, None, f"h{i}", "") for i in range(600)] + [(None, None, "", "")]
     frame = spark.createDataFrame(rows, "page_id long, url string, host string, html string")

@@ -9,9 +9,10 @@ innermost container around it, so a branch goes as a whole only if everything
 in it is unimportant.
 
 Marks in a page are hints beside that: a page is read from its marked article
-if that holds most of what is left, and parts that name themselves (``nav``,
-``footer``, class ``sidebar``) are left out, also on hosts with too few pages
-to compare.
+if that holds most of what is left. The importance of a part that names itself
+(``nav``, ``footer``, class ``sidebar``) sinks to its share of the page's text, so
+it is left out, also on hosts with too few pages to compare, unless most of the
+text or the article is in it.
 """
 
 from __future__ import annotations
@@ -35,12 +36,15 @@ INLINE = frozenset(
 )
 #: Containers are the nodes of the style tree; other tags belong to the container around them.
 CONTAINERS = frozenset("article body center div main section table td ul ol dl".split())
-#: Parts of a page that are never its main text.
-OTHER_PARTS = frozenset(
-    "aside audio button canvas datalist dialog footer form head header iframe math menu nav noscript object "
-    "script select style svg template textarea title video".split()
+#: Tags whose content is no running text.
+NO_TEXT = frozenset(
+    "audio button canvas datalist iframe math noscript object script select style svg template textarea title video".split()
 )
+#: Parts of a page that are seldom its main text.
+OTHER_PARTS = frozenset("aside dialog footer form head header menu nav".split())
 ARTICLE = frozenset(["article", "main"])
+#: Those that HTML sets apart from an article: beside one they go even if it is shorter.
+BESIDE_ARTICLE = frozenset("aside dialog footer menu nav".split())
 #: Words in a class, id or role that name such parts.
 PART_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent "
@@ -48,6 +52,8 @@ PART_NAMES = frozenset(
     "newsletter notice notices pagination popup promo promoted promotion related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of a page's top that inside an article stand for its headline.
+TOP_NAMES = frozenset("banner header masthead".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Hosts and branches seen on fewer pages are not compared.
@@ -68,46 +74,99 @@ class Block(NamedTuple):
     in_article: bool
 
 
+class Element(NamedTuple):
+    """An open element: its container, its innermost named part, and the articles opened since that part."""
+
+    tag: str
+    branch: int
+    no_text: bool
+    in_article: bool
+    part: int
+    articles: tuple[int, ...]
+
+
 class Page(HTMLParser):
-    """Collects the text blocks of a page and the layout of its containers."""
+    """Collects the text blocks of a page and the layout of its containers, less its unimportant named parts."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
         self.layouts: dict[int, list[str]] = {0: []}
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-        self.parts: list[str] = []
+        self.open = [Element("", 0, False, False, 0, ())]
+        #: The pieces of text of the open block and of the blocks before it, each with its part.
+        self.pieces: list[tuple[int, str]] = []
+        self.found: list[tuple[list[tuple[int, str]], int, bool]] = []
+        #: For each named part, the part around it and the characters in it; the first stands for the page.
+        self.outer = [0]
+        self.chars = [0]
+        self.beside = [False]
+        #: For each article, the part around it and its characters outside of named parts.
+        self.article_part: list[int] = []
+        self.article_chars: list[int] = []
+        self.branch_parts: dict[int, set[int]] = {0: {0}}
         self.feed(html)
         self.close()
         self.end_block()
+        stays = self.staying_parts()
+        self.layouts = {b: tags for b, tags in self.layouts.items() if any(stays[part] for part in self.branch_parts[b])}
+        texts = (" ".join("".join(text for part, text in pieces if stays[part]).split()) for pieces, *_ in self.found)
+        self.blocks = [Block(text, *place) for text, (_, *place) in zip(texts, self.found, strict=True) if text]
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts = []
-        if text:
-            _, branch, _, in_article = self.open[-1]
-            self.blocks.append(Block(text, branch, in_article))
+        if self.pieces:
+            self.found.append((self.pieces, self.open[-1].branch, self.open[-1].in_article))
+            self.pieces = []
+
+    def staying_parts(self) -> list[bool]:
+        """Whether each part counts: named ones do if the article or most of the page's text is in them."""
+        for part in range(len(self.outer) - 1, 0, -1):
+            self.chars[self.outer[part]] += self.chars[part]
+        stays = [chars >= MIN_IMPORTANCE * self.chars[0] for chars in self.chars]
+        if any(self.article_chars):
+            stays = [stay and not beside for stay, beside in zip(stays, self.beside, strict=True)]
+            part = self.article_part[self.article_chars.index(max(self.article_chars))]
+            while part:
+                stays[part] = True
+                part = self.outer[part]
+        for part in range(1, len(stays)):
+            stays[part] = stays[part] and stays[self.outer[part]]
+        return stays
+
+    def is_named_part(self, tag: str, names: str, in_article: bool) -> bool:
+        if tag in OTHER_PARTS and not (tag == "header" and in_article):
+            return True
+        if not names or tag in ("html", "body") or tag in ARTICLE:
+            return False
+        found = PART_NAMES.intersection(w.lower() for w in NAME_WORD.findall(names))
+        return bool(found - TOP_NAMES if in_article else found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.pieces.append((self.open[-1].part, " "))
         if tag not in INLINE:
             self.end_block()
-        _, branch, hidden, in_article = self.open[-1]
+        _, branch, no_text, in_article, part, articles = self.open[-1]
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         if tag not in INLINE:
             self.layouts[branch].append(tag)
-        if not hidden:
-            hidden = tag in OTHER_PARTS and not (tag == "header" and in_article)
-            if names and tag not in ("html", "body") and tag not in ARTICLE:
-                hidden = hidden or not PART_NAMES.isdisjoint(w.lower() for w in NAME_WORD.findall(names))
-        if tag in CONTAINERS and not hidden:
-            key = f"{branch}/{tag}.{re.sub('[0-9]+', '', names)}"
-            branch = xxhash.xxh64_intdigest(key.encode("utf-8", "surrogatepass")) >> 1
-            self.layouts.setdefault(branch, [])
-        self.open.append((tag, branch, hidden, in_article or tag in ARTICLE))
+        no_text = no_text or tag in NO_TEXT
+        if not no_text:
+            if self.is_named_part(tag, names, in_article):
+                self.outer.append(part)
+                self.chars.append(0)
+                self.beside.append(tag in BESIDE_ARTICLE)
+                part, articles = len(self.outer) - 1, ()
+            if tag in ARTICLE:
+                self.article_part.append(part)
+                self.article_chars.append(0)
+                in_article, articles = True, (*articles, len(self.article_part) - 1)
+            if tag in CONTAINERS:
+                key = f"{branch}/{tag}.{re.sub('[0-9]+', '', names)}"
+                branch = xxhash.xxh64_intdigest(key.encode("utf-8", "surrogatepass")) >> 1
+                self.layouts.setdefault(branch, [])
+                self.branch_parts.setdefault(branch, set()).add(part)
+        self.open.append(Element(tag, branch, no_text, in_article, part, articles))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,14 +174,19 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
-                if any(name not in INLINE for name, *_ in self.open[depth:]):
+                if any(e.tag not in INLINE for e in self.open[depth:]):
                     self.end_block()
                 del self.open[depth:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.parts.append(data)
+        here = self.open[-1]
+        if not here.no_text:
+            self.pieces.append((here.part, data))
+            chars = len(data.strip())
+            self.chars[here.part] += chars
+            for article in here.articles:
+                self.article_chars[article] += chars
 
 
 def main_text(html: str, dropped: frozenset[int] = frozenset()) -> str:

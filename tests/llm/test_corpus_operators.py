@@ -210,6 +210,22 @@ def test_page_text_keeps_the_article_and_drops_what_a_site_repeats(spark):
     assert found == {i: prose(i, 30) for i in range(20)} | {50: ""}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='has-sidebar'><article><h1>A</h1><p>{}</p></article><div class='sidebar'>Links</div></div>",
+        "<article><header class='entry-header'><h1>A</h1></header><p>{}</p><div class='share'>Share</div></article>",
+        "<form><nav>Menu</nav><div><h1>A</h1><p>{}</p></div></form>",
+        "<div id='with-banner'><h1>A</h1><p>{}</p></div><footer>end</footer>",
+        "<head><meta charset=utf-8><title>T</title><body><h1>A</h1><p>{} <span class='ad'>Buy</span></p>",
+        "<main><div class='no-ads'><article><h1>A</h1><p>{}</p></article></div><div class='comments'><article>first!</article></div></main>",
+    ],
+)
+def test_names_do_not_hide_what_holds_the_article_or_most_of_the_text(html):
+    assert page_text.main_text(html.format(prose(1, 30))) == f"A\n\n{prose(1, 30)}"
+    assert page_text.main_text("<article>Short</article><footer>A longer line below it</footer>") == "Short"
+
+
 @pytest.mark.parametrize("tag", ["article", "main"])
 def test_parts_that_a_site_repeats_inside_its_articles_are_dropped(spark, tag):
     def page(i):

@@ -56,14 +56,10 @@ PART_NAMES = frozenset(
 TOP_NAMES = frozenset("banner header masthead".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Hosts and branches seen on fewer pages are not compared.
+#: Branches seen on fewer pages of a host are not compared.
 MIN_PAGES = 8
-#: A branch must be on this share of a host's pages; that also bounds how many a host can have.
-MIN_SHARE = 0.1
 MIN_IMPORTANCE = 0.5
 STYLE_WEIGHT = 0.9
-#: A host with more than one in this many pages is large, so there are fewer large hosts than this.
-LARGE_HOSTS = 500
 
 
 class Block(NamedTuple):
@@ -207,7 +203,7 @@ def hashed(text: str) -> int:
 
 
 def page_trees(pages: DataFrame) -> DataFrame:
-    """Rows ``(host, text_hash, branch, is_text, feature)``, one per page.
+    """Rows ``(host, page, text_hash, branch, is_text, feature)``, one per row of ``pages`` (host, page, html).
 
     The last three are arrays of one length: the layout of each branch of the page and its texts, each once.
     """
@@ -215,15 +211,16 @@ def page_trees(pages: DataFrame) -> DataFrame:
     def trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, html in zip(batch["host"], batch["html"], strict=True):
+            for host, key, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
                 page = Page(html)
                 seen = {(branch, False, hashed(" ".join(tags))) for branch, tags in page.layouts.items()}
                 seen.update((block.branch, True, hashed(block.text)) for block in page.blocks)
-                rows.append((host, hashed("\n".join(b.text for b in page.blocks)), *zip(*sorted(seen), strict=True)))
-            yield pd.DataFrame(rows, columns=["host", "text_hash", "branch", "is_text", "feature"])
+                text_hash = hashed("\n".join(b.text for b in page.blocks))
+                rows.append((host, key, text_hash, *zip(*sorted(seen), strict=True)))
+            yield pd.DataFrame(rows, columns=["host", "page", "text_hash", "branch", "is_text", "feature"])
 
-    schema = "host string, text_hash long, branch array<long>, is_text array<boolean>, feature array<long>"
-    return pages.select("host", "html").mapInPandas(trees, schema)
+    schema = "host string, page long, text_hash long, branch array<long>, is_text array<boolean>, feature array<long>"
+    return pages.select("host", "page", "html").mapInPandas(trees, schema)
 
 
 def style_events(trees: DataFrame) -> DataFrame:
@@ -242,7 +239,8 @@ def branch_importance(events: DataFrame) -> DataFrame:
     With m pages, l layouts and p the share of pages with a layout, the layout
     part is the entropy of p to the base m. The text part is one less the mean
     entropy to the base m with which each text is spread over pages. The text
-    part weighs 0.9 to the power l: the more layouts, the less texts matter.
+    part weighs 0.9 to the power l: the more layouts, the less texts matter. The
+    texts are leaves of the tree, and a branch is no less important than they are.
     """
     counts = events.groupBy("host", "branch", "is_text", "feature").agg(F.count("*").alias("n"))
     layout, text = ~F.col("is_text"), F.col("is_text")
@@ -255,28 +253,21 @@ def branch_importance(events: DataFrame) -> DataFrame:
     )
     pages = F.log(F.greatest("n_pages", F.lit(2)))
     texts = F.pow(F.lit(STYLE_WEIGHT), "n_layouts")
-    importance = (1 - texts) * (1 - F.col("layout_spread") / F.col("n_pages") / pages) + texts * (1 - F.col("text_spread") / pages)
+    layout_part, text_part = 1 - F.col("layout_spread") / F.col("n_pages") / pages, 1 - F.col("text_spread") / pages
+    importance = F.greatest((1 - texts) * layout_part + texts * text_part, text_part)
     return sums.select("host", "branch", "n_pages", importance.alias("importance"))
 
 
-def with_dropped(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows`` (page_id, url, host, html) with the branches that ``dropped`` (host, dropped) lists for their host.
+def with_dropped(rows: DataFrame, trees: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` (host, page and others) with those of their branches in ``trees`` that ``dropped`` (host, branch) holds.
 
-    The pages of a large host stay spread over all tasks. Such hosts are few,
-    and ``MIN_SHARE`` bounds their branches, so their lists are broadcast.
+    Each page gets only its own branches, so neither the pages nor the branches
+    of a host are ever gathered in one place.
     """
-    sizes = staged(rows.groupBy("host").agg(F.count("*").alias("n")))
-    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    large = sizes.where(F.col("n") * LARGE_HOSTS > total).join(dropped, "host", "left")
-    large = large.select("host", F.col("dropped").alias("large_dropped"), F.lit(True).alias("large"))
-    # No host holds a slash, so the pages of large hosts match nothing in the second join.
-    alone = F.concat_ws("/", "host", F.xxhash64("page_id", "url").cast("string"))
-    return (
-        rows.join(F.broadcast(large), "host", "left")
-        .withColumn("group", F.when(F.col("large"), alone).otherwise(F.col("host")))
-        .join(dropped.withColumnRenamed("host", "group"), "group", "left")
-        .select("page_id", "url", "html", F.coalesce("large_dropped", "dropped").alias("dropped"))
-    )
+    own = trees.select("host", "page", F.explode(F.array_distinct("branch")).alias("branch")).join(dropped, ["host", "branch"])
+    # Rows that share a page key on one host may share their branches too: what goes from one goes from all.
+    lists = staged(own.groupBy("host", "page").agg(F.collect_set("branch").alias("dropped")))
+    return rows.join(lists, ["host", "page"], "left")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -288,17 +279,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     html = F.coalesce("html", F.lit(""))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    rows = pages.select("page_id", "url", host.alias("host"), html.alias("html"))
-    branches = branch_importance(style_events(page_trees(rows)))
-    whole = branches.where("branch = 0").select("host", F.col("n_pages").alias("host_pages"))
-    common = F.greatest(F.lit(MIN_PAGES), MIN_SHARE * F.col("host_pages"))
-    dropped = staged(
-        branches.where(F.col("branch") != 0)
-        .join(whole, "host")
-        .where((F.col("n_pages") >= common) & (F.col("importance") < MIN_IMPORTANCE))
-        .groupBy("host")
-        .agg(F.collect_list("branch").alias("dropped"))
-    )
+    key = F.xxhash64("page_id", "url").alias("page")
+    rows = pages.select("page_id", "url", host.alias("host"), key, html.alias("html"))
+    trees = staged(page_trees(rows))
+    unimportant = (F.col("n_pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE)
+    dropped = staged(branch_importance(style_events(trees)).where(unimportant & (F.col("branch") != 0)).select("host", "branch"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -310,4 +295,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 {"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": found, "n_chars": map(len, found)}
             )
 
-    return with_dropped(rows, dropped).mapInPandas(texts, "page_id long, url string, text string, n_chars long")
+    listed = with_dropped(rows, trees, dropped).select("page_id", "url", "html", "dropped")
+    return listed.mapInPandas(texts, "page_id long, url string, text string, n_chars long")

@@ -239,12 +239,26 @@ def test_parts_that_a_site_repeats_inside_its_articles_are_dropped(spark, tag):
 
 
 def test_pages_of_large_and_small_hosts_get_their_own_branches(spark):
-    rows = [(i, None, "big", "") for i in range(900)] + [(1000 + i, None, f"h{i}", "") for i in range(600)] + [(None, None, "", "")]
-    frame = spark.createDataFrame(rows, "page_id long, url string, host string, html string")
-    dropped = spark.createDataFrame([("big", [1, 2]), ("h5", [3])], "host string, dropped array<long>")
-    found = page_text.with_dropped(frame, dropped).collect()
+    rows = [(i, "big", i) for i in range(900)] + [(1000 + i, f"h{i}", i) for i in range(600)] + [(None, "", 0)]
+    frame = spark.createDataFrame(rows, "page_id long, host string, page long")
+    trees = frame.select("host", "page", F.array(*map(F.lit, [1, 1, 2, 3, 4])).cast("array<long>").alias("branch"))
+    dropped = spark.createDataFrame([("big", 1), ("big", 2), ("big", 9), ("h5", 3)], "host string, branch long")
+    found = page_text.with_dropped(frame, trees, dropped).collect()
     assert len(found) == len(rows)
-    assert {r.page_id: r.dropped for r in found if r.dropped} == {i: [1, 2] for i in range(900)} | {1005: [3]}
+    assert {r.page_id: sorted(r.dropped) for r in found if r.dropped} == {i: [1, 2] for i in range(900)} | {1005: [3]}
+
+
+def test_a_part_on_few_pages_of_a_large_host_is_dropped(spark):
+    def page(i):
+        part = "<div class=x2>Same line in this section</div>" if i < 20 else ""
+        # Few layouts for so many pages make no text unimportant that differs from page to page.
+        items = "<p></p>" * (i % 20 if i % 3 == 0 else 0)
+        return f"<body>{part}<div class=y>{prose(i, 30)}{items}</div><div class=z>{i}</div>"
+
+    rows = [(i, f"http://h.example/{i}", page(i)) for i in range(600)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(frame).collect()}
+    assert found == {i: f"{prose(i, 30)}\n\n{i}" for i in range(600)}
 
 
 def test_toxicity_tells_held_out_texts_apart(spark):

@@ -21,6 +21,10 @@ STOP_WORDS = (
     "der die und den von zu mit sich das auf für ist im dem nicht ein eine als auch"
 ).split()
 
+#: Language codes that the list covers, and letters of scripts that none of its words is written in.
+STOP_WORD_LANGUAGES = "en eng fr fra fre es spa de deu ger".split()
+OTHER_SCRIPTS = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]"
+
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
@@ -94,12 +98,26 @@ def repeated_words(words: Column, width: int = WINDOW_WORDS) -> Column:
     )
 
 
-def text_counts(text: Column) -> Column:
-    """Struct of the counts that the measures are made of; all zero for a null text."""
+def language(docs: DataFrame) -> Column:
+    """The language code of each document, without a region; null where ``docs`` has none."""
+    if "lang" not in docs.columns:
+        return F.lit(None).cast("string")
+    return F.nullif(F.lower(F.regexp_extract(docs["lang"], "^[A-Za-z]*", 0)), F.lit(""))
+
+
+def text_counts(text: Column, lang: Column) -> Column:
+    """Struct of the counts that the measures are made of; all zero for a null text.
+
+    ``has_stop_list`` tells whether stop words can be expected: the text is mostly
+    in Latin script, and its language is one of the list's or unknown.
+    """
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(WORD))
 
+    listed = F.coalesce(lang.isin(STOP_WORD_LANGUAGES), F.lit(True))
+
     def counts(words: Column) -> Column:
+        other_script = 2 * F.regexp_count(whole, F.lit(OTHER_SCRIPTS)) > F.char_length(F.array_join(words, ""))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -108,20 +126,21 @@ def text_counts(text: Column) -> Column:
             repeated_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
             let(lines, F.size).cast("long").alias("n_lines"),
+            (listed & ~other_script).alias("has_stop_list"),
         )
 
     return let(words_of(text), counts)
 
 
 def measures(counts: Column) -> dict[str, Column]:
-    """The measures that thresholds may name; a ratio over nothing is null."""
+    """The measures that thresholds may name; a ratio over nothing, or of stop words without a list, is null."""
     words = F.nullif(counts["n_words"], F.lit(0))
     return {
         "n_words": counts["n_words"],
         "repeat_word_percent": 100 * counts["n_repeat_words"] / words,
         "mean_word_chars": counts["word_chars"] / words,
         "symbols_per_word": counts["n_symbols"] / words,
-        "stop_word_ratio": counts["n_stop_words"] / words,
+        "stop_word_ratio": F.when(counts["has_stop_list"], counts["n_stop_words"] / words),
         "dup_line_ratio": counts["n_dup_lines"] / F.nullif(counts["n_lines"], F.lit(0)),
     }
 
@@ -146,9 +165,10 @@ def quality_verdicts(
     """One row per document: ``doc_id``, the counts, ``base_failed`` and ``kept``.
 
     Null and empty texts have no words and fail the base rules. Repeated rows
-    each get their own verdict; other columns of ``docs`` are not read.
+    each get their own verdict; of the other columns of ``docs`` only ``lang`` is
+    read, if there is one.
     """
-    counted = docs.select("doc_id", text_counts(F.col("text")).alias("counts"))
+    counted = docs.select("doc_id", text_counts(F.col("text"), language(docs)).alias("counts"))
     return counted.select(
         "doc_id",
         "counts.*",
@@ -163,4 +183,4 @@ def drop_low_quality(
     base_rules: tuple[Threshold, ...] = BASE_RULES,
 ) -> DataFrame:
     """The documents that pass all rules, with all their columns."""
-    return docs.where(let(text_counts(F.col("text")), lambda c: passes(c, (*base_rules, *rules))))
+    return docs.where(let(text_counts(F.col("text"), language(docs)), lambda c: passes(c, (*base_rules, *rules))))

@@ -50,7 +50,7 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return quality.quality_verdicts(table(spark, data_dir, "documents")).drop("n_stop_words", "n_lines")
+    return quality.quality_verdicts(table(spark, data_dir, "documents")).drop("n_stop_words", "n_lines", "has_stop_list")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

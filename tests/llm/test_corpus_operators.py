@@ -71,6 +71,18 @@ def test_quality_counts_match_plain_python(docs, texts):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def test_stop_words_are_expected_only_where_there_is_a_list(spark):
+    russian = "Утром старый мост над рекой был закрыт туманом и люди долго ждали пока солнце поднимется выше чтобы спокойно перейти на другой берег"
+    greek = "Το πρωί η παλιά γέφυρα ήταν κλειστή από την ομίχλη και οι άνθρωποι περίμεναν πολλή ώρα μέχρι να ανέβει ψηλά ο ήλιος"
+    hindi = "सुबह पुराना पुल कोहरे से ढका था और लोग देर तक इंतजार करते रहे कि सूरज ऊपर आए ताकि वे आराम से नदी पार कर सकें"
+    polish = "Rano stary most nad rzeką był zamknięty przez mgłę i ludzie długo czekali aż słońce wzejdzie wyżej żeby spokojnie przejść na drugi brzeg"
+    list_only = " ".join(f"stone{i} river" for i in range(20))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, greek, "en"), (4, hindi, None), (5, polish, "pl"), (6, list_only, "en-GB"), (7, list_only, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.quality_verdicts(frame).collect() if r.kept} == {1, 2, 3, 4, 5}
+    assert {r.doc_id for r in quality.drop_low_quality(frame.where("doc_id != 5").drop("lang")).collect()} == {1, 2, 3, 4}
+
+
 def test_benchmark_search_finds_exactly_the_contained_items(spark, docs):
     wanted = [(1, " ".join(prose(2, 400).split()[50:80])), (2, prose(99, 30)), (3, "A b"), (4, None), (None, prose(1, 120))]
     items = spark.createDataFrame(wanted, "item_id long, text string")

@@ -83,8 +83,11 @@ def taken_words(sized: DataFrame, targets: DataFrame, max_copies: int = MAX_COPI
     chance = F.col("rest") * F.col("preference") / F.nullif(F.col("preferred"), F.lit(0.0))
     chance = F.least(F.greatest(F.coalesce(chance, F.lit(0.0)), F.lit(1e-12)), F.lit(1 - 1e-12))
     rank = F.log(F.col("u") / (1 - F.col("u"))) - F.log(F.col("chance") / (1 - F.col("chance")))
+    # A source that is taken max_copies times has nothing left to draw, so its documents need no rank.
+    full = sized.join(plan.where(F.col("certain") >= max_copies), F.col("source").eqNullSafe(F.col("t_source")))
+    full = full.withColumn("copies", F.col("certain").cast("int"))
     ranked = staged(
-        sized.join(plan, F.col("source").eqNullSafe(F.col("t_source")))
+        sized.join(plan.where(F.col("certain") < max_copies), F.col("source").eqNullSafe(F.col("t_source")))
         .withColumn("u", uniform)
         .withColumn("chance", chance)
         .withColumn("rank", rank)
@@ -104,7 +107,7 @@ def taken_words(sized: DataFrame, targets: DataFrame, max_copies: int = MAX_COPI
     placed = staged(
         ranked.join(starts, F.col("source").eqNullSafe(F.col("s_source")) & (F.col("slice") == F.col("s_slice")))
         .withColumn("upto", F.col("start") + F.sum("size").over(upto))
-        .withColumn("drawn", (F.col("upto") <= F.col("rest")) & (F.col("certain") < max_copies))
+        .withColumn("drawn", F.col("upto") <= F.col("rest"))
         .drop("s_source", "s_slice", "start")
     )
 
@@ -114,7 +117,7 @@ def taken_words(sized: DataFrame, targets: DataFrame, max_copies: int = MAX_COPI
     gap = gap.withColumnRenamed("source", "g_source")
     misses = F.abs(F.col("size") - F.col("gap"))
     filler = (
-        placed.where(~F.col("drawn") & (F.col("certain") < max_copies))
+        placed.where(~F.col("drawn"))
         .join(gap, F.col("source").eqNullSafe(F.col("g_source")))
         .where(misses < F.col("gap"))
         .groupBy("source")
@@ -128,11 +131,9 @@ def taken_words(sized: DataFrame, targets: DataFrame, max_copies: int = MAX_COPI
         & (F.col("size") == F.col("best.size"))
     )
     copies = F.col("certain") + (F.col("drawn") | F.coalesce(fits, F.lit(False))).cast("int")
-    return (
-        placed.join(filler, F.col("source").eqNullSafe(F.col("f_source")), "left")
-        .withColumn("copies", copies.cast("int"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
-    )
+    drawn = placed.join(filler, F.col("source").eqNullSafe(F.col("f_source")), "left").withColumn("copies", copies.cast("int"))
+    columns = ["doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")]
+    return drawn.select(*columns).unionByName(full.select(*columns))
 
 
 def mix(

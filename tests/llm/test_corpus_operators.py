@@ -127,6 +127,16 @@ def test_mix_meets_targets_and_repeats(docs, spark):
     assert mixing.repeat_documents(frame).count() == sum(r.copies for r in mixed)
 
 
+def test_a_source_taken_in_full_is_not_ranked(spark, monkeypatch):
+    tables, staged = [], mixing.staged
+    monkeypatch.setattr(mixing, "staged", lambda df: tables.append(staged(df)) or tables[-1])
+    frame = spark.createDataFrame([(i, "w " * 10, "en", f"s{i % 3}", 0) for i in range(900)], SCHEMA)
+    mixed = mixing.mix(frame).collect()
+    assert len(mixed) == 900 and {r.copies for r in mixed if r.source == "s0"} == {2}
+    ranked = next(t for t in tables if "slice" in t.columns)
+    assert ranked.groupBy("source", "slice").count().agg(F.max("count")).first()[0] < 30
+
+
 def test_preferred_documents_are_drawn_more_often(spark):
     rows = [(i, "w " * 10, "en", "s", i % 2) for i in range(2000)]
     frame = spark.createDataFrame(rows, SCHEMA)

@@ -26,6 +26,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
+def length_preference(text: Column) -> Column:
+    """A preference by which longer texts are somewhat likelier to get the copy beyond the certain ones."""
+    return F.log2(F.char_length(F.coalesce(text, F.lit(""))) + 2)
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE, max_copies: float = MAX_COPIES
 ) -> DataFrame:

@@ -29,8 +29,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Longer documents are somewhat likelier to get the copy beyond the certain ones.
     """
-    longer = F.log2(F.char_length(F.coalesce("text", F.lit(""))) + 2)
-    return mixing.mix(table(spark, data_dir, "documents"), preference=longer)
+    return mixing.mix(table(spark, data_dir, "documents"), preference=mixing.length_preference(F.col("text")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

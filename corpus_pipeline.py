@@ -29,7 +29,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources have their target weights."""
-    return mixing.repeat_documents(docs)
+    return mixing.repeat_documents(docs, preference=mixing.length_preference(docs["text"]))
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -305,6 +305,13 @@ def test_empty_tables(spark, nothing):
         assert result.count() == 0
 
 
+def test_pipeline_prefers_longer_documents_in_the_mix(spark):
+    # Half of the documents are a thousand times as long; at even odds about as many of either kind get a second copy.
+    frame = spark.createDataFrame([(i, "w" * (1 if i % 2 else 1000), "en", "s", 0) for i in range(2000)], SCHEMA)
+    copies = corpus_pipeline.mix_sources(spark, frame, "").groupBy("doc_id").count().where("count = 2")
+    assert copies.count() == 1000 and copies.where("doc_id % 2 = 0").count() > 650
+
+
 def test_pipeline_runs_over_a_folder_of_tables(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, prose(99, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

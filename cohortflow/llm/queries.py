@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import decontamination, mixing, packing, page_text, quality, repeats, simhash, tokens, toxicity, warc
+from cohortflow.llm import (
+    decontamination, importance, mixing, packing, page_text, pieces, quality, repeats, simhash, tokens, toxicity,
+    vector_codes, warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +78,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing passages of 50 bytes that an earlier document holds does to every document."""
     kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of all documents that a draw towards the words of the benchmark texts takes, and every score."""
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).drop("n_words")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text that they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(table(spark, data_dir, "documents"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of every usable embedding, with their errors."""
+    return vector_codes.vector_codes(table(spark, data_dir, "embeddings"))

@@ -9,6 +9,7 @@ written result.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from cohortflow.plans import audit, cohort, exposure, followup, ingest, markers, onsets, tables
 from cohortflow.plans.cohort import REPORT_RULES, SCRIPT_RULES
 from cohortflow.session import work_folder
-from cohortflow.sources.extracts import EXTRACT_TABLES, load_extracts
-from cohortflow.sources.tables import KeyedTable, write_table
+from cohortflow.sources.csv_files import column_report, read_csv_extract
+from cohortflow.sources.extracts import EXTRACT_TABLES, extract_path, load_extracts
+from cohortflow.sources.tables import KeyedTable, replace_table
 from cohortflow.streaming import jobs as streams
 from cohortflow.streaming.sources import read_stream
 
@@ -285,7 +287,7 @@ def antibody_source_reconciliation(spark: SparkSession, data_dir: str, out_dir:
     t = _load(spark, data_dir, "antibody_findings", "antibody_reviews", "antigens")
     root = out_dir or work_folder(spark, "source_reconciliation")
     named = markers.named_findings(t["antibody_findings"], t["antigens"])
-    write_table(named.where(F.col("marker").isNull()), os.path.join(root, "findings_without_marker"))
+    replace_table(named.where(F.col("marker").isNull()), os.path.join(root, "findings_without_marker"))
     return markers.source_reconciliation(named, t["antibody_reviews"], t["antigens"])
 
 
@@ -359,7 +361,7 @@ def screen_turnaround_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, name: str, ingested: ingest.Ingested, out_dir: str | None) -> DataFrame:
     root = out_dir or work_folder(spark, "ingest")
-    return spark.read.parquet(ingest.write_ingested(ingested, root, name))
+    return spark.read.parquet(ingest.write_ingested(ingested, root, name).typed)
 
 
 def ingest_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -377,9 +379,20 @@ def ingest_transfusions(spark: SparkSession, data_dir: str, out_dir: str | None
     return _ingest(spark, "transfusions", ingest.ingest_transfusions(raw), out_dir)
 
 
-def ingest_antibody_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _write_reviews(spark: SparkSession, t: dict[str, DataFrame], root: str, strict_flags: bool) -> str:
+    """Write the long review table and report flag cells outside 0, 1 and null; returns the table's path."""
+    written = ingest.write_ingested(
+        ingest.ingest_antibody_reviews(t["antibody_reviews"], t["antigens"]), root, "antibody_reviews"
+    )
+    ingest.report_flag_cells(spark.read.parquet(written.quarantine), strict_flags)
+    return written.typed
+
+
+def ingest_antibody_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            strict_flags: bool = False) -> DataFrame:
+    """Long review table. Bad flag cells are logged, or an error with ``strict_flags``."""
     t = _load(spark, data_dir, "antibody_reviews", "antigens")
-    return _ingest(spark, "antibody_reviews", ingest.ingest_antibody_reviews(t["antibody_reviews"], t["antigens"]), out_dir)
+    return spark.read.parquet(_write_reviews(spark, t, out_dir or work_folder(spark, "ingest"), strict_flags))
 
 
 def ingest_antibody_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -387,7 +400,25 @@ def ingest_antibody_findings(spark: SparkSession, data_dir: str, out_dir: str |
     return _ingest(spark, "antibody_findings", ingest.ingest_antibody_findings(raw), out_dir)
 
 
-# Study runs: raw extracts to written result tables
+CSV_TABLES = ("admissions", "screen_orders", "antibody_reviews")
+
+
+def csv_extracts_load(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the extracts that come as ``<name>.csv`` into typed tables and report what each column holds.
+
+    Rows that do not fit the declared types go to ``<name>_quarantine``.
+    """
+    root = out_dir or work_folder(spark, "csv_extracts")
+    reports = []
+    for name in CSV_TABLES:
+        read = read_csv_extract(spark, extract_path(csv_dir, name, "csv"), name)
+        written = ingest.write_ingested(ingest.Ingested(read.typed, read.set_aside), root, name)
+        reports.append(column_report(spark.read.parquet(written.typed), name))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+# Study runs: raw extracts to written result tables. A rerun into the same
+# folder replaces each output whole, also after a run that broke off.
 
 def _written_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     parts = [
@@ -403,7 +434,10 @@ def _written_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
 
 
 def _ingest_core(spark: SparkSession, data_dir: str, root: str, names) -> dict[str, DataFrame]:
-    """Ingest the named extracts into ``root`` and return the written tables."""
+    """Ingest the named extracts into ``root`` and return the written tables.
+
+    Rows that ingestion set aside are under ``<name>_quarantine``.
+    """
     raw = _load(spark, data_dir, *names)
     steps = {
         "admissions": lambda: ingest.ingest_admissions(raw["admissions"]),
@@ -413,7 +447,9 @@ def _ingest_core(spark: SparkSession, data_dir: str, root: str, names) -> dict[s
     written = {}
     for name in names:
         if name in steps:
-            written[name] = spark.read.parquet(ingest.write_ingested(steps[name](), root, name))
+            paths = ingest.write_ingested(steps[name](), root, name)
+            written[name] = spark.read.parquet(paths.typed)
+            written[f"{name}_quarantine"] = spark.read.parquet(paths.quarantine)
         else:
             written[name] = raw[name]
     return written
@@ -425,15 +461,15 @@ def tables_1_and_3_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = _ingest_core(spark, data_dir, os.path.join(root, "typed"),
                      ["admissions", "screen_orders", "transfusions", "antibody_reviews"])
     cohort_rows = cohort.select_cohort(t["admissions"])
-    feats_path = write_table(
+    feats_path = replace_table(
         cohort.cohort_features(cohort_rows, t["transfusions"], t["screen_orders"], t["antibody_reviews"]),
         os.path.join(root, "cohort_features"),
     )
     feats = spark.read.parquet(feats_path)
     outputs = {
         "cohort_features": feats_path,
-        "baseline_table": write_table(tables.baseline_table(feats), os.path.join(root, "baseline_table")),
-        "dose_response": write_table(tables.dose_response(feats), os.path.join(root, "dose_response")),
+        "baseline_table": replace_table(tables.baseline_table(feats), os.path.join(root, "baseline_table")),
+        "dose_response": replace_table(tables.dose_response(feats), os.path.join(root, "dose_response")),
     }
     return _written_counts(spark, outputs)
 
@@ -445,26 +481,24 @@ def table_4_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                      ["admissions", "screen_orders", "transfusions", "antibody_reviews"])
     cohort_rows = cohort.select_cohort(t["admissions"])
     outputs = {}
-    outputs["first_onset"] = write_table(onsets.first_onset(t["antibody_reviews"]), os.path.join(root, "first_onset"))
+    outputs["first_onset"] = replace_table(onsets.first_onset(t["antibody_reviews"]), os.path.join(root, "first_onset"))
     first = spark.read.parquet(outputs["first_onset"])
-    outputs["time_to_onset"] = write_table(
+    outputs["time_to_onset"] = replace_table(
         onsets.time_to_onset(cohort_rows, t["transfusions"], first), os.path.join(root, "time_to_onset")
     )
-    outputs["followup_eligible"] = write_table(
+    outputs["followup_eligible"] = replace_table(
         followup.followup_eligible(cohort_rows, t["antibody_reviews"], t["screen_orders"], t["transfusions"]),
         os.path.join(root, "followup_eligible"),
     )
     eligible = spark.read.parquet(outputs["followup_eligible"])
     # The interval timeline holds every timed transfusion, including the rows
     # with no product that ingestion sets aside.
-    timed = t["transfusions"].unionByName(
-        spark.read.parquet(os.path.join(root, "typed", "transfusions_quarantine")).where(F.col("ts").isNotNull())
-    )
-    outputs["negative_screen_intervals"] = write_table(
+    timed = t["transfusions"].unionByName(t["transfusions_quarantine"].where(F.col("ts").isNotNull()))
+    outputs["negative_screen_intervals"] = replace_table(
         followup.screen_intervals(eligible, t["screen_orders"], timed, first),
         os.path.join(root, "negative_screen_intervals"),
     )
-    outputs["timing_summary"] = write_table(
+    outputs["timing_summary"] = replace_table(
         onsets.timing_summary(
             spark.read.parquet(outputs["time_to_onset"]), spark.read.parquet(outputs["negative_screen_intervals"])
         ),
@@ -473,26 +507,26 @@ def table_4_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _written_counts(spark, outputs)
 
 
-def table_2_and_figures_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_2_and_figures_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            strict_flags: bool = False) -> DataFrame:
     """Antibody reviews and findings to Table 2 and the two figure tables."""
     root = out_dir or work_folder(spark, "table_2_and_figures")
     raw = _load(spark, data_dir, "admissions", "antibody_reviews", "antibody_findings", "antigens")
-    ingest.write_ingested(ingest.ingest_antibody_reviews(raw["antibody_reviews"], raw["antigens"]),
-                          os.path.join(root, "typed"), "antibody_reviews")
-    found_path = ingest.write_ingested(ingest.ingest_antibody_findings(raw["antibody_findings"]),
-                                       os.path.join(root, "typed"), "antibody_findings")
-    findings = spark.read.parquet(found_path)
+    typed = os.path.join(root, "typed")
+    _write_reviews(spark, raw, typed, strict_flags)
+    found = ingest.write_ingested(ingest.ingest_antibody_findings(raw["antibody_findings"]), typed, "antibody_findings")
+    findings = spark.read.parquet(found.typed)
     reviews = raw["antibody_reviews"]
     outputs = {
-        "outcome_burden": write_table(markers.outcome_burden(reviews), os.path.join(root, "outcome_burden")),
-        "prior_history_count": write_table(markers.prior_history_count(reviews), os.path.join(root, "prior_history_count")),
-        "marker_frequencies": write_table(
+        "outcome_burden": replace_table(markers.outcome_burden(reviews), os.path.join(root, "outcome_burden")),
+        "prior_history_count": replace_table(markers.prior_history_count(reviews), os.path.join(root, "prior_history_count")),
+        "marker_frequencies": replace_table(
             markers.marker_frequencies(reviews, raw["antigens"]), os.path.join(root, "marker_frequencies")
         ),
-        "markers_by_gender": write_table(
+        "markers_by_gender": replace_table(
             markers.markers_by_gender(raw["admissions"], findings), os.path.join(root, "markers_by_gender")
         ),
-        "markers_by_race": write_table(
+        "markers_by_race": replace_table(
             markers.markers_by_race(raw["admissions"], findings), os.path.join(root, "markers_by_race")
         ),
     }

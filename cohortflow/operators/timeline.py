@@ -1,18 +1,15 @@
 """Per-patient event timelines: merging, next events, running counts, as-of.
 
-One patient can hold a large share of all events, so no operator here puts
-a patient's whole timeline into one window partition. Each event gets a time
-bucket (``floor(ts / width)``), windows run per (patient, bucket), and what
-crosses a bucket boundary comes from a small per-(patient, bucket) summary:
-
-* ``next_events``: leads inside the bucket, topped up from the first events
-  of the following non-empty buckets;
-* ``count_and_latest_before``: a running count and running max inside the
-  bucket, plus the totals of all earlier buckets.
-
-The summaries have at most one row per patient-bucket, so the windows over
-them stay small even for the busiest patient, and the big shuffle happens
-once, on (patient, bucket).
+One patient can hold a large share of all events, so no operator here puts a
+patient's whole timeline into one window partition. The events of all patients
+are sorted by patient and time and cut into slices of about equal count,
+windows run per (patient, slice), and what crosses a slice's edge comes from a
+small summary with one row per patient and slice:
+
+* ``next_events``: leads inside the slice, topped up from the first events of
+  the patient's following slices;
+* ``count_and_latest_before`` and ``count_pairs_before``: a running count and
+  maximum inside the slice, plus the totals of the patient's earlier slices.
 """
 
 from __future__ import annotations
@@ -24,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import shift_hours
-
-DEFAULT_BUCKET_HOURS = 24.0 * 7
+from cohortflow.session import materialize
 
 
 def time_bucket(ts: Column, bucket_hours: float) -> Column:
@@ -80,11 +76,21 @@ def event_timeline(sources: Sequence[TimelineSource], key: str = "mrn") -> DataF
     return out
 
 
-def _join_on_bucket(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Left-join a per-(key, bucket) summary, treating null keys as equal."""
-    r = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_b", "_sb")
-    cond = F.col(key).eqNullSafe(F.col("_sk")) & (F.col("_b") == F.col("_sb"))
-    return rows.join(r, cond, "left").drop("_sk", "_sb")
+def sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """``rows`` with a column ``_slice`` that cuts them, sorted by ``order``, into runs of about equal count.
+
+    Rows that are equal in all of ``order`` share a slice. Without ``slices``
+    their number follows the session's shuffle settings. The rows are written
+    once, because a second sort of the same rows could cut them elsewhere.
+    """
+    parts = [slices] if slices else []
+    return materialize(rows.repartitionByRange(*parts, *order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _join_on_slice(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Left-join a per-(key, slice) summary, treating null keys as equal."""
+    r = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_slice", "_ss")
+    return rows.join(r, F.col(key).eqNullSafe(F.col("_sk")) & (F.col("_slice") == F.col("_ss")), "left").drop("_sk", "_ss")
 
 
 def next_events(
@@ -94,8 +100,8 @@ def next_events(
     key: str = "mrn",
     ts: str = "event_ts",
     order: Sequence[str] = ("kind_rank",),
-    bucket_hours: float = DEFAULT_BUCKET_HOURS,
     prefix: Sequence[str] | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add the ``payload`` of each event's next ``steps`` events per key.
 
@@ -104,31 +110,43 @@ def next_events(
     such event. Ties in the full order are broken arbitrarily.
     """
     prefix = list(prefix or [f"next{i}" for i in range(1, steps + 1)])
-    ev = F.struct(*[F.col(c).alias(c) for c in payload])
-    b = timeline.withColumn("_b", time_bucket(F.col(ts), bucket_hours)).withColumn("_ev", ev)
-    w = Window.partitionBy(key, "_b").orderBy(ts, *order)
-    inside = b.withColumn("_rn", F.row_number().over(w))
-    for i in range(1, steps + 1):
-        inside = inside.withColumn(f"_lead{i}", F.lead("_ev", i).over(w))
-
-    heads = inside.where(F.col("_rn") <= steps).groupBy(key, "_b").agg(
+    rows = sliced(timeline, [key, ts, *order], slices)
+    w = Window.partitionBy(key, "_slice").orderBy(ts, *order)
+    event = F.struct(*payload)
+    inside = rows.select(
+        "*", event.alias("_ev"), F.row_number().over(w).alias("_rn"),
+        F.array_compact(F.array(*[F.lead(event, i).over(w) for i in range(1, steps + 1)])).alias("_inside"),
+    )
+    heads = inside.where(F.col("_rn") <= steps).groupBy(key, "_slice").agg(
         *[F.max(F.when(F.col("_rn") == i, F.col("_ev"))).alias(f"_h{i}") for i in range(1, steps + 1)]
     )
-    hw = Window.partitionBy(key).orderBy("_b")
+    hw = Window.partitionBy(key).orderBy("_slice")
     following = [F.lead(f"_h{j}", k).over(hw) for k in range(1, steps + 1) for j in range(1, steps + 1)]
-    heads = heads.select(
-        key, "_b", F.filter(F.array(*following), lambda x: x.isNotNull()).alias("_after")
-    )
-    joined = _join_on_bucket(inside, heads, key)
-    chain = F.concat(
-        F.filter(F.array(*[F.col(f"_lead{i}") for i in range(1, steps + 1)]), lambda x: x.isNotNull()),
-        F.col("_after"),
+    heads = heads.select(key, "_slice", F.array_compact(F.array(*following)).alias("_after"))
+    out = _join_on_slice(inside, heads, key).withColumn("_chain", F.concat("_inside", "_after"))
+    chained = [
+        F.try_element_at("_chain", F.lit(i + 1))[c].alias(f"{p}_{c}") for i, p in enumerate(prefix) for c in payload
+    ]
+    return out.select(*timeline.columns, *chained)
+
+
+def _events_and_targets(
+    targets: DataFrame, events: DataFrame, gap_hours: float, key: str, target_ts: str, event_ts: str
+) -> DataFrame:
+    """Both tables as rows ``(_k, _t, _rank, _ets, _row)``, events moved ``gap_hours`` later.
+
+    On equal times a target (rank 0) sorts before events (rank 1), so equal is
+    not "before".
+    """
+    row = F.struct(*targets.columns)
+    moved = events.where(F.col(event_ts).isNotNull()).select(
+        F.col(key).alias("_k"), shift_hours(F.col(event_ts), gap_hours).alias("_t"), F.lit(1).alias("_rank"),
+        F.col(event_ts).alias("_ets"),
     )
-    out = joined.withColumn("_chain", chain)
-    for i, p in enumerate(prefix):
-        for c in payload:
-            out = out.withColumn(f"{p}_{c}", F.try_element_at("_chain", F.lit(i + 1))[c])
-    return out.drop("_b", "_ev", "_rn", "_chain", "_after", *[f"_lead{i}" for i in range(1, steps + 1)])
+    return targets.select(
+        F.col(key).alias("_k"), F.col(target_ts).alias("_t"), F.lit(0).alias("_rank"),
+        F.lit(None).cast("timestamp_ntz").alias("_ets"), row.alias("_row"),
+    ).unionByName(moved, allowMissingColumns=True)
 
 
 def count_and_latest_before(
@@ -138,7 +156,7 @@ def count_and_latest_before(
     key: str = "mrn",
     target_ts: str = "ord_ts",
     event_ts: str = "ts",
-    bucket_hours: float = DEFAULT_BUCKET_HOURS,
+    slices: int | None = None,
 ) -> DataFrame:
     """For each target row, count and latest time of events of the same key
     with ``event_ts + gap < target_ts`` (strictly), at any distance.
@@ -147,60 +165,21 @@ def count_and_latest_before(
     every target row; repeated target rows stay repeated. Targets with a null
     time get 0 and null.
     """
-    tcols = targets.columns
-    shifted = events.where(F.col(event_ts).isNotNull()).select(
-        F.col(key).alias("_k"),
-        shift_hours(F.col(event_ts), gap_hours).alias("_t"),
-        F.lit(1).alias("_rank"),
-        F.col(event_ts).alias("_ets"),
-        *[F.lit(None).cast(t).alias(c) for c, t in targets.dtypes],
+    both = sliced(
+        _events_and_targets(targets, events, gap_hours, key, target_ts, event_ts), ["_k", "_t", "_rank"], slices
     )
-    tgt = targets.select(
-        F.col(key).alias("_k"),
-        F.col(target_ts).alias("_t"),
-        # On equal times a target sorts before events, so equal is not "before".
-        F.lit(0).alias("_rank"),
-        F.lit(None).cast("timestamp_ntz").alias("_ets"),
-        *tcols,
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("_k", "_slice").orderBy("_t", "_rank").rowsBetween(*upto)
+    running = both.select("*", F.count("_ets").over(w).alias("_n"), F.max("_ets").over(w).alias("_latest"))
+    earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("_k", "_slice").agg(F.count("_ets").alias("_ne"), F.max("_ets").alias("_last")).select(
+        "_k", "_slice", F.sum("_ne").over(earlier).alias("_prior_n"), F.max("_last").over(earlier).alias("_prior_latest")
     )
-    both = shifted.unionByName(tgt).withColumn("_b", time_bucket(F.col("_t"), bucket_hours))
-    w = Window.partitionBy("_k", "_b").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_ev = (F.col("_rank") == 1).cast("long")
-    running = both.withColumn("_cnt", F.sum(is_ev).over(w)).withColumn("_max", F.max("_ets").over(w))
-
-    per_bucket = (
-        both.where(F.col("_rank") == 1)
-        .groupBy("_k", "_b")
-        .agg(F.count(F.lit(1)).alias("_bn"), F.max("_ets").alias("_bmax"))
+    return _join_on_slice(running.where(F.col("_rank") == 0), carried, "_k").select(
+        *[F.col("_row")[c].alias(c) for c in targets.columns],
+        (F.col("_n") + F.coalesce("_prior_n", F.lit(0))).alias("n_before"),
+        F.greatest("_latest", "_prior_latest").alias("latest_before"),
     )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = per_bucket.select(
-        "_k",
-        "_b",
-        F.sum("_bn").over(earlier).alias("_cum_n"),
-        F.max("_bmax").over(earlier).alias("_cum_max"),
-    )
-    # Targets in bucket b need the totals of all earlier buckets. Stack one
-    # row per target bucket (type 0) with the cumulative rows (type 1) and take
-    # the last cumulative row strictly before it: a window over the small table.
-    tgt_buckets = both.where(F.col("_rank") == 0).select("_k", "_b").distinct()
-    stacked = tgt_buckets.select(
-        "_k", "_b", F.lit(0).alias("_type"),
-        F.lit(None).cast("long").alias("_cum_n"), F.lit(None).cast("timestamp_ntz").alias("_cum_max"),
-    ).unionByName(carry.withColumn("_type", F.lit(1)))
-    prior = Window.partitionBy("_k").orderBy("_b", "_type").rowsBetween(Window.unboundedPreceding, -1)
-    lookup = stacked.select(
-        "_k", "_b", "_type",
-        F.last("_cum_n", ignorenulls=True).over(prior).alias("_prior_n"),
-        F.last("_cum_max", ignorenulls=True).over(prior).alias("_prior_max"),
-    ).where(F.col("_type") == 0).drop("_type")
-    result = (
-        running.where(F.col("_rank") == 0)
-        .transform(lambda df: _join_on_bucket(df, lookup, "_k"))
-        .withColumn("n_before", (F.col("_cnt") + F.coalesce(F.col("_prior_n"), F.lit(0))).cast("long"))
-        .withColumn("latest_before", F.greatest(F.col("_max"), F.col("_prior_max")))
-    )
-    return result.select(*tcols, "n_before", "latest_before")
 
 
 def count_pairs_before(
@@ -210,33 +189,33 @@ def count_pairs_before(
     key: str = "mrn",
     target_ts: str = "ord_ts",
     event_ts: str = "ts",
-    bucket_hours: float = DEFAULT_BUCKET_HOURS,
+    slices: int | None = None,
 ) -> DataFrame:
     """Per key, the number of (target, event) pairs with ``event_ts + gap < target_ts``.
 
     Returns (key, pairs) for keys with at least one target and one event.
-    Pairs are counted, never formed: inside a (key, bucket) a running count of
-    events gives each target its earlier events in the same bucket, and each
-    bucket's targets times the events of all earlier buckets comes from a
-    cumulative sum over the per-bucket summary. Null times take no part.
+    Pairs are counted, never formed: a running count of events gives each
+    target those before it in its slice, and a slice's targets times the
+    events of all earlier slices are added from the per-slice totals. Null
+    keys and times take no part.
     """
-    both = events.where(F.col(event_ts).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), shift_hours(F.col(event_ts), gap_hours).alias("_t"), F.lit(1).alias("_rank"),
-    ).unionByName(targets.where(F.col(target_ts).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(target_ts).alias("_t"), F.lit(0).alias("_rank"),
-    )).withColumn("_b", time_bucket(F.col("_t"), bucket_hours))
-    is_ev = (F.col("_rank") == 1).cast("long")
-    # On equal times a target sorts before events, so equal is not "before".
-    w = Window.partitionBy("_k", "_b").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = both.withColumn("_run", F.sum(is_ev).over(w)).groupBy("_k", "_b").agg(
-        F.sum(F.when(F.col("_rank") == 0, F.col("_run"))).alias("_inside"),
+    timed = targets.where(F.col(target_ts).isNotNull() & F.col(key).isNotNull()).select(key, target_ts)
+    known = events.where(F.col(key).isNotNull())
+    both = sliced(
+        _events_and_targets(timed, known, gap_hours, key, target_ts, event_ts).drop("_row"), ["_k", "_t", "_rank"], slices
+    )
+    w = Window.partitionBy("_k", "_slice").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_slice = both.withColumn("_run", F.count("_ets").over(w)).groupBy("_k", "_slice").agg(
+        F.sum(F.when(F.col("_rank") == 0, F.col("_run")).otherwise(0)).alias("_inside"),
         F.count_if(F.col("_rank") == 0).alias("_nt"),
-        F.sum(is_ev).alias("_ne"),
+        F.count("_ets").alias("_ne"),
     )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_key = per_bucket.withColumn("_prior", F.coalesce(F.sum("_ne").over(earlier), F.lit(0))).groupBy("_k").agg(
-        F.sum(F.coalesce(F.col("_inside"), F.lit(0)) + F.col("_nt") * F.col("_prior")).cast("long").alias("pairs"),
-        F.sum("_nt").alias("_nt"),
-        F.sum("_ne").alias("_ne"),
+    earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.coalesce(F.sum("_ne").over(earlier), F.lit(0))
+    return (
+        per_slice.withColumn("_pairs", F.col("_inside") + F.col("_nt") * prior)
+        .groupBy("_k")
+        .agg(F.sum("_pairs").alias("pairs"), F.sum("_nt").alias("_nt"), F.sum("_ne").alias("_ne"))
+        .where((F.col("_nt") > 0) & (F.col("_ne") > 0))
+        .select(F.col("_k").alias(key), "pairs")
     )
-    return per_key.where((F.col("_nt") > 0) & (F.col("_ne") > 0)).select(F.col("_k").alias(key), "pairs")

@@ -3,8 +3,8 @@
 The questions here are per patient timelines: how many screens came more
 than 12 hours after a red-cell unit, which unit preceded each screen, and
 where a transfusion is followed directly by two well-spaced screens. All of
-them run on the bucketed timeline operators, so the busiest patient's
-events spread over many tasks instead of one window partition.
+them run on the timeline operators, which cut a busy patient's events into
+slices for many tasks instead of one window partition.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.times import days_between, shift_hours
 from cohortflow.operators.timeline import (
-    DEFAULT_BUCKET_HOURS,
     TimelineSource,
     count_and_latest_before,
     count_pairs_before,
@@ -34,12 +33,12 @@ KIND_RANKS = {SCREEN: 1, TRANSFUSION: 2, ONSET: 3}
 NEGATIVE_ARM, POSITIVE_ARM = "negative", "positive"
 
 
-def screen_rbc_pairs(screen_orders: DataFrame, transfusions: DataFrame, gap_hours: float = SCREEN_GAP_HOURS,
-                     bucket_hours: float = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def screen_rbc_pairs(screen_orders: DataFrame, transfusions: DataFrame,
+                     gap_hours: float = SCREEN_GAP_HOURS) -> DataFrame:
     """Per patient, (screen, red-cell unit) pairs with the screen more than
     ``gap_hours`` after the unit, counted by running sums rather than pairs."""
     screens = ordered_screens(screen_orders).select("mrn", "ord_ts")
-    counted = count_pairs_before(screens, rbc_units(transfusions), gap_hours, bucket_hours=bucket_hours)
+    counted = count_pairs_before(screens, rbc_units(transfusions), gap_hours)
     return counted.where(F.col("pairs") >= 1)
 
 
@@ -55,9 +54,9 @@ def study_arms(cohort: DataFrame, antibody_reviews: DataFrame) -> DataFrame:
 
 
 def followup_eligible(cohort: DataFrame, antibody_reviews: DataFrame, screen_orders: DataFrame,
-                      transfusions: DataFrame, bucket_hours: float = DEFAULT_BUCKET_HOURS) -> DataFrame:
+                      transfusions: DataFrame) -> DataFrame:
     """Arm patients with more than one screen-after-unit pair."""
-    pairs = screen_rbc_pairs(screen_orders, transfusions, bucket_hours=bucket_hours)
+    pairs = screen_rbc_pairs(screen_orders, transfusions)
     return (
         study_arms(cohort, antibody_reviews)
         .join(pairs, "mrn")
@@ -75,10 +74,9 @@ def subject_timeline(screen_orders: DataFrame, transfusions: DataFrame, onsets:
     ])
 
 
-def timeline_next_events(timeline: DataFrame, bucket_hours: float = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def timeline_next_events(timeline: DataFrame) -> DataFrame:
     """Each event with the kind and time of the patient's next two events."""
-    out = next_events(timeline, ["kind", "event_ts"], steps=2, bucket_hours=bucket_hours,
-                      prefix=["next", "second"])
+    out = next_events(timeline, ["kind", "event_ts"], steps=2, prefix=["next", "second"])
     return out.select(
         "mrn", "event_ts", "kind",
         "next_kind", F.col("next_event_ts").alias("next_ts"),
@@ -93,7 +91,6 @@ def screen_intervals(
     onsets: DataFrame,
     censor_at_onset: bool = False,
     gap_hours: float = SCREEN_GAP_HOURS,
-    bucket_hours: float = DEFAULT_BUCKET_HOURS,
 ) -> DataFrame:
     """Transfusions directly followed by two screens, each step more than
     ``gap_hours``, on the timelines of follow-up patients.
@@ -117,7 +114,7 @@ def screen_intervals(
         timeline = timeline.join(cut, "mrn", "left").where(
             (F.col("kind") == ONSET) | F.col("_cut").isNull() | (F.col("event_ts") <= F.col("_cut"))
         ).drop("_cut")
-    nxt = next_events(timeline, ["kind", "event_ts"], steps=2, bucket_hours=bucket_hours)
+    nxt = next_events(timeline, ["kind", "event_ts"], steps=2)
     match = nxt.where(
         (F.col("kind") == TRANSFUSION)
         & (F.col("next1_kind") == SCREEN)
@@ -136,11 +133,11 @@ def screen_intervals(
     )
 
 
-def prior_rbc_before_screen(screen_orders: DataFrame, transfusions: DataFrame, gap_hours: float = SCREEN_GAP_HOURS,
-                            bucket_hours: float = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def prior_rbc_before_screen(screen_orders: DataFrame, transfusions: DataFrame,
+                            gap_hours: float = SCREEN_GAP_HOURS) -> DataFrame:
     """For each screen, the latest red-cell unit more than ``gap_hours`` before it."""
     screens = ordered_screens(screen_orders).select("mrn", "ord_ts", "status")
-    found = count_and_latest_before(screens, rbc_units(transfusions), gap_hours, bucket_hours=bucket_hours)
+    found = count_and_latest_before(screens, rbc_units(transfusions), gap_hours)
     return found.select(
         "mrn", "ord_ts", "status",
         F.col("latest_before").alias("exposure_ts"),

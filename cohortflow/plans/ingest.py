@@ -7,6 +7,7 @@ happen in ``write_ingested``.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -18,7 +19,9 @@ from cohortflow.functions.times import is_missing_text, parse_text_date, parse_t
 from cohortflow.plans.markers import flag_violations, long_reviews
 from cohortflow.plans.prepare import typed_admissions, typed_screens
 from cohortflow.sources.extracts import TIME_COLUMNS
-from cohortflow.sources.tables import write_table
+from cohortflow.sources.tables import replace_table
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -72,10 +75,30 @@ def ingest_antibody_findings(findings: DataFrame) -> Ingested:
     return Ingested(typed, findings.where(F.col("mrn").isNull()))
 
 
-def write_ingested(ingested: Ingested, out_dir: str, name: str) -> str:
-    """Write the typed table and its quarantine; returns the typed table path."""
-    path = os.path.join(out_dir, name)
-    write_table(ingested.typed, path)
-    write_table(ingested.quarantine, os.path.join(out_dir, f"{name}_quarantine"))
-    return path
+@dataclass(frozen=True)
+class WrittenPaths:
+    """Where a typed table and its side table were written."""
+
+    typed: str
+    quarantine: str
+
+
+def write_ingested(ingested: Ingested, out_dir: str, name: str) -> WrittenPaths:
+    """Write the typed table and its quarantine as new versions under ``out_dir``."""
+    root = os.path.join(out_dir, name)
+    return WrittenPaths(replace_table(ingested.typed, root), replace_table(ingested.quarantine, f"{root}_quarantine"))
+
+
+class InvalidFlags(ValueError):
+    """Review flag cells hold something other than 0, 1 or nothing."""
+
 
+def report_flag_cells(quarantine: DataFrame, strict: bool = False) -> int:
+    """Log how many flag cells are outside 0, 1 and null; with ``strict`` that is an error."""
+    cells = quarantine.count()
+    if cells:
+        message = f"{cells} antibody review flag cells are outside 0, 1 and null"
+        if strict:
+            raise InvalidFlags(message)
+        logger.warning(message)
+    return cells

@@ -113,50 +113,17 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
             )
 
 
-def read_extract(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    fmt: str = "parquet",
-    schema: T.StructType | None = None,
-) -> DataFrame:
-    """Read one extract with its declared schema after checking the file's own.
-
-    ``fmt`` is ``parquet`` or ``csv``. CSV files need a header; values are
-    read as declared, ``NA`` and blank are null, and a malformed row fails the
-    read (FAILFAST) instead of being dropped.
-    """
-    declared = schema or SCHEMAS[table]
-    if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, declared, table)
-        return spark.read.schema(declared).parquet(path)
-    if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).schema
-        check_schema(T.StructType([T.StructField(f.name, S) for f in header.fields]),
-                     T.StructType([T.StructField(f.name, S) for f in declared.fields]), table)
-        return (
-            spark.read.schema(declared)
-            .option("header", True)
-            .option("nullValue", "NA")
-            .option("emptyValue", None)
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
-    raise ValueError(f"unsupported format {fmt!r}")
+def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one Parquet extract with its declared schema after checking the file's own."""
+    declared = SCHEMAS[table]
+    check_schema(spark.read.parquet(path).schema, declared, table)
+    return spark.read.schema(declared).parquet(path)
 
 
 def extract_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{table}.{fmt}")
 
 
-def load_extracts(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Iterable[str] = tuple(SCHEMAS),
-    fmt: str = "parquet",
-) -> dict[str, DataFrame]:
+def load_extracts(spark: SparkSession, data_dir: str, tables: Iterable[str] = tuple(SCHEMAS)) -> dict[str, DataFrame]:
     """Read the named extracts from one folder, each checked against its schema."""
-    return {t: read_extract(spark, extract_path(data_dir, t, fmt), t, fmt) for t in tables}
+    return {t: read_extract(spark, extract_path(data_dir, t), t) for t in tables}

@@ -1,10 +1,9 @@
-"""Result sinks: whole-table writes and a keyed table that takes upserts.
+"""Result tables that reruns and updates replace without touching what is there.
 
-``write_table`` writes a table whole and never replaces one that exists, so a
-rerun takes a new folder. ``KeyedTable`` keeps snapshots in numbered version folders
-and commits a version by writing it completely before anyone reads it: a
-reader always takes the highest version that has Spark's ``_SUCCESS``
-marker, so a crash mid-write leaves the previous version in force.
+A table is a folder of numbered versions. A version counts once Spark has put
+its ``_SUCCESS`` marker beside the data, and readers take the highest one that
+counts: a write that breaks off leaves the version before in force, and
+nothing that someone may still be reading is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -19,12 +18,6 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^v=(\d{8})$")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to ``path``; fails if something is there already."""
-    df.write.format(fmt).save(path)
-    return path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,41 +43,54 @@ def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int
     return sorted(found)
 
 
+def version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"v={version:08d}")
+
+
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the version in force, None if no write has finished yet."""
+    versions = _versions(spark, root)
+    return version_path(root, versions[-1]) if versions else None
+
+
+def replace_table(df: DataFrame, root: str) -> str:
+    """Write ``df`` whole as the next version of the table ``root``; returns the version's folder.
+
+    Of two writers at the same time, one fails: they never share a version.
+    """
+    path = version_path(root, max(_versions(df.sparkSession, root, complete=False), default=0) + 1)
+    df.write.parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The version in force of a table written by ``replace_table``."""
+    path = current_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"{root} holds no finished version")
+    return spark.read.parquet(path)
+
+
 class KeyedTable:
     """A Parquet table with a key, updated by merging batches into new versions."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
         self.spark, self.root, self.keys, self.schema = spark, root, list(keys), schema
 
-    def current_version(self) -> int | None:
-        versions = _versions(self.spark, self.root)
-        return versions[-1] if versions else None
-
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+        path = current_path(self.spark, self.root)
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={v:08d}"))
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def _commit(self, df: DataFrame) -> int:
-        v = max(_versions(self.spark, self.root, complete=False), default=0) + 1
-        write_table(df, os.path.join(self.root, f"v={v:08d}"))
-        return v
-
-    def upsert(self, updates: DataFrame) -> int:
+    def upsert(self, updates: DataFrame) -> None:
         """Replace rows whose key appears in ``updates`` and add new keys.
 
-        ``updates`` must hold at most one row per key. Returns the new version.
+        ``updates`` must hold at most one row per key.
         """
         kept = _anti_null_safe(self.read(), updates.select(*self.keys), self.keys)
         cols = [c.split()[0] for c in self.schema.split(", ")]
-        return self._commit(kept.select(*cols).unionByName(updates.select(*cols)))
-
-    def insert_new(self, rows: DataFrame) -> int:
-        """Add rows whose full value is not yet in the table (no repeats)."""
-        cols = [c.split()[0] for c in self.schema.split(", ")]
-        fresh = _anti_null_safe(rows.select(*cols).distinct(), self.read(), cols)
-        return self._commit(self.read().unionByName(fresh))
+        replace_table(kept.select(*cols).unionByName(updates.select(*cols)), self.root)
 
 
 def _anti_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,4 +101,3 @@ def _anti_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     return left.join(r, cond, "left_anti")
-

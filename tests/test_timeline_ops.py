@@ -1,6 +1,6 @@
-"""Bucketed per-patient operators against brute-force pair loops on small made-up rows.
+"""Per-patient operators against brute-force pair loops on small made-up rows.
 
-Tiny buckets force the cross-bucket paths; the rows include equal times, null
+Tiny slices and buckets force the paths across their edges; the rows include equal times, null
 keys and times, and one patient holding most of the events.
 """
 
@@ -12,7 +12,7 @@ import random
 import pytest
 
 from cohortflow.operators.intervals import DISCHARGE, LAST, STRICT, interval_join
-from cohortflow.operators.timeline import count_pairs_before
+from cohortflow.operators.timeline import count_and_latest_before, count_pairs_before, next_events, sliced
 
 BASE = dt.datetime(2017, 1, 1)
 
@@ -33,13 +33,16 @@ def made_up_events(seed: int, n: int):
     return rows
 
 
-@pytest.mark.parametrize("bucket_hours", [1.0, 24.0, 1e6])
-def test_count_pairs_before_matches_brute_force(spark, bucket_hours):
+SLICES = [1, 7, 60]
+
+
+@pytest.mark.parametrize("slices", SLICES)
+def test_count_pairs_before_matches_brute_force(spark, slices):
     events = made_up_events(1, 60)
     targets = made_up_events(2, 40)
     ev = spark.createDataFrame(events, "mrn long, ts timestamp_ntz")
     tg = spark.createDataFrame(targets, "mrn long, ord_ts timestamp_ntz")
-    got = {r["mrn"]: r["pairs"] for r in count_pairs_before(tg, ev, 12.0, bucket_hours=bucket_hours).collect()}
+    got = {r["mrn"]: r["pairs"] for r in count_pairs_before(tg, ev, 12.0, slices=slices).collect()}
     want: dict[int, int] = {}
     for k, t in targets:
         for k2, e in events:
@@ -94,15 +97,33 @@ def test_interval_join_matches_brute_force(spark, bucket_hours):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("bucket_hours", [1.0, 5.0, 1e6])
-def test_next_events_matches_brute_force(spark, bucket_hours):
-    from cohortflow.operators.timeline import next_events
+@pytest.mark.parametrize("slices", SLICES)
+def test_latest_before_matches_brute_force(spark, slices):
+    events, targets = made_up_events(4, 60), made_up_events(5, 40)
+    ev = spark.createDataFrame(events, "mrn long, ts timestamp_ntz")
+    tg = spark.createDataFrame(targets, "mrn long, ord_ts timestamp_ntz")
+    got = sorted(map(tuple, count_and_latest_before(tg, ev, 12.0, slices=slices).collect()), key=str)
+    want = []
+    for k, t in targets:
+        before = [e for k2, e in events if k == k2 and t is not None and e is not None and e + dt.timedelta(hours=12) < t]
+        want.append((k, t, len(before), max(before, default=None)))
+    assert got == sorted(want, key=str)
+
+
+def test_a_busy_week_of_one_patient_is_cut_into_equal_slices(spark):
+    week = [(1, ts(i / 60)) for i in range(9000)] + [(k, ts(5.0)) for k in range(2, 1000)]
+    rows = sliced(spark.createDataFrame(week, "mrn long, ts timestamp_ntz"), ["mrn", "ts"], 10)
+    largest = rows.groupBy("mrn", "_slice").count().agg({"count": "max"}).first()[0]
+    assert largest < 2 * len(week) / 10
+
 
+@pytest.mark.parametrize("slices", SLICES)
+def test_next_events_matches_brute_force(spark, slices):
     rng = random.Random(11)
     rows, seen = [], set()
     for i in range(120):
         key = rng.choice([1, 1, 1, 1, 2, 3, None])
-        # Sparse times leave many empty buckets between events.
+        # Sparse times, so that slices cover very different spans.
         hours = rng.choice([None, float(rng.randint(0, 40)), float(rng.randint(0, 40) * 7)])
         rank = rng.randint(1, 3)
         # Equal (time, rank) pairs have no defined order; keep the order total.
@@ -112,7 +133,7 @@ def test_next_events_matches_brute_force(spark, bucket_hours):
         rows.append((key, f"e{i}", ts(hours), rank))
     df = spark.createDataFrame(rows, "mrn long, name string, event_ts timestamp_ntz, kind_rank int")
     timeline = df.where("event_ts IS NOT NULL")
-    out = next_events(timeline, ["name", "event_ts"], steps=2, bucket_hours=bucket_hours)
+    out = next_events(timeline, ["name", "event_ts"], steps=2, slices=slices)
     got = {r["name"]: (r["next1_event_ts"], r["next2_event_ts"], r["next1_name"], r["next2_name"]) for r in out.collect()}
 
     by_key: dict = {}

@@ -9,18 +9,21 @@ from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.tokens import CACHED_PIECES, groups_by_size
+from cohortflow.llm.tokens import groups_by_size
 
 #: How sentencepiece writes a space inside pieces.
 SPACE = "▁"
 #: A space after another character and before the next word.
 GAP = re.compile(f"(?<=[^ {SPACE}]) (?=.)", re.DOTALL)
 
+#: Words that a task remembers, and rows whose texts it holds at a time.
+CACHED_WORDS = 250_000
+BLOCK_ROWS = 500
+
 SCHEMA = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
 
 
@@ -92,7 +95,7 @@ class PieceEncoder:
         """For each text, rows of id, first byte and end for its pieces and the end id."""
         for group in groups_by_size(texts):
             parts = list(map(self.words, group))
-            if len(self.cache) > CACHED_PIECES:
+            if len(self.cache) > CACHED_WORDS:
                 self.cache.clear()
             new = list(set().union(*parts).difference(self.cache))
             found = dict(zip(new, map(self.align, new, self.model.encode(new, num_threads=1)), strict=True))
@@ -124,13 +127,14 @@ def encoder_for(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """Rows ``(doc_id, ids, starts, ends)``, one per row of ``docs``.
 
     ``ids`` are those of the sentencepiece library for the whole text, with an
     end id. Bytes ``starts[i]`` to ``ends[i]`` of the text in UTF-8 became piece
     ``i``; the spans follow each other and only the end id and all but the last
-    of a character's byte pieces have empty ones.
+    of a character's byte pieces have empty ones. With ``decode``, a column
+    ``decoded`` holds the text that the library makes of the ids again.
 
     A null text counts as empty and has the end id alone. Very long texts are
     encoded whole, and results leave a task in groups of about a megabyte of
@@ -141,25 +145,18 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(model_path)
         for batch in batches:
-            keys, texts, at = batch.column(0), batch.column(1).to_pylist(), 0
-            for group in groups_by_size(texts):
-                pieces = list(encoder(group))
-                edges = pa.array(np.cumsum([0, *map(len, pieces)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(edges, column) for column in np.concatenate(pieces).T.copy()]
-                yield pa.RecordBatch.from_arrays([keys.slice(at, len(group)), *lists], ["doc_id", "ids", "starts", "ends"])
-                at += len(group)
-
+            for block in (batch.slice(at, BLOCK_ROWS) for at in range(0, batch.num_rows, BLOCK_ROWS)):
+                at = 0
+                for group in groups_by_size(block.column(1).to_pylist()):
+                    pieces = list(encoder(group))
+                    edges = pa.array(np.cumsum([0, *map(len, pieces)]), pa.int32())
+                    columns = [pa.ListArray.from_arrays(edges, column) for column in np.concatenate(pieces).T.copy()]
+                    if decode:
+                        columns.append(pa.array([encoder.model.decode(found[:, 0].tolist()) for found in pieces], pa.string()))
+                    yield pa.RecordBatch.from_arrays([block.column(0).slice(at, len(group)), *columns], names)
+                    at += len(group)
+
+    schema = SCHEMA + ", decoded string" if decode else SCHEMA
+    names = [column.split()[0] for column in schema.split(", ")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, SCHEMA)
-
-
-def decoded_text(ids: Column, model_path: str) -> Column:
-    """The text that the library's ``decode`` makes of a list of ids."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder_for(model_path).model
-        for lists in batches:
-            yield pd.Series([model.decode(row.tolist()) for row in lists], dtype="object")
-
-    return decode(ids)
+    return texts.mapInArrow(encode, schema)

@@ -87,13 +87,12 @@ def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text that they decode to, as digests."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode_pieces(table(spark, data_dir, "documents"), model)
+    encoded = pieces.encode_pieces(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

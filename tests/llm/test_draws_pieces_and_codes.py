@@ -99,8 +99,7 @@ def test_piece_ids_spans_and_decoding_match_the_library(docs, texts):
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    encoded = pieces.encode_pieces(docs, MODEL).withColumn("decoded", pieces.decoded_text(F.col("ids"), MODEL))
-    got = sorted((list(row) for row in encoded.collect()), key=str)
+    got = sorted((list(row) for row in pieces.encode_pieces(docs, MODEL, decode=True).collect()), key=str)
     want = []
     for i, text in texts:
         text, ids = text or "", model.encode(text or "", add_eos=True)

@@ -15,12 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.plans import audit, cohort, exposure, followup, ingest, markers, onsets, tables
+from cohortflow.plans import audit, cohort, exposure, followup, ingest, markers, onsets, release, tables, trace
 from cohortflow.plans.cohort import REPORT_RULES, SCRIPT_RULES
 from cohortflow.session import work_folder
 from cohortflow.sources.csv_files import column_report, read_csv_extract
 from cohortflow.sources.extracts import EXTRACT_TABLES, extract_path, load_extracts
-from cohortflow.sources.tables import KeyedTable, replace_table
+from cohortflow.sources.tables import KeyedTable, current_path, read_table, replace_table
 from cohortflow.streaming import jobs as streams
 from cohortflow.streaming.sources import read_stream
 
@@ -231,6 +231,18 @@ def timeline_next_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.timeline_next_events(subject_timeline(spark, data_dir))
 
 
+def subject_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every follow-up interval, transfusion, review and screen order of the patients in ``trace_requests``."""
+    names = ("admissions", "transfusions", "screen_orders", "antibody_reviews")
+    t = _load(spark, data_dir, "trace_requests", *names)
+    # All four are per patient, so the others can go before any matching.
+    mine = {name: trace.requested_rows(t[name], t["trace_requests"]) for name in names}
+    intervals = followup.screen_intervals(
+        _eligible(mine), mine["screen_orders"], mine["transfusions"], onsets.first_onset(mine["antibody_reviews"])
+    )
+    return trace.subject_trace(intervals, mine["transfusions"], mine["antibody_reviews"], mine["screen_orders"])
+
+
 # Antibody reviews and findings
 
 def outcome_burden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,6 +545,22 @@ def table_2_and_figures_run(spark: SparkSession, data_dir: str, out_dir: str | N
     return _written_counts(spark, outputs)
 
 
+def deidentified_release(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         key_dir: str | None = None) -> DataFrame:
+    """Write the five patient tables for sharing and return their timeline.
+
+    ``key_dir`` holds the secret key; it is made there if it has none yet and
+    must not lie where the release goes.
+    """
+    root = out_dir or work_folder(spark, "release")
+    key_dir = key_dir or work_folder(spark, "release_key")
+    if current_path(spark, key_dir) is None:
+        replace_table(release.new_key(spark), key_dir)
+    tables_out = release.released_extracts(_load(spark, data_dir, *EXTRACT_TABLES), read_table(spark, key_dir))
+    written = {name: replace_table(rows, os.path.join(root, name)) for name, rows in tables_out.items()}
+    return release.released_timeline({name: spark.read.parquet(path) for name, path in written.items()})
+
+
 # Streams over the extract folder (each file is one arrival)
 
 def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:

@@ -1,13 +1,11 @@
 """Descriptive statistics and hypothesis tests built from aggregates.
 
 Exact quantiles, trimmed means, MADs and Kruskal-Wallis mid-ranks all need
-the rank of each value inside its group. ``value_ranks`` computes it without
-an unpartitioned window and without holding a group in one task: values are
-first reduced to (value, count), cut into value buckets by approximate
-quantile edges, ranked inside each (group, bucket) and offset by the running
-totals of the small per-bucket table. Every step is a shuffle of
-pre-aggregated rows keyed by group *and* bucket, so one huge group still
-spreads over many tasks.
+the rank of each value inside its group. Values are first reduced to (value,
+count), sorted and cut into slices of about equal count, ranked inside each
+(group, slice) and offset by the running totals of the small per-slice table.
+Slices follow the data, so one huge group spreads over as many tasks as it
+needs.
 
 Quantiles interpolate linearly between order statistics (Hyndman and Fan
 type 7). Tests return null when fewer than two groups or levels remain or a
@@ -23,10 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators.relational import attach_global
+from cohortflow.operators.slices import sliced
 from cohortflow.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
-DEFAULT_BUCKETS = 64
 # Scale factor that makes the MAD consistent with the normal sd.
 MAD_SCALE = 1.4826
 TRIM_FRACTION = 0.1
@@ -47,37 +45,25 @@ def value_counts(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataF
     )
 
 
-def value_ranks(counts: DataFrame, value: str, groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def value_ranks(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``below`` (values strictly smaller in the group) and ``n`` (group size).
 
-    ``counts`` holds distinct (groups, value) rows with a count ``cnt``.
+    ``rows`` holds distinct (groups, value) rows with a count ``cnt``, sliced by
+    groups and value.
     """
     groups = list(groups)
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, 1000).alias("_edges")
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = rows.groupBy(*groups, "_slice").agg(F.sum("cnt").alias("_in_slice")).select(
+        *groups, "_slice",
+        F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_in_slice").over(Window.partitionBy(*groups)).alias("n"),
     )
-    v = F.col(value)
-    bucketed = _join_groups(counts, edges, groups).withColumn(
-        "_bucket", F.size(F.filter("_edges", lambda e: e < v))
-    ).drop("_edges")
-    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
-    order = Window.partitionBy(*groups).orderBy("_bucket")
-    per_bucket = per_bucket.select(
-        *groups,
-        "_bucket",
-        F.coalesce(
-            F.sum("_bcnt").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_bcnt").over(Window.partitionBy(*groups)).alias("n"),
-    )
-    inner = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("_before", F.coalesce(F.sum("cnt").over(inner), F.lit(0)))
+    inner = Window.partitionBy(*groups, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("_before", F.coalesce(F.sum("cnt").over(inner), F.lit(0)))
     return (
-        ranked.join(per_bucket, [*groups, "_bucket"])
-        .withColumn("below", (F.col("_offset") + F.col("_before")).cast("long"))
-        .withColumn("n", F.col("n").cast("long"))
-        .drop("_bucket", "_offset", "_before")
+        ranked.join(per_slice, [*groups, "_slice"])
+        .withColumn("below", F.col("_offset") + F.col("_before"))
+        .drop("_slice", "_offset", "_before")
     )
 
 
@@ -87,8 +73,10 @@ def _at_index(index: Column, value: str) -> Column:
     return F.max(F.when(hit, F.col(value)))
 
 
-def quantiles_from_ranks(ranked: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Type-7 quantiles per group from ``value_ranks`` output."""
+def quantiles_from_ranks(ranked: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float],
+                         names: Sequence[str], also: dict[str, Column] | None = None) -> DataFrame:
+    """Type-7 quantiles per group from ranked values, and ``also`` other aggregates of the same rows by name."""
+    also = also or {}
     h = {p: (F.col("n") - 1) * F.lit(p) for p in probs}
     aggs = []
     for p, name in zip(probs, names):
@@ -99,32 +87,24 @@ def quantiles_from_ranks(ranked: DataFrame, value: str, groups: Sequence[str], p
             _at_index(hi, value).alias(f"_{name}_hi"),
             F.first(h[p] - lo).alias(f"_{name}_frac"),
         ]
-    out = ranked.groupBy(*groups).agg(*aggs)
-    cols = [*groups]
+    out = ranked.groupBy(*groups).agg(*aggs, *[agg.alias(name) for name, agg in also.items()])
+    cols = [*groups, *also]
     for name in names:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
         cols.append((lo.cast("double") + frac * (hi.cast("double") - lo.cast("double"))).alias(name))
     return out.select(*cols)
 
 
-def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str] = (), probs: Sequence[float] = QUARTILES,
-                    names: Sequence[str] = ("q1", "median", "q3"), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group (nulls skipped)."""
-    ranked = value_ranks(value_counts(df, value, groups), value, groups, buckets)
-    return quantiles_from_ranks(ranked, value, groups, probs, names)
-
-
 def profile(df: DataFrame, value: str, groups: Sequence[str] = (), with_range: bool = True) -> DataFrame:
     """mean, q1, median, q3, max, min, (range) over non-null values and
     ``n`` = all rows including nulls, per group.
 
     The input is reduced once to (groups, value, count), nulls included, and
-    that table is written so that the moment and rank passes read it instead
-    of recomputing the input. Groups with no non-null value keep a row with
+    that table is written in slices, which the moment and rank passes read. Groups with no non-null value keep a row with
     null statistics.
     """
     groups = list(groups)
-    counts = materialize(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")))
+    counts = sliced(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")), [*groups, value])
     v = F.col(value).cast("double")
     moments = counts.groupBy(*groups).agg(
         (F.sum(v * F.col("cnt")) / F.sum(F.when(v.isNotNull(), F.col("cnt")))).alias("mean"),
@@ -143,7 +123,7 @@ def profile(df: DataFrame, value: str, groups: Sequence[str] = (), with_range: b
     return out.select(*cols, "n")
 
 
-def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def describe_extended(df: DataFrame, value: str) -> DataFrame:
     """One-row extended description of a column (nulls skipped, n = non-null).
 
     mean, sample sd, median, 10% trimmed mean, MAD (scaled by 1.4826), min,
@@ -154,7 +134,7 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
     once and no pass holds the values in one task.
     """
     x = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("x"))
-    counts = materialize(value_counts(x, "x"))
+    counts = sliced(value_counts(x, "x"), ["x"])
     c = F.col("cnt")
     first = counts.agg(
         F.sum(c).alias("n"),
@@ -168,7 +148,7 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
         F.sum(c * F.pow(dev, 3)).alias("_s3"),
         F.sum(c * F.pow(dev, 4)).alias("_s4"),
     )
-    ranked = value_ranks(counts, "x", (), buckets)
+    ranked = value_ranks(counts, "x")
     median = quantiles_from_ranks(ranked, "x", (), [0.5], ["median"])
     k = F.floor(F.col("n") * F.lit(TRIM_FRACTION))
     keep_hi = F.col("n") - k
@@ -182,7 +162,7 @@ def describe_extended(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS)
         .groupBy("dev")
         .agg(F.sum("cnt").alias("cnt"))
     )
-    mad = quantiles_from_ranks(value_ranks(deviations, "dev", (), buckets), "dev", (), [0.5], ["_mad"])
+    mad = quantiles_from_ranks(value_ranks(sliced(deviations, ["dev"]), "dev"), "dev", (), [0.5], ["_mad"])
     out = first
     for part in (central, median, trimmed, mad):
         out = attach_global(out, part)
@@ -272,38 +252,60 @@ def anova_test(df: DataFrame, value: str, stratum: str, groups: Sequence[str] =
     )
 
 
-def kruskal_test(df: DataFrame, value: str, stratum: str, groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Tie-corrected Kruskal-Wallis test of ``value`` across ``stratum`` per group.
+def strata_ranks(df: DataFrame, value: str, stratum: str, groups: Sequence[str] = (),
+                 probs: Sequence[float] = QUARTILES, names: Sequence[str] = ("q1", "median", "q3")) -> DataFrame:
+    """Per group and stratum, quantiles of ``value`` and what the rank test needs, from one rank table.
 
-    Returns groups, statistic, df, p_value.
+    Returns groups, stratum, ``_ng`` (values), ``_ranks`` (sum of their
+    mid-ranks in the whole group), ``_ties`` and the quantiles. Null values and
+    strata take no part.
     """
     groups = list(groups)
     clean = df.where(F.col(value).isNotNull() & F.col(stratum).isNotNull())
-    cell = materialize(clean.groupBy(*groups, stratum, value).agg(F.count(F.lit(1)).alias("_c")))
-    totals = cell.groupBy(*groups, value).agg(F.sum("_c").alias("cnt"))
-    ranked = value_ranks(totals, value, groups, buckets).withColumn(
-        "_midrank", F.col("below") + (F.col("cnt") + 1) / 2.0
-    )
-    ties = ranked.groupBy(*groups).agg(
-        F.first("n").alias("_total"),
-        F.sum(F.pow(F.col("cnt").cast("double"), 3) - F.col("cnt")).alias("_ties"),
+    # Equal values share a slice whatever their stratum, so ties are complete there.
+    rows = sliced(clean.groupBy(*groups, stratum, value).agg(F.count(F.lit(1)).alias("cnt")), [*groups, value])
+
+    def offsets(keys: list[str], prefix: str) -> list[Column]:
+        earlier = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+        return [
+            F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)).alias(f"{prefix}offset"),
+            F.sum("_in_slice").over(Window.partitionBy(*keys)).alias(f"{prefix}n"),
+        ]
+
+    per_slice = rows.groupBy(*groups, stratum, "_slice").agg(F.sum("cnt").alias("_in_slice")).select(
+        *groups, stratum, "_slice", *offsets([*groups, stratum], ""), *offsets(groups, "_all_")
     )
-    rank_sums = (
-        cell.join(ranked.select(*groups, value, "_midrank"), [*groups, value])
-        .groupBy(*groups, stratum)
-        .agg(F.sum(F.col("_c") * F.col("_midrank")).alias("_R"), F.sum("_c").alias("_ng"))
+    own = Window.partitionBy(*groups, "_slice", stratum).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    equal = F.sum("cnt").over(Window.partitionBy(*groups, "_slice", value))
+    upto = F.sum("cnt").over(Window.partitionBy(*groups, "_slice").orderBy(value))
+    ranked = (
+        rows.select("*", F.coalesce(F.sum("cnt").over(own), F.lit(0)).alias("_before"), equal.alias("_equal"), upto.alias("_upto"))
+        .join(per_slice, [*groups, stratum, "_slice"])
+        .withColumn("below", F.col("offset") + F.col("_before"))
     )
-    h_parts = rank_sums.groupBy(*groups).agg(
-        F.sum(F.pow("_R", 2) / F.col("_ng")).alias("_sr"),
+    tied = F.col("_equal").cast("double")
+    midrank = F.col("_all_offset") + F.col("_upto") - (tied - 1) / 2
+    return quantiles_from_ranks(ranked, value, [*groups, stratum], probs, names, also={
+        "_ng": F.sum("cnt"),
+        "_ranks": F.sum(F.col("cnt") * midrank),
+        "_ties": F.sum(F.col("cnt") * (tied * tied - 1)),
+    })
+
+
+def kruskal_from_ranks(ranks: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The Kruskal-Wallis test from ``strata_ranks``: groups, statistic, df, p_value."""
+    parts = ranks.groupBy(*groups).agg(
+        F.sum(F.pow("_ranks", 2) / F.col("_ng")).alias("_sr"),
         F.count(F.lit(1)).alias("_k"),
+        F.sum("_ng").cast("double").alias("_total"),
+        F.sum("_ties").alias("_ties"),
     )
-    out = h_parts.join(ties, groups) if groups else attach_global(h_parts, ties)
-    N = F.col("_total").cast("double")
-    correction = 1 - F.col("_ties") / (F.pow(N, 3) - N)
-    ok = (F.col("_k") >= 2) & (N > 1) & (correction > 0)
-    h = F.when(ok, (F.lit(12.0) / (N * (N + 1)) * F.col("_sr") - 3 * (N + 1)) / correction)
+    n = F.col("_total")
+    correction = 1 - F.col("_ties") / (F.pow(n, 3) - n)
+    ok = (F.col("_k") >= 2) & (n > 1) & (correction > 0)
+    h = F.when(ok, (F.lit(12.0) / (n * (n + 1)) * F.col("_sr") - 3 * (n + 1)) / correction)
     dof = (F.col("_k") - 1).cast("double")
-    return out.select(
+    return parts.select(
         *groups,
         h.alias("statistic"),
         F.when(ok, dof).alias("df"),
@@ -311,6 +313,14 @@ def kruskal_test(df: DataFrame, value: str, stratum: str, groups: Sequence[str]
     )
 
 
+def kruskal_test(df: DataFrame, value: str, stratum: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Tie-corrected Kruskal-Wallis test of ``value`` across ``stratum`` per group.
+
+    Returns groups, statistic, df, p_value.
+    """
+    return kruskal_from_ranks(strata_ranks(df, value, stratum, groups, (), ()), groups)
+
+
 def chi_square_test(cells: DataFrame, row: str, column: str, count: str = "n", groups: Sequence[str] = (), yates: bool = True) -> DataFrame:
     """Pearson chi-square over a contingency table given as counted cells.
 
@@ -318,52 +328,39 @@ def chi_square_test(cells: DataFrame, row: str, column: str, count: str = "n", g
     absent cells are zeros. With ``yates`` a 2x2 table uses the continuity
     correction min(0.5, |O - E|). Returns groups, statistic, df, p_value.
 
-    No grid of all row and column levels is built: since the expected counts
-    of a table add up to its total N, the statistic is sum(O^2 / E) - N over
-    the observed cells alone. In the corrected 2x2 case the absent cells are
-    added as the four-cell sum over the two row and two column totals (their
-    min and max) minus the same sum over the observed cells.
+    Observed cells add (O - E)^2 / E each. No grid of all levels is built for
+    the absent ones: a row's absent cells add their expected counts, which
+    follow from the column totals that the row does not reach. Totals are whole
+    numbers up to that point, so no digits cancel at large counts.
     """
     groups = list(groups)
-    obs = materialize(cells.groupBy(*groups, row, column).agg(F.sum(count).cast("double").alias("_o")))
+    obs = materialize(cells.groupBy(*groups, row, column).agg(F.sum(count).cast("long").alias("_o")))
     rows = obs.groupBy(*groups, row).agg(F.sum("_o").alias("_rt"))
     cols = obs.groupBy(*groups, column).agg(F.sum("_o").alias("_ct"))
-    row_dims = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_r"), F.sum("_rt").alias("_total"),
-        F.min("_rt").alias("_rmin"), F.max("_rt").alias("_rmax"),
-    )
-    col_dims = cols.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_ct").alias("_cmin"), F.max("_ct").alias("_cmax"),
-    )
+    row_dims = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_r"), F.sum("_rt").alias("_total"))
+    col_dims = cols.groupBy(*groups).agg(F.count(F.lit(1)).alias("_c"))
     dims = _join_groups(row_dims, col_dims, groups)
     full = _join_groups(obs.join(rows, [*groups, row]).join(cols, [*groups, column]), dims, groups)
-    n = F.col("_total")
-
-    def corrected(o: Column, e: Column) -> Column:
-        diff = F.abs(o - e)
-        return F.pow(diff - F.least(F.lit(0.5), diff), 2) / e
-
-    e = F.col("_rt") * F.col("_ct") / n
-    stat = full.groupBy(*groups).agg(
-        F.sum(F.pow(F.col("_o"), 2) / e).alias("_plain"),
-        F.sum(corrected(F.col("_o"), e)).alias("_corr_obs"),
-        F.sum(corrected(F.lit(0.0), e)).alias("_zero_obs"),
-        F.first("_r").alias("_r"),
-        F.first("_c").alias("_c"),
-        F.first("_total").alias("_total"),
-        F.first("_rmin").alias("_rmin"), F.first("_rmax").alias("_rmax"),
-        F.first("_cmin").alias("_cmin"), F.first("_cmax").alias("_cmax"),
+    two_by_two = F.lit(yates) & (F.col("_r") == 2) & (F.col("_c") == 2)
+    shape = ["_r", "_c", "_total", "_rt"]
+
+    def part(difference: Column, expected: Column) -> Column:
+        """(O - E)^2 / E from |O - E|, corrected in a 2x2 table."""
+        corrected = F.when(two_by_two, difference - F.least(F.lit(0.5), difference)).otherwise(difference)
+        return corrected * corrected / expected
+
+    share = F.col("_rt") / F.col("_total")
+    expected = share * F.col("_ct")
+    per_row = full.groupBy(*groups, row, *shape).agg(
+        F.sum(part(F.abs(F.col("_o") - expected), expected)).alias("_seen"),
+        (F.col("_total") - F.sum("_ct")).alias("_unreached"),
+    )
+    # In a 2x2 table a row misses one column at most, so its correction applies to that cell.
+    absent = share * F.col("_unreached")
+    value = F.col("_seen") + F.when(F.col("_unreached") > 0, part(absent, absent)).otherwise(0.0)
+    stat = per_row.withColumn("_value", value).groupBy(*groups).agg(
+        F.sum("_value").alias("_stat"), F.first("_r").alias("_r"), F.first("_c").alias("_c")
     )
-    zero_all = None
-    for rt in ("_rmin", "_rmax"):
-        for ct in ("_cmin", "_cmax"):
-            term = corrected(F.lit(0.0), F.col(rt) * F.col(ct) / n)
-            zero_all = term if zero_all is None else zero_all + term
-    two_by_two = (F.col("_r") == 2) & (F.col("_c") == 2)
-    value = F.when(
-        F.lit(yates) & two_by_two, F.col("_corr_obs") + zero_all - F.col("_zero_obs")
-    ).otherwise(F.col("_plain") - n)
-    stat = stat.withColumn("_stat", value)
     ok = (F.col("_r") >= 2) & (F.col("_c") >= 2)
     dof = ((F.col("_r") - 1) * (F.col("_c") - 1)).cast("double")
     s = F.when(ok, F.col("_stat"))

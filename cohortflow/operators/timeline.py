@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import shift_hours
-from cohortflow.session import materialize
+from cohortflow.operators.slices import sliced
 
 
 def time_bucket(ts: Column, bucket_hours: float) -> Column:
@@ -76,17 +76,6 @@ def event_timeline(sources: Sequence[TimelineSource], key: str = "mrn") -> DataF
     return out
 
 
-def sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
-    """``rows`` with a column ``_slice`` that cuts them, sorted by ``order``, into runs of about equal count.
-
-    Rows that are equal in all of ``order`` share a slice. Without ``slices``
-    their number follows the session's shuffle settings. The rows are written
-    once, because a second sort of the same rows could cut them elsewhere.
-    """
-    parts = [slices] if slices else []
-    return materialize(rows.repartitionByRange(*parts, *order).withColumn("_slice", F.spark_partition_id()))
-
-
 def _join_on_slice(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join a per-(key, slice) summary, treating null keys as equal."""
     r = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_slice", "_ss")

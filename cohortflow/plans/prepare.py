@@ -74,5 +74,7 @@ def rbc_units(transfusions: DataFrame) -> DataFrame:
 
 
 def onset_dates(antibody_reviews: DataFrame) -> DataFrame:
-    """Review rows with their first onset date parsed (onset_1)."""
+    """Review rows with their first onset date parsed (onset_1), which released reviews already have."""
+    if "onset_1" in antibody_reviews.columns:
+        return antibody_reviews
     return antibody_reviews.withColumn("onset_1", parse_text_date("devo_date_1"))

@@ -154,10 +154,10 @@ def baseline_table(features: DataFrame, stratum: str = "antibody") -> DataFrame:
     )
 
     skewed_all = _long_numeric(base, NONNORMAL_VARS, stratum)
-    skewed_long = skewed_all.where(F.col("value").isNotNull())
     skewed_n = skewed_all.groupBy("variable", stratum).agg(F.count("value").alias("n"))
-    skewed_q = stats.exact_quantiles(skewed_long, "value", ["variable", stratum])
-    skewed_p = stats.kruskal_test(skewed_long, "value", stratum, ["variable"]).select("variable", "p_value")
+    ranks = materialize(stats.strata_ranks(skewed_all, "value", stratum, ["variable"]))
+    skewed_q = ranks.select("variable", stratum, "median", "q1", "q3")
+    skewed_p = stats.kruskal_from_ranks(ranks, ["variable"]).select("variable", "p_value")
     skewed = (
         skewed_n.join(skewed_q, ["variable", stratum], "left")
         .join(skewed_p, "variable", "left")

@@ -62,6 +62,8 @@ ANTIGENS = _fields(
     ("in_history_sum", T.BooleanType()),
 )
 
+TRACE_REQUESTS = _fields(("mrn", L), ("reason", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "admissions": ADMISSIONS,
     "transfusions": TRANSFUSIONS,
@@ -69,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "antibody_reviews": ANTIBODY_REVIEWS,
     "antibody_findings": ANTIBODY_FINDINGS,
     "antigens": ANTIGENS,
+    "trace_requests": TRACE_REQUESTS,
 }
 
 # The five patient-level extracts (antigens is a fixed lookup).

@@ -14,7 +14,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("admissions", "transfusions", "screen_orders", "antibody_reviews", "antibody_findings", "antigens")
+TABLES = ("admissions", "transfusions", "screen_orders", "antibody_reviews", "antibody_findings", "antigens", "trace_requests")
 
 
 def data_dir(scale: str) -> str:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from cohortflow import jobs, runs_sql
-from cohortflow.plans import audit_sql, cohort_sql, exposure_sql, followup_sql, markers_sql, onsets_sql, tables_sql
+from cohortflow.plans import audit_sql, cohort_sql, exposure_sql, followup_sql, markers_sql, onsets_sql, tables_sql, trace_sql
 from cohortflow.streaming import streaming_sql
 from sqlcheck import assert_same, data_dir, duck
 
-SQL_MODULES = (audit_sql, cohort_sql, exposure_sql, followup_sql, markers_sql, onsets_sql, tables_sql, runs_sql, streaming_sql)
+SQL_MODULES = (audit_sql, cohort_sql, exposure_sql, followup_sql, markers_sql, onsets_sql, tables_sql, trace_sql, runs_sql, streaming_sql)
 
 
 def reference_sql() -> dict[str, str]:

@@ -12,7 +12,8 @@ import random
 import pytest
 
 from cohortflow.operators.intervals import DISCHARGE, LAST, STRICT, interval_join
-from cohortflow.operators.timeline import count_and_latest_before, count_pairs_before, next_events, sliced
+from cohortflow.operators.slices import sliced
+from cohortflow.operators.timeline import count_and_latest_before, count_pairs_before, next_events
 
 BASE = dt.datetime(2017, 1, 1)
 

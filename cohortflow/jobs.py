@@ -597,9 +597,8 @@ def streaming_screen_prior_exposure(spark: SparkSession, data_dir: str, out_dir:
                                     transfusion_glob: str | None = "transfusions.parquet",
                                     screen_dir: str | None = None) -> DataFrame:
     root = out_dir or work_folder(spark, "streaming_screen_prior_exposure")
-    results = streams.streaming_screen_prior_exposure(
+    return streams.streaming_screen_prior_exposure(
         read_stream(spark, screen_dir or data_dir, "screen_orders", screen_glob),
         read_stream(spark, data_dir, "transfusions", transfusion_glob),
         os.path.join(root, "log"), os.path.join(root, "results"), os.path.join(root, "checkpoint"),
-    )
-    return streams.screen_prior_result(results)
+    ).read()

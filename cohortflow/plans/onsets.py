@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.times import days_between, shift_hours
 from cohortflow.operators import stats
 from cohortflow.operators.intervals import LAST, interval_join
+from cohortflow.operators.timeline import count_and_latest_before
 from cohortflow.plans.prepare import onset_dates, rbc_units
 from cohortflow.sources.extracts import flag_columns
 
@@ -77,24 +78,11 @@ def time_to_onset(cohort: DataFrame, transfusions: DataFrame, onsets: DataFrame,
 
 def rbc_units_before_onset(transfusions: DataFrame, onsets: DataFrame) -> DataFrame:
     """Red-cell units before each onset and in total, per onset patient (0 when none)."""
-    # Units given in the same minute are counted first, so a busy patient's
-    # rows are summed before they meet in one group.
-    per = (
-        rbc_units(transfusions)
-        .groupBy("mrn", "ts")
-        .agg(F.count(F.lit(1)).alias("_units"))
-        .join(onsets.select("mrn", F.col("onset_ts").alias("_onset")), "mrn")
-        .groupBy("mrn")
-        .agg(
-            F.sum(F.when(F.col("ts") < F.col("_onset"), F.col("_units"))).alias("rbc_before"),
-            F.sum("_units").alias("rbc_total"),
-        )
-    )
-    out = onsets.join(per, "mrn", "left")
-    return out.select(
-        "mrn", "onset_ts",
-        F.coalesce(F.col("rbc_before"), F.lit(0)).cast("long").alias("rbc_before"),
-        F.coalesce(F.col("rbc_total"), F.lit(0)).cast("long").alias("rbc_total"),
+    rbc = rbc_units(transfusions).join(onsets.select("mrn"), "mrn", "left_semi")
+    before = count_and_latest_before(onsets.select("mrn", "onset_ts"), rbc, 0.0, target_ts="onset_ts")
+    totals = rbc.groupBy("mrn").agg(F.count(F.lit(1)).alias("rbc_total"))
+    return before.join(totals, "mrn", "left").select(
+        "mrn", "onset_ts", F.col("n_before").alias("rbc_before"), F.coalesce("rbc_total", F.lit(0)).alias("rbc_total")
     )
 
 

@@ -5,7 +5,8 @@ a micro-batch replayed after a restart rewrites exactly what its first run
 wrote, and the checkpoint (offsets plus aggregation state) ensures no input
 file is skipped or counted twice. Late rows are never dropped: there is no
 watermark on event time, and the state that is kept is bounded by the
-number of stays or (day, product) cells, not by the number of rows.
+number of stays or (day, product) cells, not by the number of rows. A batch
+writes the rows it changes and leaves the rest of its table alone.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from cohortflow.plans.cohort import REPORT_RULES, STAY_KEY, FeatureRules, distin
 from cohortflow.plans.followup import SCREEN_GAP_HOURS
 from cohortflow.plans.prepare import PRODUCTS, rbc_units
 from cohortflow.sources.extracts import TRANSFUSIONS
-from cohortflow.sources.tables import KeyedTable
 
 _BATCH = re.compile(r"^batch=(\d+)-(\d+)$")
 
@@ -64,22 +64,56 @@ class BatchTable:
                 found.append((int(m.group(1)), int(m.group(2)), os.path.join(self.root, m.group(0))))
         return sorted(found)
 
-    def batches(self, below: int | None = None) -> list[str]:
+    def batches(self, below: int | None = None, after: int = -1) -> dict[int, str]:
         """Each batch's folder: of repeated attempts, the last one that was written in full."""
         last = {batch: path for batch, _, path in self._attempts(complete=True)}
-        return [path for batch, path in last.items() if below is None or batch < below]
+        return {batch: path for batch, path in last.items() if batch > after and (below is None or batch < below)}
 
     def read(self, below: int | None = None) -> DataFrame:
-        paths = self.batches(below)
-        if not paths:
+        return self._read(self.batches(below))
+
+    def _read(self, batches: dict[int, str]) -> DataFrame:
+        if not batches:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*batches.values())
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = sum(batch == batch_id for batch, _, _ in self._attempts(complete=False))
         df.write.parquet(os.path.join(self.root, f"batch={batch_id}-{attempt}"))
 
 
+class LatestTable:
+    """A table of which each micro-batch replaces the keys that it brings anew.
+
+    A batch writes only its own rows; readers take each key's rows from the
+    last batch that had the key. Now and then a batch also writes all current
+    rows together, so that readers start from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, merge_every: int = 50):
+        self.keys, self.merge_every = keys, merge_every
+        self.columns = [c.split()[0] for c in schema.split(", ")]
+        self.changes = BatchTable(spark, os.path.join(root, "changes"), schema + ", batch_id bigint")
+        self.merged = BatchTable(spark, os.path.join(root, "merged"), schema + ", batch_id bigint")
+
+    def _current(self) -> DataFrame:
+        merged = self.merged.batches()
+        last = max(merged, default=-1)
+        rows = self.merged._read({k: v for k, v in merged.items() if k == last}).unionByName(
+            self.changes._read(self.changes.batches(after=last))
+        )
+        latest = rows.groupBy(*self.keys).agg(F.max("batch_id").alias("_latest"))
+        return join_null_safe(rows, latest, self.keys, "inner").where(F.col("batch_id") == F.col("_latest")).drop("_latest")
+
+    def read(self) -> DataFrame:
+        return self._current().select(*self.columns)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.changes.write(df.select(*self.columns, F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            self.merged.write(self._current(), batch_id)
+
+
 def new_rows_only(batch: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct batch rows that are not already in ``existing`` (null equals null).
 
@@ -103,13 +137,22 @@ def new_rows_only(batch: DataFrame, existing: DataFrame, columns: list[str]) ->
 
 
 def incremental_transfusion_load(stream: DataFrame, target_root: str, checkpoint: str, available_now: bool = True) -> BatchTable:
-    """Merge each micro-batch of transfusion rows into a table without repeats."""
+    """Merge each micro-batch of transfusion rows into a table without repeats.
+
+    Equal rows were documented at the same time, so a batch is compared only
+    with rows of its own span of ``recorded_ts``. Rows arrive in about that
+    order, which lets the Parquet reader pass over nearly all of the table.
+    """
     spark = stream.sparkSession
     table = BatchTable(spark, target_root, TRANSFUSION_DDL)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_rows_only(batch, table.read(below=batch_id), TRANSFUSION_COLUMNS)
-        table.write(fresh, batch_id)
+        recorded = F.col("recorded_ts")
+        first, last = batch.agg(F.min(recorded), F.max(recorded)).first()
+        # As text, the times have no zone to be converted from.
+        span = recorded.between(*[F.lit(None if at is None else str(at)).cast("timestamp_ntz") for at in (first, last)])
+        near = table.read(below=batch_id).where(span | recorded.isNull())
+        table.write(new_rows_only(batch, near, TRANSFUSION_COLUMNS), batch_id)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
     return table
@@ -118,10 +161,10 @@ def incremental_transfusion_load(stream: DataFrame, target_root: str, checkpoint
 DAILY_UNITS_DDL = "day date, content string, units bigint"
 
 
-def streaming_daily_units(stream: DataFrame, target_root: str, checkpoint: str, available_now: bool = True) -> KeyedTable:
+def streaming_daily_units(stream: DataFrame, target_root: str, checkpoint: str, available_now: bool = True) -> LatestTable:
     """Units per (calendar day of ts, exact content), late rows in their own day."""
     spark = stream.sparkSession
-    table = KeyedTable(spark, target_root, ["day", "content"], DAILY_UNITS_DDL)
+    table = LatestTable(spark, target_root, ["day", "content"], DAILY_UNITS_DDL)
     counts = (
         stream.where(F.col("ts").isNotNull())
         .groupBy(F.to_date("ts").alias("day"), "content")
@@ -129,7 +172,7 @@ def streaming_daily_units(stream: DataFrame, target_root: str, checkpoint: str,
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("day", "content", F.col("units").cast("long").alias("units")))
+        table.write(batch, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
     return table
@@ -144,7 +187,7 @@ STAY_COUNTS_DDL = (
 def streaming_stay_exposure_counts(
     stream: DataFrame, cohort: DataFrame, target_root: str, checkpoint: str,
     rules: FeatureRules = REPORT_RULES, available_now: bool = True,
-) -> KeyedTable:
+) -> LatestTable:
     """Per-stay in-window product counts kept current as transfusions arrive.
 
     The stream is joined to the static stays (a stream-static join on the
@@ -152,7 +195,7 @@ def streaming_stay_exposure_counts(
     stay; updated counts replace the stay's row in the table.
     """
     spark = stream.sparkSession
-    table = KeyedTable(spark, target_root, STAY_KEY, STAY_COUNTS_DDL)
+    table = LatestTable(spark, target_root, STAY_KEY, STAY_COUNTS_DDL)
     stays = distinct_stays(cohort)
     tx = stream.where(F.col("ts").isNotNull() & F.col("content").isin(*PRODUCTS.values())).select(
         "mrn", "content", "ts"
@@ -165,13 +208,13 @@ def streaming_stay_exposure_counts(
     ])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        table.write(batch, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
     return table
 
 
-def stay_counts_result(table: KeyedTable, cohort: DataFrame) -> DataFrame:
+def stay_counts_result(table: LatestTable, cohort: DataFrame) -> DataFrame:
     """Every distinct stay with its maintained counts, 0 where none arrived."""
     out = join_null_safe(distinct_stays(cohort), table.read(), STAY_KEY, "left")
     return out.select(*STAY_KEY, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in PRODUCTS])
@@ -184,18 +227,17 @@ EVENT_DDL = "mrn bigint, kind string, ord_ts timestamp_ntz, status string, conte
 def streaming_screen_prior_exposure(
     screens: DataFrame, transfusions: DataFrame, log_root: str, result_root: str, checkpoint: str,
     available_now: bool = True,
-) -> BatchTable:
+) -> LatestTable:
     """Latest red-cell unit more than 12 h before each screen, over two streams.
 
     Both streams are stacked into one event log (one folder per micro-batch).
     Each batch recomputes the answers of the patients it touched from their
-    whole log and writes them as that batch's result folder; a patient's
-    current answer is the one from the latest batch that touched it. A late
-    transfusion therefore revises the screens it precedes.
+    whole log, which replace the patients' earlier answers. A late transfusion
+    therefore revises the screens it precedes.
     """
     spark = screens.sparkSession
     log = BatchTable(spark, log_root, EVENT_DDL)
-    results = BatchTable(spark, result_root, PRIOR_DDL + ", batch_id bigint")
+    results = LatestTable(spark, result_root, ["mrn"], PRIOR_DDL)
     s = screens.select(
         "mrn", F.lit("screen").alias("kind"), parse_text_time("ord_dt").alias("ord_ts"), "status",
         F.lit(None).cast("string").alias("content"), F.lit(None).cast("timestamp_ntz").alias("ts"),
@@ -216,8 +258,7 @@ def streaming_screen_prior_exposure(
             "ord_ts", "status",
         )
         tx = mine.where(F.col("kind") == "transfusion").select("mrn", "content", "ts")
-        answers = _prior_from_typed(sc, tx).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        results.write(answers, batch_id)
+        results.write(_prior_from_typed(sc, tx), batch_id)
 
     _run(events.writeStream.foreachBatch(refresh), checkpoint, available_now)
     return results
@@ -229,15 +270,3 @@ def _prior_from_typed(screens: DataFrame, transfusions: DataFrame) -> DataFrame:
         "mrn", "ord_ts", "status", F.col("latest_before").alias("exposure_ts"),
         days_between("ord_ts", "latest_before").alias("days"),
     )
-
-
-def screen_prior_result(results: BatchTable) -> DataFrame:
-    """Current answers: for each patient, the rows of the latest batch that touched it."""
-    all_rows = results.read()
-    latest = all_rows.groupBy("mrn").agg(F.max("batch_id").alias("_last"))
-    return (
-        all_rows.join(latest, "mrn")
-        .where(F.col("batch_id") == F.col("_last"))
-        .select("mrn", "ord_ts", "status", "exposure_ts", "days")
-    )
-

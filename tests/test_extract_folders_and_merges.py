@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortflow import jobs
 from cohortflow.plans import markers
 from cohortflow.sources.tables import KeyedTable
-from cohortflow.streaming.jobs import BatchTable
+from cohortflow.streaming.jobs import BatchTable, LatestTable
 from sqlcheck import data_dir
 
 
@@ -66,3 +66,17 @@ def test_a_stream_takes_up_new_files_where_it_stopped(spark, tmp_path):
         loaded = jobs.incremental_transfusion_load(spark, source, out)
         found = rows(loaded)
     assert found == rows(jobs.incremental_transfusion_load(spark, data_dir("odd")))
+
+
+def test_a_batch_writes_only_what_it_changes(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), ["k"], "k long, v string", merge_every=3)
+    expected: dict = {}
+    for batch, changed in enumerate([{k: "a" for k in range(500)}, {3: "b", None: "b"}, {3: "c"}, {7: "d"}, {3: "e"}]):
+        expected |= changed
+        table.write(spark.createDataFrame(list(changed.items()), "k long, v string"), batch)
+        assert spark.read.parquet(table.changes.batches()[batch]).count() == len(changed)
+        assert rows(table.read()) == sorted(expected.items(), key=str)
+    assert list(table.merged.batches()) == [2]
+    # A batch that is replayed after a restart changes nothing.
+    table.write(spark.createDataFrame([(3, "e")], "k long, v string"), 4)
+    assert rows(table.read()) == sorted(expected.items(), key=str)

@@ -310,10 +310,22 @@ def massive_transfusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.massive_transfusions(t["transfusions"], t["antibody_reviews"])
 
 
+def _followed(t: dict[str, DataFrame]) -> DataFrame:
+    first = onsets.first_onset(t["antibody_reviews"])
+    return exposure.followed_patients(t["transfusions"], t["screen_orders"], t["antibody_reviews"], first)
+
+
 def antibody_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.antibody_free_survival(_followed(_load(spark, data_dir, "transfusions", "screen_orders", "antibody_reviews")))
+
+
+def antibody_incidence_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _load(spark, data_dir, "transfusions", "screen_orders", "antibody_reviews")
-    first = onsets.first_onset(t["antibody_reviews"])
-    return exposure.antibody_free_survival(t["transfusions"], t["screen_orders"], t["antibody_reviews"], first)
+    return exposure.antibody_incidence_by_units(_followed(t), t["transfusions"])
+
+
+def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.matched_controls(_features(spark, data_dir))
 
 
 def antibody_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +341,11 @@ def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.data_audit(t["admissions"], t["screen_orders"], t["transfusions"], first, tto)
 
 
+def record_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _load(spark, data_dir, "admissions", "transfusions", "screen_orders", "antibody_reviews")
+    return audit.record_contradictions(t["admissions"], t["transfusions"], t["screen_orders"], t["antibody_reviews"])
+
+
 def repeated_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.repeated_admissions(_load(spark, data_dir, "admissions")["admissions"])
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.relational import join_null_safe
 from cohortflow.session import materialize
 
 
@@ -24,3 +25,14 @@ def sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) ->
     """
     parts = [slices] if slices else []
     return materialize(rows.repartitionByRange(*parts, *order).withColumn("_slice", F.spark_partition_id()))
+
+
+def numbered(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str, slices: int | None = None) -> DataFrame:
+    """``rows`` with their place ``name`` (from 0) in each group by ``order``, which must tell them apart. Null groups are equal."""
+    groups = list(groups)
+    cut = sliced(rows, [*groups, *order], slices)
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy(*groups, "_slice").count().select(*groups, "_slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    inside = cut.withColumn("_place", F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order)) - 1)
+    placed = join_null_safe(inside, starts, [*groups, "_slice"], "inner")
+    return placed.select(*rows.columns, (F.col("_start") + F.col("_place")).alias(name))

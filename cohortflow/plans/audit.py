@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.times import hours_between, is_missing_text, parse_text_date, parse_text_time
+from cohortflow.functions.times import hours_between, is_missing_text, parse_text_date, parse_text_time, shift_hours
 from cohortflow.operators import stats
-from cohortflow.plans.prepare import RBC, ordered_screens
-from cohortflow.sources.extracts import DATE_COLUMNS, EXTRACT_TABLES, TIME_COLUMNS
+from cohortflow.plans.prepare import RBC, ordered_screens, typed_admissions, typed_screens
+from cohortflow.session import materialize
+from cohortflow.sources.extracts import DATE_COLUMNS, EXTRACT_TABLES, TIME_COLUMNS, flag_columns
 
 # Relative standard deviation asked of the distinct-patient sketch.
 APPROX_DISTINCT_RSD = 0.005
@@ -31,20 +32,15 @@ def data_audit(
     onset_times: DataFrame,
 ) -> DataFrame:
     """The study's checks by eye, as (check, mrn, n) rows."""
-    null_mrn = F.lit(None).cast("long").alias("mrn")
-    totals = admissions.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("mrn").alias("patients"),
-        F.max(F.col("mrn").isNull().cast("int")).alias("_has_null"),
-    )
-    stay_rows = totals.select(F.lit("stay_rows").alias("check"), null_mrn, F.col("rows").cast("long").alias("n"))
-    stay_patients = totals.select(
-        F.lit("stay_patients").alias("check"), null_mrn,
-        (F.col("patients") + F.coalesce(F.col("_has_null"), F.lit(0))).cast("long").alias("n"),
-    )
-    repeats = (
-        admissions.groupBy("mrn").agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .select(F.lit("repeat_stay_rows").alias("check"), "mrn", (F.col("_rows") - 1).cast("long").alias("n"))
+    # Rows, patients and repeats all come from the stay rows per patient, counted once.
+    per_patient = materialize(admissions.groupBy("mrn").agg(F.count(F.lit(1)).alias("_rows")))
+    totals = per_patient.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("stay_rows"), F.count(F.lit(1)).alias("stay_patients"))
+    totals = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.lit(None).cast("long").alias("mrn"), F.col(name).alias("n"))
+        for name in ("stay_rows", "stay_patients")
+    ])))
+    repeats = per_patient.where(F.col("_rows") > 1).select(
+        F.lit("repeat_stay_rows").alias("check"), "mrn", (F.col("_rows") - 1).alias("n")
     )
     completed = (
         screen_orders.where(~is_missing_text("complete_dt"))
@@ -60,7 +56,7 @@ def data_audit(
         onsets.select("mrn").join(onset_times.select("mrn"), "mrn", "left_anti")
         .select(F.lit("onset_unmatched").alias("check"), "mrn", F.lit(1).cast("long").alias("n"))
     )
-    return _union([stay_rows, stay_patients, repeats, completed, rbc, unmatched])
+    return _union([totals, repeats, completed, rbc, unmatched])
 
 
 def repeated_admissions(admissions: DataFrame) -> DataFrame:
@@ -176,3 +172,37 @@ def screen_turnaround_profile(screen_orders: DataFrame) -> DataFrame:
     )
     prof = stats.profile(done, "hours", ["ord"], with_range=False)
     return prof.select("ord", "mean", "q1", "median", "q3", "min", "max", "n")
+
+
+def record_contradictions(
+    admissions: DataFrame, transfusions: DataFrame, screen_orders: DataFrame, antibody_reviews: DataFrame
+) -> DataFrame:
+    """Per rule and patient, the rows that contradict another record or cannot be true.
+
+    A missing or unreadable value breaks no rule. A patient's death is the
+    earliest on any of the stay rows, and units given up to 12 hours after it are
+    taken for late notes.
+    """
+    stays = typed_admissions(admissions).select(
+        "mrn", "admit_ts", "discharge_ts", "death_ts", F.nullif(F.upper(F.regexp_replace("blood_type", r"\s+", "")), F.lit("")).alias("type")
+    )
+    patients = materialize(stays.groupBy("mrn").agg(F.min("death_ts").alias("death"), (F.min("type") < F.max("type")).alias("differs")))
+    deaths = patients.where(F.col("death").isNotNull()).select("mrn", "death")
+    units = transfusions.where(F.col("content").isNotNull()).groupBy("unit_no", "content", "mrn").agg(F.count(F.lit(1)).alias("rows"))
+    units = materialize(units)
+    shared = units.groupBy("unit_no", "content").agg(F.min("mrn").alias("a"), F.max("mrn").alias("b")).where("a < b")
+    formed = sum(((F.col(c) == 1).cast("int") for c in flag_columns("during")), F.lit(0))
+    one = F.lit(1).alias("rows")
+    broken = {
+        "discharged_before_admitted": stays.where("discharge_ts < admit_ts").select("mrn", one),
+        "admitted_after_death": stays.join(deaths, "mrn").where("admit_ts > death").select("mrn", one),
+        "transfused_after_death": transfusions.join(deaths, "mrn").where(F.col("ts") > shift_hours("death", 12)).select("mrn", one),
+        "completed_before_ordered": typed_screens(screen_orders).where("complete_ts < ord_ts").select("mrn", one),
+        "blood_type_differs": stays.where("type IS NOT NULL").join(patients.where("differs"), "mrn", "left_semi").select("mrn", one),
+        "unit_shared": units.join(shared, ["unit_no", "content"], "left_semi").select("mrn", "rows"),
+        "count_differs": antibody_reviews.where(F.col("dev") != formed).select("mrn", one),
+    }
+    return _union([
+        rows.groupBy("mrn").agg(F.sum("rows").alias("n")).select(F.lit(rule).alias("rule"), "mrn", "n")
+        for rule, rows in broken.items()
+    ])

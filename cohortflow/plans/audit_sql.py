@@ -86,3 +86,18 @@ SELECT mrn, CAST(repeat_no AS INTEGER) AS repeat_no,
 FROM (SELECT *, row_number() OVER (PARTITION BY mrn ORDER BY {t('admit_dt')} NULLS LAST,
     {', '.join(f'{c} NULLS LAST' for c in _STAY_COLUMNS)}) AS repeat_no FROM admissions)
 QUALIFY repeat_no > 1"""
+
+_DURING = [f"during_{i:02d}" for i in range(1, 19)]
+RECORD_CONTRADICTIONS_SQL = with_([ADM, ("dead", "SELECT mrn, min(death_ts) AS died FROM adm GROUP BY mrn"), ("typed", r"""
+SELECT mrn, nullif(upper(regexp_replace(blood_type, '\s+', '', 'g')), '') AS type FROM admissions"""), ("broken", f"""
+SELECT 'discharged_before_admitted' AS rule, mrn FROM adm WHERE discharge_ts < admit_ts
+UNION ALL SELECT 'admitted_after_death', mrn FROM adm JOIN dead USING (mrn) WHERE admit_ts > died
+UNION ALL SELECT 'transfused_after_death', mrn FROM transfusions JOIN dead USING (mrn) WHERE ts > died + INTERVAL 12 HOUR
+UNION ALL SELECT 'completed_before_ordered', mrn FROM screen_orders WHERE {t('complete_dt')} < {t('ord_dt')}
+UNION ALL SELECT 'blood_type_differs', mrn FROM typed
+WHERE type IS NOT NULL AND mrn IN (SELECT mrn FROM typed GROUP BY mrn HAVING count(DISTINCT type) > 1)
+UNION ALL SELECT 'unit_shared', mrn FROM transfusions x WHERE EXISTS (
+  SELECT 1 FROM transfusions y WHERE y.unit_no = x.unit_no AND y.content = x.content AND y.mrn <> x.mrn)
+UNION ALL SELECT 'count_differs', mrn FROM antibody_reviews
+WHERE dev <> {' + '.join(f'CAST({c} = 1 AS INTEGER)' for c in _DURING)}""")], """
+SELECT rule, mrn, count(*) AS n FROM broken GROUP BY rule, mrn""")

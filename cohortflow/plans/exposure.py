@@ -1,4 +1,4 @@
-"""What red-cell exposure leads to: massive transfusions, antibody-free survival and the antibody risk model."""
+"""What red-cell exposure leads to: massive transfusions, antibody-free survival, incidence, risk model and matched controls."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.labels import RACE_LEVELS
 from cohortflow.functions.times import MICROS_PER_DAY, days_between, shift_hours
+from cohortflow.operators.relational import join_null_safe
+from cohortflow.operators.slices import numbered
 from cohortflow.plans.onsets import ONSET_GAP_HOURS
 from cohortflow.plans.prepare import RBC, ordered_screens, rbc_units
 from cohortflow.session import materialize
@@ -17,6 +19,9 @@ from cohortflow.session import materialize
 # Red-cell units within 24 hours that make a transfusion massive.
 MASSIVE_UNITS = 10
 
+# Bins of red-cell units received so far, with the unit that opens each.
+UNIT_BINS = {"1-5": 1, "6-10": 6, "11-20": 11, ">20": 21}
+
 RISK_TERMS = ("intercept", "age", "male", "african_american", "rbc")
 RISK_SCHEMA = (
     "term string, coefficient double, std_error double, odds_ratio double, ci_low double, ci_high double, n long"
@@ -58,26 +63,33 @@ def massive_transfusions(transfusions: DataFrame, antibody_reviews: DataFrame, u
     )
 
 
-def antibody_free_survival(
+def followed_patients(
     transfusions: DataFrame, screen_orders: DataFrame, antibody_reviews: DataFrame, onsets: DataFrame
 ) -> DataFrame:
-    """Kaplan-Meier estimate of staying free of a new antibody after the first red-cell unit.
+    """Transfused patients as ``(mrn, start_ts, end_ts, event)``, from their first red-cell unit on.
 
     An onset more than 12 hours after that unit is an event. Patients without a
     new antibody are followed up to their latest screen order. An antibody
-    without a usable date, or one found earlier, leaves the patient out. One
-    row per day on which anyone's follow-up ends.
+    without a usable date, or one found earlier, leaves the patient out.
     """
     starts = rbc_units(transfusions).groupBy("mrn").agg(F.min("ts").alias("start_ts"))
     undated = patients_with_new_antibody(antibody_reviews).join(onsets, "mrn", "left_anti")
     last_screen = ordered_screens(screen_orders).groupBy("mrn").agg(F.max("ord_ts").alias("last_ts"))
     followed = starts.join(undated, "mrn", "left_anti").join(onsets, "mrn", "left").join(last_screen, "mrn", "left")
     is_event = F.col("onset_ts").isNotNull()
-    ended = followed.where(
+    return followed.where(
         F.when(is_event, F.col("onset_ts") > shift_hours("start_ts", ONSET_GAP_HOURS)).otherwise(
             F.col("last_ts") > F.col("start_ts")
         )
-    ).select(F.floor(days_between(F.coalesce("onset_ts", "last_ts"), "start_ts")).alias("day"), is_event.alias("event"))
+    ).select("mrn", "start_ts", F.coalesce("onset_ts", "last_ts").alias("end_ts"), is_event.alias("event"))
+
+
+def antibody_free_survival(followed: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of staying free of a new antibody after the first red-cell unit.
+
+    One row per day on which anyone's follow-up ends.
+    """
+    ended = followed.select(F.floor(days_between("end_ts", "start_ts")).alias("day"), "event")
     days = ended.groupBy("day").agg(F.count_if("event").alias("events"), F.count_if(~F.col("event")).alias("censored"))
     # One row per day of follow-up, whatever the number of patients.
     from_here = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -87,6 +99,58 @@ def antibody_free_survival(
     return at_risk.select("day", "at_risk", "events", "censored", survival.alias("survival"))
 
 
+def antibody_incidence_by_units(followed: DataFrame, transfusions: DataFrame) -> DataFrame:
+    """New antibodies per 1,000 patient-days, by how many red-cell units a patient has had so far.
+
+    A patient moves from bin to bin as units are given, so time before a unit
+    never counts for the bin after it. Rows scanned twice count as one unit.
+    """
+    units = transfusions.where((F.col("content") == RBC) & F.col("ts").isNotNull()).distinct().select("mrn", "ts")
+    # Only the units that open a bin matter; the limit on the number also holds before the shuffle.
+    nth = F.row_number().over(Window.partitionBy("mrn").orderBy("ts"))
+    opening = units.withColumn("nth", nth).where(F.col("nth") <= max(UNIT_BINS.values()))
+    opened = opening.groupBy("mrn").agg(*[F.max(F.when(F.col("nth") == n, F.col("ts"))).alias(label) for label, n in UNIT_BINS.items()])
+    spans = []
+    for label, following in zip(UNIT_BINS, [*list(UNIT_BINS)[1:], None]):
+        left = F.least("end_ts", F.col(f"`{following}`")) if following else F.col("end_ts")
+        entered = F.col(f"`{label}`")
+        days = F.when(entered < left, days_between(left, entered)).otherwise(0.0)
+        here = F.col("event") & (entered <= F.col("end_ts"))
+        if following:
+            here = here & F.coalesce(F.col(f"`{following}`") > F.col("end_ts"), F.lit(True))
+        spans.append(F.struct(F.lit(label).alias("bin"), days.alias("days"), here.alias("onset")))
+    per_bin = followed.join(opened, "mrn").select(F.inline(F.array(*spans))).groupBy("bin").agg(
+        F.sum("days").alias("patient_days"), F.count_if("onset").alias("onsets")
+    )
+    bins = followed.sparkSession.createDataFrame([(label,) for label in UNIT_BINS], "bin string")
+    found = bins.join(per_bin, "bin", "left").fillna({"patient_days": 0.0, "onsets": 0})
+    return found.withColumn("rate", 1000 * F.col("onsets") / F.nullif("patient_days", F.lit(0.0)))
+
+
+def matched_controls(features: DataFrame, most: int = 4) -> DataFrame:
+    """Each patient with a new antibody beside up to ``most`` without one of the same gender, race and age.
+
+    Candidates stand in an order that only their ids decide. They are dealt out
+    in rounds, one to each case, so every case has about as many as the others
+    like it; a case that gets none keeps a row.
+    """
+    alike = ["gender", "race2", "age"]
+    patients = materialize(features.groupBy("mrn").agg(
+        F.min("gender").alias("gender"), F.min("race2").alias("race2"), F.floor(F.min("age")).cast("int").alias("age"),
+        F.max("rbc").alias("rbc"), F.max(F.col("antibody") == "Anti+").alias("case"),
+    ).withColumn("drawn", F.xxhash64("mrn")))
+    cases = numbered(patients.where("case"), alike, ["mrn"], "number")
+    candidates = numbered(patients.where(~F.col("case")), alike, ["drawn", "mrn"], "turn")
+    per_kind = cases.groupBy(*alike).agg(F.count(F.lit(1)).alias("cases"))
+    dealt = join_null_safe(candidates, per_kind, alike, "inner").where(F.col("turn") < most * F.col("cases")).select(
+        *alike, (F.col("turn") % F.col("cases")).alias("number"),
+        F.col("mrn").alias("control_mrn"), F.col("rbc").alias("control_rbc"),
+    )
+    return join_null_safe(cases, dealt, [*alike, "number"], "left").select(
+        "mrn", "control_mrn", *alike, "rbc", "control_rbc"
+    )
+
+
 def antibody_risk_model(features: DataFrame) -> DataFrame:
     """Odds of a new antibody by red-cell units, adjusted for age, gender and race.
 

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.staging import staged
-from cohortflow.llm.words import shingle_rows
+from cohortflow.llm.words import shingle_rows, words_of
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+#: Items of fewer words are common phrases, whose occurrence inside a text shows nothing.
+SHORTEST = 3
 
 
 def item_shingles(items: DataFrame, width: int) -> DataFrame:
@@ -43,23 +45,32 @@ def item_sketches(shingles: DataFrame, containment: float) -> DataFrame:
     return ranked.where(F.col("rank") <= length).select("item_id", "shingle")
 
 
+def short_widths(items: DataFrame, width: int, shortest: int) -> tuple[int, ...]:
+    """The numbers of words, from ``shortest`` up to below ``width``, that some item has."""
+    n = F.size(words_of(F.col("text")))
+    found = items.select(n.alias("n")).where(F.col("n").between(shortest, width - 1)).distinct().collect()
+    return tuple(sorted(row["n"] for row in found))
+
+
 def contained_items(
     docs: DataFrame,
     items: DataFrame,
     width: int = SHINGLE_WORDS,
     containment: float = CONTAINMENT,
+    shortest: int = SHORTEST,
 ) -> DataFrame:
     """Rows ``(doc_id, item_id, n_shared, n_shingles, containment)`` for every item found.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``; other
     columns are not read. Words are compared in lower case. An item shorter
-    than ``width`` words is found only in a document that is equal to it. Null
-    and empty texts match nothing, items without an id are skipped, and rows
-    that share an id count as one text.
+    than ``width`` words is found where all its words follow each other, and one
+    shorter than ``shortest`` only in a document that is equal to it. Null and
+    empty texts match nothing, items without an id are skipped, and rows that
+    share an id count as one text. Very long texts are searched whole.
     """
     wanted = staged(item_shingles(items, width))
     sketches = staged(item_sketches(wanted, containment))
-    found = shingle_rows(docs, "doc_id", "text", width)
+    found = shingle_rows(docs, "doc_id", "text", width, short_widths(items, width, shortest))
 
     highest = sketches.agg(F.max("shingle")).scalar()
     doc_sketches = found.where(F.col("shingle") <= highest)

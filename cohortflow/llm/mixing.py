@@ -5,6 +5,10 @@ allots for certain. What is left of each source's target is filled by a
 fixed-size sample with unequal probabilities: documents are ranked by the odds
 of a random number divided by the odds of their inclusion, and the lowest
 ranks are taken until the source's words are reached.
+
+What is drawn comes down to a few rules per source, such as the last rank that
+fits. A document's copies follow from its own row and its source's rules, so
+texts are never moved to be mixed.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ MIX_SHARE = 1.5
 MAX_COPIES = 2
 #: Ranks are cut into this many slices per source, so a large source is summed by many tasks.
 SLICES = 4096
+#: A source is filled once less than this share of its target is missing.
+CLOSE_ENOUGH = 0.001
+
+RULES = "array<struct<most: bigint, first: {place}, last: {place}>>"
 
 
 def word_count(text: Column) -> Column:
@@ -63,82 +71,116 @@ def source_targets(
     )
 
 
-def taken_words(sized: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
-    """``sized`` (doc_id, source, size, preference) with ``source_size, target, copies, taken``.
+def same_source(name: str) -> Column:
+    return F.col("source").eqNullSafe(F.col(name))
+
+
+def draw_plan(sized: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Per source: ``p_source, source_size, target, usual`` (mean preference), ``certain`` copies and the words to draw."""
+    usual = sized.groupBy("source").agg(F.avg("preference").alias("usual"))
+    share = F.col("target") / F.nullif(F.col("source_size"), F.lit(0)) + 1e-12
+    certain = F.least(F.coalesce(F.floor(share), F.lit(0)), F.lit(max_copies))
+    plan = targets.withColumnRenamed("source", "p_source").join(usual, same_source("p_source")).drop("source")
+    left = F.greatest(F.round(F.col("target") - F.col("certain") * F.col("source_size")).cast("long"), F.lit(0))
+    return plan.withColumn("certain", certain.cast("int")).withColumn("rest", left)
+
 
-    ``preference`` scales a document's chance of the copy beyond the certain
-    ones against others of its source. The last rank that no longer fits is
-    replaced by the untaken document whose size comes nearest to the gap, so a
-    source's taken words end close to its target.
+def place(seed: int) -> Column:
+    """Where a document stands in its source's draw: ``(rank, doc_id, size)``.
+
+    Inclusion odds are in proportion to the preference, so their common factor
+    does not change the order within a source. A document without an id goes
+    by its size.
     """
-    per_source = sized.groupBy("source").agg(F.sum(F.col("preference") * F.col("size")).alias("preferred"))
-    plan = staged(
-        targets.withColumnRenamed("source", "t_source")
-        .join(per_source, F.col("t_source").eqNullSafe(F.col("source")))
-        .select(
-            "t_source",
-            "source_size",
-            "target",
-            "preferred",
-            F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0).alias("certain"),
-        )
-        .withColumn("rest", F.greatest(F.col("target") - F.col("certain") * F.col("source_size"), F.lit(0.0)))
-    )
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(2**52)) + 0.5) / 2.0**52
-    chance = F.col("rest") * F.col("preference") / F.nullif(F.col("preferred"), F.lit(0.0))
-    chance = F.least(F.greatest(F.coalesce(chance, F.lit(0.0)), F.lit(1e-12)), F.lit(1 - 1e-12))
-    rank = F.log(F.col("u") / (1 - F.col("u"))) - F.log(F.col("chance") / (1 - F.col("chance")))
-    # A source that is taken max_copies times has nothing left to draw, so its documents need no rank.
-    full = sized.join(plan.where(F.col("certain") >= max_copies), F.col("source").eqNullSafe(F.col("t_source")))
-    full = full.withColumn("copies", F.col("certain").cast("int"))
-    ranked = staged(
-        sized.join(plan.where(F.col("certain") < max_copies), F.col("source").eqNullSafe(F.col("t_source")))
-        .withColumn("u", uniform)
-        .withColumn("chance", chance)
-        .withColumn("rank", rank)
-        # The rank's own distribution is close to logistic around the negated log-odds,
-        # so this maps it evenly onto the slices and keeps their order.
-        .withColumn("slice", F.floor(SLICES / (1 + F.exp(-F.col("rank")))).cast("int"))
-        .drop("t_source", "u", "chance", "preferred")
-    )
+    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(2**52)) + 0.5) / 2.0**52
+    preferred = F.greatest(F.col("preference") / F.nullif(F.col("usual"), F.lit(0.0)), F.lit(1e-12))
+    rank = F.log(u / (1 - u)) - F.log(F.coalesce(preferred, F.lit(1.0)))
+    return F.struct(rank.alias("rank"), "doc_id", "size")
 
-    slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.select(
-        F.col("source").alias("s_source"), F.col("slice").alias("s_slice"), F.coalesce(F.sum("slice_size").over(running), F.lit(0)).alias("start")
-    )
-    in_slice = Window.partitionBy("source", "slice").orderBy("rank", "doc_id", "size")
-    upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = staged(
-        ranked.join(starts, F.col("source").eqNullSafe(F.col("s_source")) & (F.col("slice") == F.col("s_slice")))
-        .withColumn("upto", F.col("start") + F.sum("size").over(upto))
-        .withColumn("drawn", F.col("upto") <= F.col("rest"))
-        .drop("s_source", "s_slice", "start")
-    )
 
-    gap = placed.groupBy("source").agg(
-        (F.first("rest") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))).alias("gap")
-    )
-    gap = gap.withColumnRenamed("source", "g_source")
+def drawn(rules: Column) -> Column:
+    """Whether one of a source's rules takes the row."""
+    at = F.col("place")
+    return F.exists(rules, lambda r: (F.col("size") <= r["most"]) & (at <= r["last"]) & (at >= F.coalesce(r["first"], at)))
+
+
+def last_that_fit(open_rows: DataFrame) -> DataFrame:
+    """Per source of rows ``(source, slice, place, size, gap)``: the ``last`` place up to which all fit into the gap, and their words.
+
+    Slices are summed first, and only the one in which a source's gap is
+    reached is put in order.
+    """
+    slices = open_rows.groupBy("source", "slice", "gap").agg(F.sum("size").alias("words"), F.max("place").alias("top"))
+    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    whole = slices.where(F.col("start") + F.col("words") <= F.col("gap")).select("source", F.col("top").alias("place"), F.col("start") + F.col("words"))
+    reached = slices.where((F.col("start") <= F.col("gap")) & (F.col("start") + F.col("words") > F.col("gap")))
+    reached = reached.select(F.col("source").alias("r_source"), F.col("slice").alias("r_slice"), "start")
+    upto = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = open_rows.join(reached, same_source("r_source") & (F.col("slice") == F.col("r_slice")))
+    inside = inside.withColumn("upto", F.col("start") + F.sum("size").over(upto)).where(F.col("upto") <= F.col("gap"))
+    fit = whole.union(inside.select("source", "place", "upto")).toDF("source", "place", "words")
+    return fit.groupBy("source").agg(F.max("place").alias("last"), F.max("words").alias("words"))
+
+
+def draw_rules(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """``plan`` with ``rules``, which take documents of each source until its words are reached.
+
+    The first rule takes ranks up to the first document that does not fit. The
+    next ones go on with smaller documents, until none fits or hardly a word is
+    missing. A last document may go beyond the target where that is nearer.
+    """
+    drawing = plan.where((F.col("rest") > 0) & (F.col("source_size") > 0))
+    ranked = sized.join(drawing.select("p_source", "usual"), same_source("p_source")).withColumn("place", place(seed))
+    # The rank's distribution is close to logistic, so this maps it evenly onto the slices in order.
+    spread = F.floor(SLICES / (1 + F.exp(-F.col("place.rank")))).cast("int")
+    ranked = staged(ranked.where("size > 0").select("source", "size", "place", spread.alias("slice")))
+    rules_type = RULES.format(place=ranked.schema["place"].dataType.simpleString())
+    state = staged(plan.withColumn("gap", F.col("rest")).withColumn("rules", F.array().cast(rules_type)))
+
+    def with_rule(found: DataFrame, first: Column) -> DataFrame:
+        rule = F.struct(F.col("most"), first.alias("first"), F.col("last"))
+        found = found.withColumnRenamed("source", "f_source").withColumnRenamed("words", "f_words")
+        joined = state.join(found, F.col("p_source").eqNullSafe(F.col("f_source")), "left")
+        has = F.col("last").isNotNull()
+        return staged(joined.select(
+            *[c for c in state.columns if c not in ("gap", "rules")],
+            F.when(has, F.col("gap") - F.col("f_words")).otherwise(F.col("gap")).alias("gap"),
+            F.when(has, F.concat("rules", F.array(rule).cast(rules_type))).otherwise(F.col("rules")).alias("rules"),
+        ))
+
+    def open_rows() -> DataFrame:
+        missing = state.where(F.col("gap") > CLOSE_ENOUGH * F.col("target")).select("p_source", "gap", "rules")
+        return ranked.join(missing, same_source("p_source")).where(~drawn(F.col("rules"))).drop("p_source", "rules")
+
+    while True:
+        found = staged(last_that_fit(open_rows().where(F.col("size") <= F.col("gap"))))
+        if found.isEmpty():
+            break
+        gaps = state.select("p_source", F.col("gap").alias("most"))
+        state = with_rule(found.join(gaps, same_source("p_source")).drop("p_source"), F.lit(None))
     misses = F.abs(F.col("size") - F.col("gap"))
-    filler = (
-        placed.where(~F.col("drawn"))
-        .join(gap, F.col("source").eqNullSafe(F.col("g_source")))
-        .where(misses < F.col("gap"))
-        .groupBy("source")
-        .agg(F.min(F.struct(misses.alias("miss"), "rank", "doc_id", "size")).alias("best"))
-        .select(F.col("source").alias("f_source"), "best")
-    )
-    fits = (
-        F.col("best").isNotNull()
-        & (F.col("rank") == F.col("best.rank"))
-        & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
-        & (F.col("size") == F.col("best.size"))
-    )
-    copies = F.col("certain") + (F.col("drawn") | F.coalesce(fits, F.lit(False))).cast("int")
-    drawn = placed.join(filler, F.col("source").eqNullSafe(F.col("f_source")), "left").withColumn("copies", copies.cast("int"))
-    columns = ["doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")]
-    return drawn.select(*columns).unionByName(full.select(*columns))
+    nearest = open_rows().where(misses < F.col("gap")).groupBy("source").agg(F.min(F.struct(misses, "place")).alias("best"))
+    nearest = nearest.select("source", F.col("best.place").alias("last"), F.col("best.place.size").alias("most"))
+    return with_rule(nearest.withColumn("words", F.col("most")), F.col("last")).drop("gap")
+
+
+def mix_rules(
+    docs: DataFrame, weights: tuple[float, ...], share: float, max_copies: int, preference: Column | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with size and preference, and the plan with rules for their sources."""
+    weight = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(0.0))
+    names = {"size": word_count(F.col("text")), "preference": weight}
+    sized = staged(docs.select("doc_id", "source", *[c.alias(name) for name, c in names.items()]))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    plan = staged(draw_plan(sized, source_targets(sources, weights, share, max_copies), max_copies))
+    return sized, draw_rules(sized, plan, seed)
+
+
+def with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """``rows`` (doc_id, source, size, preference, ...) joined to their source's plan, with ``copies``."""
+    placed = rows.join(plan, same_source("p_source")).withColumn("place", place(seed))
+    return placed.withColumn("copies", F.col("certain") + drawn(F.col("rules")).cast("int"))
 
 
 def mix(
@@ -151,21 +193,29 @@ def mix(
 ) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, source, text).
 
-    Sizes are words; a null text has none. Rows that repeat each take part on
-    their own. The same rows and seed give the same mix.
+    Sizes are words; a null text has none. ``preference`` scales a document's
+    odds of the copy beyond the certain ones against others of its source. Very
+    long texts count whole. Rows that repeat each take part on their own, and
+    equal ones have equal copies. The same rows and seed give the same mix.
     """
-    weight = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(0.0))
-    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("preference")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return taken_words(sized, source_targets(sources, weights, share, max_copies), max_copies, seed)
+    sized, plan = mix_rules(docs, weights, share, max_copies, preference, seed)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return with_copies(sized, plan, seed).select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
 
-def repeat_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as it has copies, all columns kept.
-
-    Rows that share a ``doc_id`` each appear as often as the one of them that is taken most.
-    """
-    counts = mix(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    counts = staged(counts.where("_copies > 0").withColumnRenamed("doc_id", "_mix_id"))
-    rows = docs.join(counts, docs["doc_id"].eqNullSafe(counts["_mix_id"]))
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+def repeat_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = MIX_SHARE,
+    max_copies: int = MAX_COPIES,
+    preference: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """``docs`` as ``mix`` takes them: each row as often as it has copies, all columns kept."""
+    _, plan = mix_rules(docs, weights, share, max_copies, preference, seed)
+    weight = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(0.0))
+    whole = docs.select(
+        F.struct(*docs.columns).alias("_row"), "doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("preference")
+    )
+    copies = with_copies(whole, plan, seed).where("copies > 0")
+    return copies.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

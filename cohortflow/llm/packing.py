@@ -145,7 +145,7 @@ def write_packed(docs: DataFrame, tokenizer_path: str, vocabulary: int, end_id:
 
     Documents are in ascending ``doc_id`` order, nulls last, rows that share an
     id by text; ``part`` orders the files. ``end_id`` follows each document and
-    is all that an empty or null text has.
+    is all that an empty or null text has. Very long texts are encoded whole.
     """
     folder, bits = new_folder(docs.sparkSession, "token-ids"), bits_for(vocabulary)
 

@@ -18,6 +18,7 @@ text or the article is in it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -32,13 +33,17 @@ from cohortflow.llm.staging import staged
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "s samp small span strike strong sub sup time tt u var wbr "
+    # Formulas run on within their sentence.
+    "math annotation annotation-xml semantics merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
 #: Containers are the nodes of the style tree; other tags belong to the container around them.
 CONTAINERS = frozenset("article body center div main section table td ul ol dl".split())
 #: Tags whose content is no running text.
 NO_TEXT = frozenset(
-    "audio button canvas datalist iframe math noscript object script select style svg template textarea title video".split()
+    "annotation annotation-xml audio button canvas datalist iframe noscript object script select style svg template "
+    "textarea title video".split()
 )
 #: Parts of a page that are seldom its main text.
 OTHER_PARTS = frozenset("aside dialog footer form head header menu nav".split())
@@ -52,6 +57,13 @@ PART_NAMES = frozenset(
     "newsletter notice notices pagination popup promo promoted promotion related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about a part. Inside an article a name counts only if all its other
+#: words are part names, so that ``share-buttons`` goes and ``social-history`` stays.
+PLAIN_WORDS = frozenset(
+    "area bar block body box button buttons container content footer form group header inner item items left link "
+    "links list main media of outer panel post posts reader right row section slot thread top unit user widget "
+    "wrap wrapper".split()
+)
 #: Names of a page's top that inside an article stand for its headline.
 TOP_NAMES = frozenset("banner header masthead".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -88,6 +100,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.layouts: dict[int, list[str]] = {0: []}
         self.open = [Element("", 0, False, False, 0, ())]
+        self.n_open: Counter[str] = Counter()
         #: The pieces of text of the open block and of the blocks before it, each with its part.
         self.pieces: list[tuple[int, str]] = []
         self.found: list[tuple[list[tuple[int, str]], int, bool]] = []
@@ -132,8 +145,13 @@ class Page(HTMLParser):
             return True
         if not names or tag in ("html", "body") or tag in ARTICLE:
             return False
-        found = PART_NAMES.intersection(w.lower() for w in NAME_WORD.findall(names))
-        return bool(found - TOP_NAMES if in_article else found)
+        if not in_article:
+            return not PART_NAMES.isdisjoint(w.lower() for w in NAME_WORD.findall(names))
+        for name in names.split():
+            words = {w.lower() for w in NAME_WORD.findall(name)} - TOP_NAMES
+            if words & PART_NAMES and words <= PART_NAMES | PLAIN_WORDS:
+                return True
+        return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -163,15 +181,19 @@ class Page(HTMLParser):
                 self.layouts.setdefault(branch, [])
                 self.branch_parts.setdefault(branch, set()).add(part)
         self.open.append(Element(tag, branch, no_text, in_article, part, articles))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.n_open[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 if any(e.tag not in INLINE for e in self.open[depth:]):
                     self.end_block()
+                self.n_open.subtract(e.tag for e in self.open[depth:])
                 del self.open[depth:]
                 return
 
@@ -274,8 +296,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Rows ``(page_id, url, text, n_chars)``, one per row of ``pages`` (page_id, url, html).
 
     White space inside a block becomes one space and blocks are joined by an
-    empty line. A null or empty html gives an empty text. Pages without a
-    readable host are compared with each other.
+    empty line. A null or empty html gives an empty text. Very long pages are
+    read whole, one at a time. Pages without a readable host are compared with
+    each other.
     """
     html = F.coalesce("html", F.lit(""))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))

@@ -77,7 +77,8 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         if not len(starts):
             continue
         new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)])
-        found.append((grams[anchor[new]], starts[new], np.diff(np.r_[new, len(starts)])))
+        # Lowest hashes crowd at the low end; mixed once more, they spread evenly over the groups.
+        found.append((mixed(grams[anchor[new]]), starts[new], np.diff(np.r_[new, len(starts)])))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(map(np.concatenate, zip(*found, strict=True)))
@@ -240,8 +241,10 @@ def repeated_anchors(blocks: DataFrame, groups: int) -> DataFrame:
             for path in batch["path"]:
                 block = Block(path)
                 edges = block.by_group(block.anchors, groups)
-                parts = [block.anchors[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-                yield pd.DataFrame({"path": path, "part": range(groups), "anchors": parts})
+                # A block sends rows for the groups that it has, and for the first, so that none is lost.
+                held = np.union1d([0], np.flatnonzero(np.diff(edges)))
+                parts = [block.anchors[edges[part] : edges[part + 1]].tobytes() for part in held]
+                yield pd.DataFrame({"path": path, "part": held, "anchors": parts})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         lists = [np.frombuffer(x, np.uint64) for x in rows["anchors"]]
@@ -267,8 +270,8 @@ def repeated_strings(anchors: DataFrame, groups: int, folder: str) -> DataFrame:
     def send(rows: pd.DataFrame) -> pd.DataFrame:
         path = rows["path"].iloc[0]
         block, rows = Block(path), rows.sort_values("part")
-        edges = block.by_group(block.anchors, groups)
-        bits = [unpacked_bits(x, n) for x, n in zip(rows["bits"], np.diff(edges), strict=True)]
+        sizes = np.diff(block.by_group(block.anchors, groups))[rows["part"]]
+        bits = [unpacked_bits(x, n) for x, n in zip(rows["bits"], sizes, strict=True)]
         found = block.repeated_pieces(np.concatenate(bits))
         run = found["run"][found["first"]]
         starts, strings = block.starts[run], block.strings[run]
@@ -282,7 +285,7 @@ def repeated_strings(anchors: DataFrame, groups: int, folder: str) -> DataFrame:
         with stream:
             stream.write(zstandard.ZstdCompressor().compress(held.getvalue()))
         parts = []
-        for part in range(groups):
+        for part in np.union1d([0], np.flatnonzero(np.diff(edges[::STEPS]))).tolist():
             steps = edges[part * STEPS : (part + 1) * STEPS + 1]
             mine = slice(steps[0], steps[-1])
             lengths = strings[mine] + LENGTH - 1
@@ -315,39 +318,56 @@ def repeated_strings(anchors: DataFrame, groups: int, folder: str) -> DataFrame:
         return pd.DataFrame({"path": rows["path"], "notes": rows["notes"], "part": rows["part"], "bits": bits})
 
     schema = "path string, notes string, part int, owners binary, lengths binary, pieces binary, steps binary"
-    sent = anchors.groupBy("path").applyInPandas(send, schema)
+    # A task for each block: its input is small, but what it sends is not.
+    blocks = anchors.select("path").distinct().count()
+    sent = anchors.repartition(max(1, blocks), "path").groupBy("path").applyInPandas(send, schema)
     return sent.groupBy("part").applyInPandas(compare, "path string, notes string, part int, bits binary")
 
 
+def spans_of_documents(ends: np.ndarray, most: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive documents ``(first, stop)`` of at least ``most`` bytes together."""
+    first = 0
+    while first < len(ends):
+        begin = ends[first - 1] if first else 0
+        stop = min(int(np.searchsorted(ends, begin + most)) + 1, len(ends))
+        yield first, stop
+        first = stop
+
+
 def removals(strings: DataFrame) -> DataFrame:
     """Rows ``(doc_id, n_bytes, n_removed, n_spans, kept)``; ``kept`` is the text that stays, as bytes."""
 
+    def load(path: str):
+        with open_file(path) as stream:
+            return np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(stream.read())))
+
     def remove(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("part")
-        with open_file(rows["path"].iloc[0]) as stream:
-            block = np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(stream.read())))
-        with open_file(rows["notes"].iloc[0]) as stream:
-            notes = np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(stream.read())))
-        data, ends, leads = block["data"], block["ends"], notes["leads"]
-        piece_strings, edges = notes["piece_strings"], notes["edges"]
-        before = np.r_[0, np.cumsum(piece_strings)]
-        bits = [unpacked_bits(x, n) for x, n in zip(rows["bits"], np.diff(before[edges]), strict=True)]
-        bits = np.concatenate(bits)
-        # A run of a later document repeats its piece's smallest one in full.
-        whole, lead = ~leads, notes["piece"][leads]
-        begin = ranges(notes["starts"][leads], notes["strings"][leads])[bits[ranges(before[lead], piece_strings[lead])]]
-        # How many removed strings cover each byte, summed in place: a block has many bytes.
-        cover = np.bincount(np.r_[notes["starts"][whole], begin], minlength=len(data) + 1).astype(np.int32)
-        finish = np.r_[notes["starts"][whole] + notes["strings"][whole] + LENGTH - 1, begin + LENGTH]
-        cover -= np.bincount(finish, minlength=len(data) + 1)
-        gone = np.cumsum(cover, dtype=np.int32, out=cover)[:-1] > 0
+        block, notes = load(rows["path"].iloc[0]), load(rows["notes"].iloc[0])
+        data, ends, before = block["data"], block["ends"], np.r_[0, np.cumsum(notes["piece_strings"])]
+        sizes = np.diff(before[notes["edges"]])[rows["part"]]
+        bits = np.concatenate([unpacked_bits(x, n) for x, n in zip(rows["bits"], sizes, strict=True)])
+        order = np.argsort(notes["starts"])
+        starts, strings, piece, leads = (notes[name][order] for name in ("starts", "strings", "piece", "leads"))
+        ids, known = block["ids"].tolist(), block["known"].tolist()
         found, start = [], 0
-        for doc_id, known, end in zip(block["ids"].tolist(), block["known"].tolist(), ends.tolist(), strict=True):
-            cut, text = gone[start:end], data[start:end]
-            spans = int(np.count_nonzero(cut[1:] & ~cut[:-1])) + int(cut[:1].sum())
-            kept = text[~cut] if spans else text
-            found.append((doc_id if known else None, len(text), len(text) - len(kept), spans, kept.tobytes()))
-            start = end
+        # A few documents at a time: the positions of a block's strings take many times its bytes.
+        for first, stop in spans_of_documents(ends):
+            base, end = start, int(ends[stop - 1])
+            runs = slice(*np.searchsorted(starts, [base, end]))
+            at, count, lead = starts[runs] - base, strings[runs], leads[runs]
+            # A run of a later document repeats its piece's smallest one in full.
+            repeated = bits[ranges(before[piece[runs][lead]], count[lead])]
+            begin = ranges(at[lead], count[lead])[repeated]
+            opened = np.bincount(np.r_[at[~lead], begin], minlength=end - base + 1)
+            closed = np.bincount(np.r_[at[~lead] + count[~lead] + LENGTH - 1, begin + LENGTH], minlength=end - base + 1)
+            gone = np.cumsum(opened - closed)[:-1] > 0
+            for doc in range(first, stop):
+                cut, text = gone[start - base : ends[doc] - base], data[start : ends[doc]]
+                spans = int(np.count_nonzero(cut[1:] & ~cut[:-1])) + int(cut[:1].sum())
+                kept = text[~cut] if spans else text
+                found.append((ids[doc] if known[doc] else None, len(text), len(text) - len(kept), spans, kept.tobytes()))
+                start = int(ends[doc])
         columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
         return pd.DataFrame(found, columns=columns).astype({"doc_id": "Int64"})
 
@@ -362,7 +382,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document with a smaller ``doc_id``; strings are judged on the texts as
     given. Returns ``(doc_id, n_bytes, n_removed, n_spans, kept)`` with one row
     per row of ``docs``. A null text is empty. Rows that share an id do not
-    repeat each other, and rows without an id come after all others.
+    repeat each other, and rows without an id come after all others. Very long
+    texts lie in one block whole.
     """
     blocks = store_blocks(docs)
     total = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.components import connected_components
+from cohortflow.llm.selection import keep_decided
 from cohortflow.llm.staging import staged
 
 SHINGLE_WORDS = 3
@@ -188,7 +189,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     ``component_id`` is the smallest ``doc_id`` that links of at most
     ``max_bits`` bits reach, the row's own included; null ids are passed over
     and leave it null only where a component has no other. Null and empty
-    texts have fingerprint zero, which links like any other.
+    texts have fingerprint zero, which links like any other. Very long texts
+    count whole.
     """
     rows = staged(fingerprints(docs, width))
     distinct = staged(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
@@ -209,12 +211,12 @@ def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int
     The smallest ``doc_id`` of a group stays (null in a group without ids). Of
     rows that share both that id and the text, one stays.
     """
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     found = near_duplicates(docs, width, max_bits)
-    leaders = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("n"))
-    leaders = staged(leaders.withColumnsRenamed({"doc_id": "_kept_id", "n": "_kept_rows"}))
-    same = docs["doc_id"].eqNullSafe(leaders["_kept_id"])
-    single = docs.join(leaders.where("_kept_rows = 1"), same, "left_semi")
-    if leaders.where("_kept_rows > 1").isEmpty():
+    per_id = staged(found.groupBy("doc_id").agg(F.max(leads).alias("leads"), F.count("*").alias("n")))
+    single = keep_decided(docs, per_id.select("doc_id", (F.col("leads") & (F.col("n") == 1)).alias("keep")))
+    repeated = staged(per_id.where("leads AND n > 1").select(F.col("doc_id").alias("_kept_id")))
+    if repeated.isEmpty():
         return single
-    repeated = docs.join(leaders.where("_kept_rows > 1"), same, "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_kept_id"]), "left_semi")
+    return single.union(again.dropDuplicates(["doc_id", "text"]))

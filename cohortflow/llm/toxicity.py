@@ -77,8 +77,8 @@ def class_counts(examples: DataFrame) -> DataFrame:
     return parts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def log_count_ratios(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Rows ``(feature, ratio)`` of the n-grams that tell the classes apart best."""
+def log_count_ratios(counts: DataFrame, toxic: int, clean: int, most: int) -> DataFrame:
+    """Rows ``(feature, ratio)`` of the ``most`` n-grams that tell the classes apart best."""
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     return (
@@ -86,7 +86,7 @@ def log_count_ratios(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
         .select("feature", ratio.alias("ratio"), F.abs(ratio / error).alias("errors"))
         .where((F.col("errors") >= MIN_ERRORS) & (F.abs("ratio") >= MIN_RATIO))
         .orderBy(F.desc("errors"), "feature")
-        .limit(MAX_FEATURES)
+        .limit(most)
         .select("feature", "ratio")
     )
 
@@ -117,9 +117,12 @@ def logistic_weights(
     return weights, intercept
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES) -> Model:
     """Fit on ``labels`` (doc_id, toxic) and the texts of ``docs`` (doc_id, text).
 
+    The model learns from at most ``max_examples`` labelled texts, chosen by a
+    hash of their ids, and holds the ``max_features`` n-grams whose ratios are
+    surest. The driver gathers the n-grams that these texts hold of them.
     Null labels are skipped; a document with several labels is toxic if one
     says so. Without any labels the model has no features and scores 0.5.
     """
@@ -128,12 +131,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_EXAMPLES)
+        .limit(max_examples)
     )
-    # At most MAX_EXAMPLES rows of two numbers, so every task may hold them.
+    # At most max_examples rows of two numbers, so every task may hold them.
     examples = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    ratios = log_count_ratios(class_counts(examples), toxic, total - toxic).toPandas().sort_values("feature")
+    ratios = log_count_ratios(class_counts(examples), toxic, total - toxic, max_features).toPandas().sort_values("feature")
     features, scale = ratios["feature"].to_numpy(np.int64), ratios["ratio"].to_numpy(float)
     wanted = np.zeros(1 << HASH_BITS, bool)
     wanted[features] = True

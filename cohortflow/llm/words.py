@@ -26,16 +26,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def shingle_rows(table: DataFrame, key: str, text: str, width: int) -> DataFrame:
+def shingle_rows(table: DataFrame, key: str, text: str, width: int, shorter: tuple[int, ...] = ()) -> DataFrame:
     """Rows ``(key, shingle)``: a 64-bit hash for each run of ``width`` lower-cased words.
 
     A text with fewer words has its whole word sequence as only shingle; a
-    text without words has none. Repeats within a text are not removed.
+    text without words has none. With ``shorter`` widths, runs of so many
+    words are listed too, and runs cut off by the text's end. Repeats within a
+    text are not removed.
     """
     words = table.select(F.col(key), words_of(F.lower(F.col(text))).alias("_words"))
     # The position list is built inside explode, so the word array is bound
     # once per text and the hash below is compiled into the same loop.
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - width, F.lit(0)))
+    least = min(width, *shorter) if shorter else width
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - least, F.lit(0)))
     rows = words.select(key, "_words", F.explode(F.when(F.size("_words") > 0, starts)).alias("_at"))
-    run = [F.get(F.col("_words"), F.col("_at") + i) for i in range(width)]
-    return rows.select(key, F.xxhash64(*run).alias("shingle"))
+    # Hashes skip missing words, so a run that the end cuts off has the hash of a shorter one.
+    runs = [F.xxhash64(*[F.get(F.col("_words"), F.col("_at") + i) for i in range(n)]) for n in (width, *shorter)]
+    return rows.select(key, F.explode(F.array(*runs)).alias("shingle") if shorter else runs[0].alias("shingle"))

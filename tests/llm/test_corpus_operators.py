@@ -196,7 +196,10 @@ def test_archives_round_trip_and_reject_damage(spark):
             warc.parse_record(damaged)
 
 
-def test_repeated_passages_match_all_windows(docs, texts, spark):
+@pytest.mark.parametrize("block_bytes, group_bytes", [(repeats.BLOCK_BYTES, repeats.GROUP_BYTES), (2000, 150)])
+def test_repeated_passages_match_all_windows(docs, texts, spark, monkeypatch, block_bytes, group_bytes):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     known = sorted({i: (t or "") for i, t in texts if i not in (None, 12)}.items())
     frame = spark.createDataFrame(known, "doc_id long, text string")
     found, first = {r.doc_id: r for r in repeats.remove_repeats(frame).collect()}, {}
@@ -211,6 +214,19 @@ def test_repeated_passages_match_all_windows(docs, texts, spark):
     assert repeats.remove_repeats(docs).count() == docs.count()
 
 
+def test_anchors_spread_evenly_over_groups():
+    data = np.random.default_rng(2).integers(97, 123, 200_000, dtype=np.uint8)
+    hashes, _, _ = repeats.anchor_runs(data, np.array([len(data)]))
+    sizes = np.bincount((hashes >> np.uint64(58)).astype(int), minlength=64)
+    assert sizes.max() < 1.5 * sizes.mean()
+
+
+def test_documents_are_taken_together_up_to_a_size():
+    ends = np.array([0, 10, 10, 500, 501, 501])
+    assert list(repeats.spans_of_documents(ends, 11)) == [(0, 4), (4, 6)]
+    assert list(repeats.spans_of_documents(np.array([0, 0]), 11)) == [(0, 2)]
+
+
 def test_deep_shallow_order_is_the_sorted_order():
     data = np.random.default_rng(1).integers(97, 99, 3000, dtype=np.uint8)
     data[1000:2000] = data[:1000]

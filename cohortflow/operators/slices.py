@@ -7,6 +7,7 @@ so that no task holds a whole group, however many rows it has.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,19 @@ from cohortflow.operators.relational import join_null_safe
 from cohortflow.session import materialize
 
 
+#: Most rows a slice of events holds on average, so that a task's memory does not follow the input.
+ROWS_PER_SLICE = 200_000
+
+
+def slice_count(rows: DataFrame) -> int:
+    """How many slices keep ``rows`` at ``ROWS_PER_SLICE`` each.
+
+    Partition sizes in bytes say little here: sorted events compress so well
+    that a partition of moderate size can hold many millions of them.
+    """
+    return max(1, math.ceil(rows.count() / ROWS_PER_SLICE))
+
+
 def sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """``rows`` with a column ``_slice`` that cuts them, sorted by ``order``, into runs of about equal count.
 

@@ -3,13 +3,13 @@
 One patient can hold a large share of all events, so no operator here puts a
 patient's whole timeline into one window partition. The events of all patients
 are sorted by patient and time and cut into slices of about equal count,
-windows run per (patient, slice), and what crosses a slice's edge comes from a
-small summary with one row per patient and slice:
+windows run per (patient, slice), and what crosses a slice's edge is added to
+the slice as a few rows of its own, so no second join of all events is needed:
 
-* ``next_events``: leads inside the slice, topped up from the first events of
-  the patient's following slices;
-* ``count_and_latest_before`` and ``count_pairs_before``: a running count and
-  maximum inside the slice, plus the totals of the patient's earlier slices.
+* ``next_events``: the first events of the patient's following slices;
+* ``count_and_latest_before``: one row that stands for the events of the
+  patient's earlier slices;
+* ``count_pairs_before``: totals per slice, combined afterwards.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import shift_hours
-from cohortflow.operators.slices import sliced
+from cohortflow.operators.slices import slice_count, sliced
 
 
 def time_bucket(ts: Column, bucket_hours: float) -> Column:
@@ -76,12 +76,6 @@ def event_timeline(sources: Sequence[TimelineSource], key: str = "mrn") -> DataF
     return out
 
 
-def _join_on_slice(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Left-join a per-(key, slice) summary, treating null keys as equal."""
-    r = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_slice", "_ss")
-    return rows.join(r, F.col(key).eqNullSafe(F.col("_sk")) & (F.col("_slice") == F.col("_ss")), "left").drop("_sk", "_ss")
-
-
 def next_events(
     timeline: DataFrame,
     payload: Sequence[str],
@@ -99,24 +93,22 @@ def next_events(
     such event. Ties in the full order are broken arbitrarily.
     """
     prefix = list(prefix or [f"next{i}" for i in range(1, steps + 1)])
+    slices = slices or slice_count(timeline)
     rows = sliced(timeline, [key, ts, *order], slices)
     w = Window.partitionBy(key, "_slice").orderBy(ts, *order)
-    event = F.struct(*payload)
-    inside = rows.select(
-        "*", event.alias("_ev"), F.row_number().over(w).alias("_rn"),
-        F.array_compact(F.array(*[F.lead(event, i).over(w) for i in range(1, steps + 1)])).alias("_inside"),
-    )
-    heads = inside.where(F.col("_rn") <= steps).groupBy(key, "_slice").agg(
-        *[F.max(F.when(F.col("_rn") == i, F.col("_ev"))).alias(f"_h{i}") for i in range(1, steps + 1)]
+    heads = (
+        rows.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= steps)
+        .groupBy(key, "_slice")
+        .agg(F.sort_array(F.collect_list(F.struct("_rn", F.struct(*timeline.columns).alias("_event")))).alias("_heads"))
     )
-    hw = Window.partitionBy(key).orderBy("_slice")
-    following = [F.lead(f"_h{j}", k).over(hw) for k in range(1, steps + 1) for j in range(1, steps + 1)]
-    heads = heads.select(key, "_slice", F.array_compact(F.array(*following)).alias("_after"))
-    out = _join_on_slice(inside, heads, key).withColumn("_chain", F.concat("_inside", "_after"))
-    chained = [
-        F.try_element_at("_chain", F.lit(i + 1))[c].alias(f"{p}_{c}") for i, p in enumerate(prefix) for c in payload
-    ]
-    return out.select(*timeline.columns, *chained)
+    later = Window.partitionBy(key).orderBy("_slice")
+    following = F.flatten(F.array_compact(F.array(*[F.lead("_heads", k).over(later) for k in range(1, steps + 1)])))
+    borrowed = heads.select("_slice", F.slice(following, 1, steps).alias("_next")).select("_slice", F.explode("_next").alias("_head"))
+    both = rows.withColumn("_own", F.lit(True)).unionByName(borrowed.select("_head._event.*", "_slice", F.lit(False).alias("_own")))
+    chained = [F.lead(c, i).over(w).alias(f"{p}_{c}") for i, p in enumerate(prefix, 1) for c in payload]
+    out = both.repartition(slices, key, "_slice").select(*timeline.columns, "_own", *chained)
+    return out.where("_own").drop("_own")
 
 
 def _events_and_targets(
@@ -154,20 +146,23 @@ def count_and_latest_before(
     every target row; repeated target rows stay repeated. Targets with a null
     time get 0 and null.
     """
-    both = sliced(
-        _events_and_targets(targets, events, gap_hours, key, target_ts, event_ts), ["_k", "_t", "_rank"], slices
-    )
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    w = Window.partitionBy("_k", "_slice").orderBy("_t", "_rank").rowsBetween(*upto)
-    running = both.select("*", F.count("_ets").over(w).alias("_n"), F.max("_ets").over(w).alias("_latest"))
+    stacked = _events_and_targets(targets, events, gap_hours, key, target_ts, event_ts)
+    slices = slices or slice_count(stacked)
+    rows = sliced(stacked, ["_k", "_t", "_rank"], slices)
     earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.groupBy("_k", "_slice").agg(F.count("_ets").alias("_ne"), F.max("_ets").alias("_last")).select(
-        "_k", "_slice", F.sum("_ne").over(earlier).alias("_prior_n"), F.max("_last").over(earlier).alias("_prior_latest")
+    # Sorts before all other rows of its slice: its time is null and its rank the lowest.
+    carried = rows.groupBy("_k", "_slice").agg(F.count("_ets").alias("_ne"), F.max("_ets").alias("_last")).select(
+        "_k", "_slice", F.lit(-1).alias("_rank"), F.sum("_ne").over(earlier).alias("_n"), F.max("_last").over(earlier).alias("_ets")
+    ).where(F.col("_n") > 0)
+    counted = rows.withColumn("_n", F.when(F.col("_ets").isNotNull(), F.lit(1)).otherwise(0).cast("long"))
+    w = Window.partitionBy("_k", "_slice").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.unionByName(carried, allowMissingColumns=True).repartition(slices, "_k", "_slice").select(
+        "_rank", "_row", F.sum("_n").over(w).alias("_before"), F.max("_ets").over(w).alias("_latest")
     )
-    return _join_on_slice(running.where(F.col("_rank") == 0), carried, "_k").select(
+    return running.where(F.col("_rank") == 0).select(
         *[F.col("_row")[c].alias(c) for c in targets.columns],
-        (F.col("_n") + F.coalesce("_prior_n", F.lit(0))).alias("n_before"),
-        F.greatest("_latest", "_prior_latest").alias("latest_before"),
+        F.col("_before").alias("n_before"),
+        F.col("_latest").alias("latest_before"),
     )
 
 
@@ -190,9 +185,9 @@ def count_pairs_before(
     """
     timed = targets.where(F.col(target_ts).isNotNull() & F.col(key).isNotNull()).select(key, target_ts)
     known = events.where(F.col(key).isNotNull())
-    both = sliced(
-        _events_and_targets(timed, known, gap_hours, key, target_ts, event_ts).drop("_row"), ["_k", "_t", "_rank"], slices
-    )
+    stacked = _events_and_targets(timed, known, gap_hours, key, target_ts, event_ts).drop("_row")
+    slices = slices or slice_count(stacked)
+    both = sliced(stacked, ["_k", "_t", "_rank"], slices).repartition(slices, "_k", "_slice")
     w = Window.partitionBy("_k", "_slice").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_slice = both.withColumn("_run", F.count("_ets").over(w)).groupBy("_k", "_slice").agg(
         F.sum(F.when(F.col("_rank") == 0, F.col("_run")).otherwise(0)).alias("_inside"),

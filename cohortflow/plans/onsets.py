@@ -64,9 +64,11 @@ def last_exposure(cohort: DataFrame, transfusions: DataFrame) -> DataFrame:
 def time_to_onset(cohort: DataFrame, transfusions: DataFrame, onsets: DataFrame, gap_hours: float = ONSET_GAP_HOURS) -> DataFrame:
     """Days from the latest in-window red-cell unit given more than ``gap_hours``
     before a patient's onset to that onset (patients with no such unit are absent)."""
-    rbc = rbc_units(transfusions)
-    before = rbc.join(onsets, "mrn").where(F.col("ts") < shift_hours(F.col("onset_ts"), -gap_hours))
-    inside = _in_some_stay(before, cohort)
+    # Onsets join the stays, of which a patient has few; the many units meet these by patient and time bucket.
+    stays = cohort.select("mrn", "admit_ts", "discharge_ts", "last_ts").distinct().join(onsets.select("mrn", "onset_ts"), "mrn")
+    inside = interval_join(rbc_units(transfusions), stays, {"_inside": LAST}).where(
+        F.col("ts") < shift_hours(F.col("onset_ts"), -gap_hours)
+    )
     latest = inside.groupBy("mrn", "onset_ts").agg(F.max("ts").alias("exposure_ts"))
     return latest.select(
         "mrn",

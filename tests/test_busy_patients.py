@@ -43,3 +43,14 @@ def test_slices_follow_the_number_of_events(spark, monkeypatch):
     found = count_and_latest_before(events.select("mrn", F.col("ts").alias("ord_ts")), events, 0.0)
     assert most_in_a_task(found) < EVENTS / 4
     assert found.agg(F.sum("n_before")).first()[0] == EVENTS * (EVENTS - 1) // 2
+
+
+def test_units_before_an_onset_are_not_gathered_by_patient(spark, plain_shuffles, monkeypatch):
+    seen, join = [], onsets.interval_join
+    monkeypatch.setattr(onsets, "interval_join", lambda events, *a, **k: seen.append(events) or join(events, *a, **k))
+    units = busy(spark, "'RBC' AS content")
+    stay = "1L AS mrn, timestamp_ntz'2015-01-01 00:00:00' AS admit_ts, timestamp_ntz'2015-03-01 00:00:00' AS discharge_ts, timestamp_ntz'2015-03-01 00:00:00' AS last_ts"
+    onset = spark.range(1).selectExpr("1L AS mrn", "timestamp_ntz'2015-02-01 00:00:00' AS onset_ts")
+    found = onsets.time_to_onset(spark.range(1).selectExpr(*stay.split(", ")), units, onset)
+    assert [row["days"] for row in found.collect()] == [0.75]
+    assert most_in_a_task(seen[0]) < EVENTS / 4

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import days_between, parse_text_date
 from cohortflow.operators.relational import attach_global
+from cohortflow.operators.slices import slice_count
+from cohortflow.operators.timeline import time_bucket
 from cohortflow.plans.followup import subject_timeline
 from cohortflow.plans.onsets import first_onset
 from cohortflow.plans.prepare import typed_admissions, typed_screens
@@ -88,8 +90,14 @@ def released_timeline(released: dict[str, DataFrame]) -> DataFrame:
     by_patient = {name: rows.withColumnRenamed("study_id", "mrn") for name, rows in released.items()}
     events = subject_timeline(
         by_patient["screen_orders"], by_patient["transfusions"], first_onset(by_patient["antibody_reviews"])
-    ).withColumnRenamed("mrn", "study_id")
-    first = events.groupBy(F.col("study_id").alias("_id")).agg(F.min("event_ts").alias("_first"))
-    return events.join(first, F.col("study_id").eqNullSafe(F.col("_id"))).select(
-        "study_id", "event_ts", "kind", days_between("event_ts", "_first").alias("days_since_first")
+    ).select(
+        # Study ids are digests, so an empty one can stand for null and joins like any other.
+        F.coalesce("mrn", F.lit("")).alias("_id"), "event_ts", "kind", time_bucket(F.col("event_ts"), 24.0 * 7).alias("_week")
+    )
+    # Joined by patient and week, so that a busy patient's events spread over many tasks.
+    weeks = events.groupBy("_id", "_week").agg(F.min("event_ts").alias("_start"))
+    first = weeks.select("_id", "_week", F.min("_start").over(Window.partitionBy("_id")).alias("_first"))
+    tasks = slice_count(events)
+    return events.repartition(tasks, "_id", "_week").join(first.repartition(tasks, "_id", "_week"), ["_id", "_week"]).select(
+        F.nullif("_id", F.lit("")).alias("study_id"), "event_ts", "kind", days_between("event_ts", "_first").alias("days_since_first")
     )

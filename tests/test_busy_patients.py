@@ -54,3 +54,12 @@ def test_units_before_an_onset_are_not_gathered_by_patient(spark, plain_shuffles
     found = onsets.time_to_onset(spark.range(1).selectExpr(*stay.split(", ")), units, onset)
     assert [row["days"] for row in found.collect()] == [0.75]
     assert most_in_a_task(seen[0]) < EVENTS / 4
+def test_released_events_of_a_patient_meet_the_first_one_in_many_tasks(spark, monkeypatch, plain_shuffles):
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", EVENTS // 40)
+    units = busy(spark, "'p' AS study_id").drop("mrn")
+    orders = units.select("study_id", F.lit("x").alias("ord"), F.col("ts").alias("ord_ts"), F.lit("x").alias("status"), F.col("ts").alias("complete_ts"))
+    flags = ", ".join(f"during_{i:02d} int" for i in range(1, 19))
+    reviews = spark.createDataFrame([], f"study_id string, dev int, onset_1 timestamp_ntz, {flags}")
+    timeline = release.released_timeline({"transfusions": units, "screen_orders": orders, "antibody_reviews": reviews})
+    assert most_in_a_task(timeline) < EVENTS / 4
+    assert timeline.agg(F.min("days_since_first"), F.max("days_since_first"), F.count("*")).first() == (0.0, (EVENTS - 1) / 4, 2 * EVENTS)

@@ -96,25 +96,15 @@ def screen_intervals(
     ``gap_hours``, on the timelines of follow-up patients.
 
     Positive-arm timelines include the onset, which breaks a run. With
-    ``censor_at_onset`` screens and transfusions after a patient's onset are
-    removed first.
+    ``censor_at_onset`` runs that end after a patient's onset do not count.
+
+    Patients are selected by their matches, of which there are few: a join of
+    all events on the patient would bring a busy patient's events into one task.
     """
-    # Four passes read the eligible patients; write them once.
+    # Two passes read the eligible patients; write them once.
     arms = materialize(eligible.select("mrn", "arm"))
     pos_onsets = onsets.join(arms.where(F.col("arm") == POSITIVE_ARM), "mrn", "left_semi")
-    screens = ordered_screens(screen_orders).join(arms, "mrn", "left_semi")
-    units = transfusions.where(F.col("ts").isNotNull()).join(arms, "mrn", "left_semi")
-    timeline = event_timeline([
-        TimelineSource(screens, SCREEN, KIND_RANKS[SCREEN], "ord_ts"),
-        TimelineSource(units, TRANSFUSION, KIND_RANKS[TRANSFUSION], "ts"),
-        TimelineSource(pos_onsets, ONSET, KIND_RANKS[ONSET], "onset_ts"),
-    ])
-    if censor_at_onset:
-        cut = onsets.select("mrn", F.col("onset_ts").alias("_cut"))
-        timeline = timeline.join(cut, "mrn", "left").where(
-            (F.col("kind") == ONSET) | F.col("_cut").isNull() | (F.col("event_ts") <= F.col("_cut"))
-        ).drop("_cut")
-    nxt = next_events(timeline, ["kind", "event_ts"], steps=2)
+    nxt = next_events(subject_timeline(screen_orders, transfusions, pos_onsets), ["kind", "event_ts"], steps=2)
     match = nxt.where(
         (F.col("kind") == TRANSFUSION)
         & (F.col("next1_kind") == SCREEN)
@@ -122,6 +112,9 @@ def screen_intervals(
         & (F.col("next1_event_ts") > shift_hours(F.col("event_ts"), gap_hours))
         & (F.col("next2_event_ts") > shift_hours(F.col("next1_event_ts"), gap_hours))
     )
+    if censor_at_onset:
+        cut = onsets.select("mrn", F.col("onset_ts").alias("_cut"))
+        match = match.join(cut, "mrn", "left").where(F.col("_cut").isNull() | (F.col("next2_event_ts") <= F.col("_cut")))
     return match.join(arms, "mrn").select(
         "mrn", "arm",
         F.col("event_ts").alias("exposure_ts"),

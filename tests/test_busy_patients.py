@@ -63,3 +63,15 @@ def test_released_events_of_a_patient_meet_the_first_one_in_many_tasks(spark, mo
     timeline = release.released_timeline({"transfusions": units, "screen_orders": orders, "antibody_reviews": reviews})
     assert most_in_a_task(timeline) < EVENTS / 4
     assert timeline.agg(F.min("days_since_first"), F.max("days_since_first"), F.count("*")).first() == (0.0, (EVENTS - 1) / 4, 2 * EVENTS)
+
+
+def test_follow_up_timelines_are_not_gathered_by_patient(spark, plain_shuffles, monkeypatch):
+    seen = []
+    monkeypatch.setattr(followup, "next_events", lambda timeline, *a, **k: seen.append(timeline) or next_events(timeline, *a, **k))
+    units = busy(spark, "'RBC' AS content")
+    orders = spark.createDataFrame([(1, "TYPE AND SCREEN", "1/1/2025 5:00", None, None, None, None, "Completed"), (1, "TYPE AND SCREEN", "1/3/2025 5:00", None, None, None, None, "Completed")],
+                                   "mrn long, ord string, ord_dt string, cancel_dt string, cancel_r string, cancel_p string, complete_dt string, status string")
+    eligible = spark.createDataFrame([(1, "negative")], "mrn long, arm string")
+    none = spark.createDataFrame([], "mrn long, onset_ts timestamp_ntz")
+    assert followup.screen_intervals(eligible, orders, units, none).count() == 1
+    assert most_in_a_task(seen[0]) < EVENTS / 4

@@ -193,7 +193,7 @@ def count_pairs_before(
         F.sum(F.when(F.col("_rank") == 0, F.col("_run")).otherwise(0)).alias("_inside"),
         F.count_if(F.col("_rank") == 0).alias("_nt"),
         F.count("_ets").alias("_ne"),
-    )
+    ).repartition(slices, "_k")
     earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.coalesce(F.sum("_ne").over(earlier), F.lit(0))
     return (

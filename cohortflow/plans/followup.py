@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import days_between, shift_hours
+from cohortflow.operators.slices import slice_count
 from cohortflow.operators.timeline import (
     TimelineSource,
     count_and_latest_before,
@@ -43,25 +44,34 @@ def screen_rbc_pairs(screen_orders: DataFrame, transfusions: DataFrame,
 
 
 def study_arms(cohort: DataFrame, antibody_reviews: DataFrame) -> DataFrame:
-    """Positive arm: every patient with a new antibody; negative arm: cohort
-    patients without one."""
-    positive = positive_patients(antibody_reviews).withColumn("arm", F.lit(POSITIVE_ARM))
-    negative = (
-        cohort.select("mrn").distinct().join(positive.select("mrn"), "mrn", "left_anti")
-        .withColumn("arm", F.lit(NEGATIVE_ARM))
-    )
-    return positive.unionByName(negative)
+    """Rows (mrn, positive) for every patient of the two arms.
+
+    Positive arm: every patient with a new antibody, who has a row with
+    ``positive`` true; negative arm: cohort patients without such a row. A
+    patient can have several rows.
+    """
+    members = cohort.where(F.col("mrn").isNotNull()).select("mrn", F.lit(False).alias("positive"))
+    return members.unionByName(positive_patients(antibody_reviews).withColumn("positive", F.lit(True)))
 
 
 def followup_eligible(cohort: DataFrame, antibody_reviews: DataFrame, screen_orders: DataFrame,
                       transfusions: DataFrame) -> DataFrame:
-    """Arm patients with more than one screen-after-unit pair."""
-    pairs = screen_rbc_pairs(screen_orders, transfusions)
+    """Arm patients with more than one screen-after-unit pair.
+
+    Arms and pairs are stacked and grouped once, in parts whose number follows
+    the rows: joins would keep several sorted copies of a task's patients, and
+    patient numbers compress so well that few tasks would share all of them.
+    """
+    pairs = screen_rbc_pairs(screen_orders, transfusions).where(F.col("pairs") > 1)
+    parts = slice_count(cohort.select("mrn").unionByName(screen_orders.select("mrn")))
     return (
         study_arms(cohort, antibody_reviews)
-        .join(pairs, "mrn")
-        .where(F.col("pairs") > 1)
-        .select("mrn", "arm", "pairs")
+        .unionByName(pairs, allowMissingColumns=True)
+        .repartition(parts, "mrn")
+        .groupBy("mrn")
+        .agg(F.max("positive").alias("positive"), F.max("pairs").alias("pairs"))
+        .where(F.col("positive").isNotNull() & F.col("pairs").isNotNull())
+        .select("mrn", F.when(F.col("positive"), POSITIVE_ARM).otherwise(NEGATIVE_ARM).alias("arm"), "pairs")
     )
 
 

@@ -1,4 +1,4 @@
-"""One patient with most of the events must not bring them all into one task."""
+"""Neither one patient with most of the events nor very many patients may bring them all into one task."""
 
 from __future__ import annotations
 
@@ -75,3 +75,21 @@ def test_follow_up_timelines_are_not_gathered_by_patient(spark, plain_shuffles,
     none = spark.createDataFrame([], "mrn long, onset_ts timestamp_ntz")
     assert followup.screen_intervals(eligible, orders, units, none).count() == 1
     assert most_in_a_task(seen[0]) < EVENTS / 4
+
+
+def test_follow_up_patients_are_grouped_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", EVENTS // 20)
+    patients = spark.range(1, EVENTS + 1, 1, 8).withColumnRenamed("id", "mrn")
+    # Every patient has two units a day before the one screen, the last patient only one.
+    units = patients.selectExpr("mrn", "explode(sequence(1, IF(mrn < 4000, 2, 1))) AS _i", "'RBC' AS content", "timestamp_ntz'2015-01-01 00:00:00' AS ts")
+    at = "timestamp_ntz'2015-01-02 00:00:00'"
+    orders = patients.selectExpr("mrn", "'TYPE AND SCREEN' AS ord", f"{at} AS ord_ts", "'Completed' AS status", f"{at} AS complete_ts")
+    # Patient 1 is positive and in the cohort, 2 positive and outside it, 3 in neither arm; cohort stays repeat.
+    stays = patients.where("mrn NOT IN (2, 3)")
+    reviews = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (5, 0), (None, 1)], "mrn long, dev int")
+    found = followup.followup_eligible(stays.unionByName(stays), reviews, orders, units)
+    assert most_in_a_task(found) < EVENTS / 4
+    rows = {row["mrn"]: (row["arm"], row["pairs"]) for row in found.collect()}
+    assert found.count() == len(rows) == EVENTS - 2
+    assert {mrn for mrn, (arm, _) in rows.items() if arm == "positive"} == {1, 2}
+    assert 3 not in rows and EVENTS not in rows and {pairs for _, pairs in rows.values()} == {2}

@@ -15,12 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators.slices import slice_count
 from cohortflow.plans import audit, cohort, exposure, followup, ingest, markers, onsets, release, tables, trace
 from cohortflow.plans.cohort import REPORT_RULES, SCRIPT_RULES
 from cohortflow.session import work_folder
 from cohortflow.sources.csv_files import column_report, read_csv_extract
 from cohortflow.sources.extracts import EXTRACT_TABLES, extract_path, load_extracts
-from cohortflow.sources.tables import KeyedTable, current_path, read_table, replace_table
+from cohortflow.sources.tables import KeyedTable, counted, current_path, read_table, replace_table
 from cohortflow.streaming import jobs as streams
 from cohortflow.streaming.sources import read_stream
 
@@ -462,8 +463,8 @@ def _written_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     return out
 
 
-def _ingest_core(spark: SparkSession, data_dir: str, root: str, names) -> dict[str, DataFrame]:
-    """Ingest the named extracts into ``root`` and return the written tables.
+def _ingest_core(spark: SparkSession, data_dir: str, root: str, names) -> tuple[dict[str, DataFrame], int]:
+    """Ingest the named extracts into ``root``; returns the written tables and how many rows they hold.
 
     Rows that ingestion set aside are under ``<name>_quarantine``.
     """
@@ -473,22 +474,26 @@ def _ingest_core(spark: SparkSession, data_dir: str, root: str, names) -> dict[s
         "screen_orders": lambda: ingest.ingest_screen_orders(raw["screen_orders"]),
         "transfusions": lambda: ingest.ingest_transfusions(raw["transfusions"]),
     }
-    written = {}
+    written, numbers = {}, []
     for name in names:
         if name in steps:
-            paths = ingest.write_ingested(steps[name](), root, name)
+            ingested = steps[name]()
+            typed, kept = counted(ingested.typed)
+            quarantine, set_aside = counted(ingested.quarantine)
+            paths = ingest.write_ingested(ingest.Ingested(typed, quarantine), root, name)
+            numbers += [kept, set_aside]
             written[name] = spark.read.parquet(paths.typed)
             written[f"{name}_quarantine"] = spark.read.parquet(paths.quarantine)
         else:
             written[name] = raw[name]
-    return written
+    return written, sum(number.get["rows"] for number in numbers)
 
 
 def tables_1_and_3_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw extracts to the cohort feature table, Table 1 and Table 3, each written."""
     root = out_dir or work_folder(spark, "tables_1_and_3")
-    t = _ingest_core(spark, data_dir, os.path.join(root, "typed"),
-                     ["admissions", "screen_orders", "transfusions", "antibody_reviews"])
+    t, _ = _ingest_core(spark, data_dir, os.path.join(root, "typed"),
+                        ["admissions", "screen_orders", "transfusions", "antibody_reviews"])
     cohort_rows = cohort.select_cohort(t["admissions"])
     feats_path = replace_table(
         cohort.cohort_features(cohort_rows, t["transfusions"], t["screen_orders"], t["antibody_reviews"]),
@@ -506,8 +511,10 @@ def tables_1_and_3_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 def table_4_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw extracts to onsets, exposure-to-onset times, follow-up intervals and Table 4."""
     root = out_dir or work_folder(spark, "table_4")
-    t = _ingest_core(spark, data_dir, os.path.join(root, "typed"),
-                     ["admissions", "screen_orders", "transfusions", "antibody_reviews"])
+    t, rows = _ingest_core(spark, data_dir, os.path.join(root, "typed"),
+                           ["admissions", "screen_orders", "transfusions", "antibody_reviews"])
+    # The steps below sort and group these rows, whose number is known from writing them.
+    slices = slice_count(rows)
     cohort_rows = cohort.select_cohort(t["admissions"])
     outputs = {}
     outputs["first_onset"] = replace_table(onsets.first_onset(t["antibody_reviews"]), os.path.join(root, "first_onset"))
@@ -516,7 +523,7 @@ def table_4_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         onsets.time_to_onset(cohort_rows, t["transfusions"], first), os.path.join(root, "time_to_onset")
     )
     outputs["followup_eligible"] = replace_table(
-        followup.followup_eligible(cohort_rows, t["antibody_reviews"], t["screen_orders"], t["transfusions"]),
+        followup.followup_eligible(cohort_rows, t["antibody_reviews"], t["screen_orders"], t["transfusions"], slices),
         os.path.join(root, "followup_eligible"),
     )
     eligible = spark.read.parquet(outputs["followup_eligible"])
@@ -524,7 +531,7 @@ def table_4_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     # with no product that ingestion sets aside.
     timed = t["transfusions"].unionByName(t["transfusions_quarantine"].where(F.col("ts").isNotNull()))
     outputs["negative_screen_intervals"] = replace_table(
-        followup.screen_intervals(eligible, t["screen_orders"], timed, first),
+        followup.screen_intervals(eligible, t["screen_orders"], timed, first, slices=slices),
         os.path.join(root, "negative_screen_intervals"),
     )
     outputs["timing_summary"] = replace_table(

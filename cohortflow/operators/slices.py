@@ -21,13 +21,14 @@ from cohortflow.session import materialize
 ROWS_PER_SLICE = 200_000
 
 
-def slice_count(rows: DataFrame) -> int:
-    """How many slices keep ``rows`` at ``ROWS_PER_SLICE`` each.
+def slice_count(rows: DataFrame | int) -> int:
+    """How many slices keep ``rows``, given as such or by their known number, at ``ROWS_PER_SLICE`` each.
 
     Partition sizes in bytes say little here: sorted events compress so well
     that a partition of moderate size can hold many millions of them.
     """
-    return max(1, math.ceil(rows.count() / ROWS_PER_SLICE))
+    number = rows if isinstance(rows, int) else rows.count()
+    return max(1, math.ceil(number / ROWS_PER_SLICE))
 
 
 def sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:

@@ -35,11 +35,11 @@ NEGATIVE_ARM, POSITIVE_ARM = "negative", "positive"
 
 
 def screen_rbc_pairs(screen_orders: DataFrame, transfusions: DataFrame,
-                     gap_hours: float = SCREEN_GAP_HOURS) -> DataFrame:
+                     gap_hours: float = SCREEN_GAP_HOURS, slices: int | None = None) -> DataFrame:
     """Per patient, (screen, red-cell unit) pairs with the screen more than
     ``gap_hours`` after the unit, counted by running sums rather than pairs."""
     screens = ordered_screens(screen_orders).select("mrn", "ord_ts")
-    counted = count_pairs_before(screens, rbc_units(transfusions), gap_hours)
+    counted = count_pairs_before(screens, rbc_units(transfusions), gap_hours, slices=slices)
     return counted.where(F.col("pairs") >= 1)
 
 
@@ -55,15 +55,16 @@ def study_arms(cohort: DataFrame, antibody_reviews: DataFrame) -> DataFrame:
 
 
 def followup_eligible(cohort: DataFrame, antibody_reviews: DataFrame, screen_orders: DataFrame,
-                      transfusions: DataFrame) -> DataFrame:
+                      transfusions: DataFrame, slices: int | None = None) -> DataFrame:
     """Arm patients with more than one screen-after-unit pair.
 
     Arms and pairs are stacked and grouped once, in parts whose number follows
     the rows: joins would keep several sorted copies of a task's patients, and
     patient numbers compress so well that few tasks would share all of them.
+    Without ``slices`` the rows are counted for that.
     """
-    pairs = screen_rbc_pairs(screen_orders, transfusions).where(F.col("pairs") > 1)
-    parts = slice_count(cohort.select("mrn").unionByName(screen_orders.select("mrn")))
+    pairs = screen_rbc_pairs(screen_orders, transfusions, slices=slices).where(F.col("pairs") > 1)
+    parts = slices or slice_count(cohort.select("mrn").unionByName(screen_orders.select("mrn")))
     return (
         study_arms(cohort, antibody_reviews)
         .unionByName(pairs, allowMissingColumns=True)
@@ -101,6 +102,7 @@ def screen_intervals(
     onsets: DataFrame,
     censor_at_onset: bool = False,
     gap_hours: float = SCREEN_GAP_HOURS,
+    slices: int | None = None,
 ) -> DataFrame:
     """Transfusions directly followed by two screens, each step more than
     ``gap_hours``, on the timelines of follow-up patients.
@@ -114,7 +116,7 @@ def screen_intervals(
     # Two passes read the eligible patients; write them once.
     arms = materialize(eligible.select("mrn", "arm"))
     pos_onsets = onsets.join(arms.where(F.col("arm") == POSITIVE_ARM), "mrn", "left_semi")
-    nxt = next_events(subject_timeline(screen_orders, transfusions, pos_onsets), ["kind", "event_ts"], steps=2)
+    nxt = next_events(subject_timeline(screen_orders, transfusions, pos_onsets), ["kind", "event_ts"], steps=2, slices=slices)
     match = nxt.where(
         (F.col("kind") == TRANSFUSION)
         & (F.col("next1_kind") == SCREEN)

@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d{8})$")
@@ -63,6 +63,12 @@ def replace_table(df: DataFrame, root: str) -> str:
     return path
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """``rows``, and an observation that holds their number as ``rows`` once they are written."""
+    number = Observation()
+    return rows.observe(number, F.count(F.lit(1)).alias("rows")), number
+
+
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """The version in force of a table written by ``replace_table``."""
     path = current_path(spark, root)

@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortflow import jobs
 from cohortflow.plans import ingest, trace
@@ -37,6 +38,12 @@ def test_a_rerun_replaces_each_output_after_a_broken_one(spark, tmp_path, run, o
     assert (tmp_path / output / "v=00000003" / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("run", [jobs.table_4_run])
+def test_rows_are_not_read_only_to_count_them(spark, monkeypatch, run):
+    monkeypatch.setattr(DataFrame, "count", lambda rows: pytest.fail("the rows are read to count them"))
+    assert run(spark, data_dir("odd")).collect()
+
+
 def test_bad_flag_cells_are_reported(spark, caplog):
     one = spark.createDataFrame([("pre_01", 7)], "column_name string, value int")
     assert ingest.report_flag_cells(one) == 1 and "1 antibody review flag" in caplog.text

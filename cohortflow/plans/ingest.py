@@ -34,10 +34,12 @@ class Ingested:
 
 def bad_time_values(df: DataFrame, table: str, columns, parse) -> DataFrame:
     """Non-missing text times that fail to parse: (table_name, column_name, raw_text)."""
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")) for c in columns
-    ])).alias("c")).select("c.column_name", "c.raw_text")
-    bad = cells.where(~is_missing_text("raw_text") & parse(F.col("raw_text")).isNull())
+    # Parsed in a projection, which matches each text once; a filter would match it anew for every field.
+    parsed = df.select(*columns, *[parse(c).isNull().alias(f"{c}_failed") for c in columns])
+    cells = parsed.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text"), F.col(f"{c}_failed").alias("failed")) for c in columns
+    ])))
+    bad = cells.where(F.col("failed") & ~is_missing_text("raw_text"))
     return bad.select(F.lit(table).alias("table_name"), "column_name", "raw_text")
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortflow import jobs
+from cohortflow.functions.times import parse_text_time
 from cohortflow.plans import ingest, trace
 from cohortflow.sources.csv_files import column_report, read_csv_extract
 from cohortflow.sources.extracts import SchemaMismatch
@@ -44,6 +45,18 @@ def test_rows_are_not_read_only_to_count_them(spark, monkeypatch, run):
     assert run(spark, data_dir("odd")).collect()
 
 
+def test_texts_that_are_no_times_are_set_aside(spark):
+    # Made-up texts: a time, no value (three ways), and three that cannot be read.
+    texts = ["1/2/2015 3:04", None, " NA ", "", "2/30/2016 1:00", "soon", "2015-01-02"]
+    orders = spark.createDataFrame([(text, "soon") for text in texts], "ord_dt string, cancel_dt string")
+    bad = ingest.bad_time_values(orders, "orders", ("ord_dt", "cancel_dt"), parse_text_time)
+    assert rows(bad) == sorted(
+        [("orders", "ord_dt", text) for text in texts[-3:]] + [("orders", "cancel_dt", "soon")] * len(texts), key=str
+    )
+    filters = [line for line in bad._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("regexp" in line for line in filters)
+
+
 def test_bad_flag_cells_are_reported(spark, caplog):
     one = spark.createDataFrame([("pre_01", 7)], "column_name string, value int")
     assert ingest.report_flag_cells(one) == 1 and "1 antibody review flag" in caplog.text

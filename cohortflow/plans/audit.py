record_contradictions: find shared units with one grouping

Symptom: The query shuffled 2.7 times its input, most of it to find units on record for two patients.
Evidence: At ten times sf0.1, 244 of 281 MB shuffled were units, moved once to count them per patient, once to find the shared ones and once to join both; the counts were also written to the checkpoint folder.
Fix: Each unit is grouped once. A patient's shared units are all their units less those that nobody else has, which are sums per patient, so the join and the checkpoint of all units are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 608 s, shuffle 2.62 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.08 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 3138 -> 2465 s, shuffle 18.02 -> 9.32 GB, spill 0.10 -> 0.10 GB, read 4.79 -> 6.57 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 607 -> 607 MB; with hot keys, at 1 GB of input CPU 791 -> 621 s, shuffle 2.59 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.07 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -174,6 +174,25 @@ def screen_turnaround_profile(screen_orders: DataFrame) -> DataFrame:
     return prof.select("ord", "mean", "q1", "median", "q3", "min", "max", "n")
 
 
+def _shared_units(transfusions: DataFrame) -> DataFrame:
+    """Rows (mrn, rows) that add up to each patient's transfusion rows whose unit and product another patient has too.
+
+    They are all rows of the patient less those of units that nobody else has.
+    So each unit is grouped once, and no join brings the units together again.
+    Rows without a patient count where the unit has two patients or more.
+    """
+    units = transfusions.where(F.col("unit_no").isNotNull() & F.col("content").isNotNull())
+    holders = units.groupBy("unit_no", "content").agg(
+        F.min("mrn").alias("first"), F.max("mrn").alias("last"),
+        F.count("mrn").alias("known"), F.count_if(F.col("mrn").isNull()).alias("unknown"),
+    )
+    corrections = holders.select(
+        F.when(F.col("first") == F.col("last"), F.col("first")).alias("mrn"),
+        F.when(F.col("first") < F.col("last"), F.col("unknown")).otherwise(-F.col("known")).alias("rows"),
+    )
+    return units.where(F.col("mrn").isNotNull()).select("mrn", F.lit(1).alias("rows")).unionByName(corrections)
+
+
 def record_contradictions(
     admissions: DataFrame, transfusions: DataFrame, screen_orders: DataFrame, antibody_reviews: DataFrame
 ) -> DataFrame:
@@ -188,9 +207,6 @@ def record_contradictions(
     )
     patients = materialize(stays.groupBy("mrn").agg(F.min("death_ts").alias("death"), (F.min("type") < F.max("type")).alias("differs")))
     deaths = patients.where(F.col("death").isNotNull()).select("mrn", "death")
-    units = transfusions.where(F.col("content").isNotNull()).groupBy("unit_no", "content", "mrn").agg(F.count(F.lit(1)).alias("rows"))
-    units = materialize(units)
-    shared = units.groupBy("unit_no", "content").agg(F.min("mrn").alias("a"), F.max("mrn").alias("b")).where("a < b")
     formed = sum(((F.col(c) == 1).cast("int") for c in flag_columns("during")), F.lit(0))
     one = F.lit(1).alias("rows")
     broken = {
@@ -199,10 +215,10 @@ def record_contradictions(
         "transfused_after_death": transfusions.join(deaths, "mrn").where(F.col("ts") > shift_hours("death", 12)).select("mrn", one),
         "completed_before_ordered": typed_screens(screen_orders).where("complete_ts < ord_ts").select("mrn", one),
         "blood_type_differs": stays.where("type IS NOT NULL").join(patients.where("differs"), "mrn", "left_semi").select("mrn", one),
-        "unit_shared": units.join(shared, ["unit_no", "content"], "left_semi").select("mrn", "rows"),
+        "unit_shared": _shared_units(transfusions),
         "count_differs": antibody_reviews.where(F.col("dev") != formed).select("mrn", one),
     }
     return _union([
-        rows.groupBy("mrn").agg(F.sum("rows").alias("n")).select(F.lit(rule).alias("rule"), "mrn", "n")
+        rows.groupBy("mrn").agg(F.sum("rows").alias("n")).where("n > 0").select(F.lit(rule).alias("rule"), "mrn", "n")
         for rule, rows in broken.items()
     ])

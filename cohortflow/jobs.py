@@ -581,8 +581,12 @@ def deidentified_release(spark: SparkSession, data_dir: str, out_dir: str | None
     if current_path(spark, key_dir) is None:
         replace_table(release.new_key(spark), key_dir)
     tables_out = release.released_extracts(_load(spark, data_dir, *EXTRACT_TABLES), read_table(spark, key_dir))
-    written = {name: replace_table(rows, os.path.join(root, name)) for name, rows in tables_out.items()}
-    return release.released_timeline({name: spark.read.parquet(path) for name, path in written.items()})
+    written, numbers = {}, []
+    for name, rows in tables_out.items():
+        rows, number = counted(rows)
+        written[name] = spark.read.parquet(replace_table(rows, os.path.join(root, name)))
+        numbers.append(number)
+    return release.released_timeline(written, sum(number.get["rows"] for number in numbers))
 
 
 # Streams over the extract folder (each file is one arrival)

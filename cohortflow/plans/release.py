@@ -85,8 +85,11 @@ def released_extracts(extracts: dict[str, DataFrame], key: DataFrame) -> dict[st
     }
 
 
-def released_timeline(released: dict[str, DataFrame]) -> DataFrame:
-    """Screens, transfusions and onsets of the released tables, with days since the patient's first event."""
+def released_timeline(released: dict[str, DataFrame], rows: int | None = None) -> DataFrame:
+    """Screens, transfusions and onsets of the released tables, with days since the patient's first event.
+
+    ``rows`` is the number of rows in the tables; without it the events are counted.
+    """
     by_patient = {name: rows.withColumnRenamed("study_id", "mrn") for name, rows in released.items()}
     events = subject_timeline(
         by_patient["screen_orders"], by_patient["transfusions"], first_onset(by_patient["antibody_reviews"])
@@ -97,7 +100,7 @@ def released_timeline(released: dict[str, DataFrame]) -> DataFrame:
     # Joined by patient and week, so that a busy patient's events spread over many tasks.
     weeks = events.groupBy("_id", "_week").agg(F.min("event_ts").alias("_start"))
     first = weeks.select("_id", "_week", F.min("_start").over(Window.partitionBy("_id")).alias("_first"))
-    tasks = slice_count(events)
+    tasks = slice_count(events if rows is None else rows)
     return events.repartition(tasks, "_id", "_week").join(first.repartition(tasks, "_id", "_week"), ["_id", "_week"]).select(
         F.nullif("_id", F.lit("")).alias("study_id"), "event_ts", "kind", days_between("event_ts", "_first").alias("days_since_first")
     )

@@ -12,7 +12,7 @@ from cohortflow import jobs
 from cohortflow.functions.times import parse_text_time
 from cohortflow.plans import ingest, trace
 from cohortflow.sources.csv_files import column_report, read_csv_extract
-from cohortflow.sources.extracts import SchemaMismatch
+from cohortflow.sources.extracts import EXTRACT_TABLES, SchemaMismatch
 from cohortflow.sources.tables import read_table
 from sqlcheck import data_dir
 
@@ -39,12 +39,20 @@ def test_a_rerun_replaces_each_output_after_a_broken_one(spark, tmp_path, run, o
     assert (tmp_path / output / "v=00000003" / "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize("run", [jobs.table_4_run])
+@pytest.mark.parametrize("run", [jobs.table_4_run, jobs.deidentified_release])
 def test_rows_are_not_read_only_to_count_them(spark, monkeypatch, run):
     monkeypatch.setattr(DataFrame, "count", lambda rows: pytest.fail("the rows are read to count them"))
     assert run(spark, data_dir("odd")).collect()
 
 
+def test_empty_extracts_give_empty_results(spark, tmp_path):
+    for name in EXTRACT_TABLES:
+        spark.read.parquet(os.path.join(data_dir("odd"), f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    written = {row["output"]: row["rows"] for row in jobs.table_4_run(spark, str(tmp_path)).collect()}
+    assert written.pop("timing_summary") == 4 and set(written.values()) == {0}
+    assert jobs.deidentified_release(spark, str(tmp_path)).count() == 0
+
+
 def test_texts_that_are_no_times_are_set_aside(spark):
     # Made-up texts: a time, no value (three ways), and three that cannot be read.
     texts = ["1/2/2015 3:04", None, " NA ", "", "2/30/2016 1:00", "soon", "2015-01-02"]
